@@ -134,3 +134,23 @@ def _tag_occurrences_by_join(posts: DataFrame, lexicon: Lexicon, keep: tuple[str
     keys = tuple(dict.fromkeys(("feed_offset", "line_no") + tuple(keep)))
     pairs = hashtag_polarity_pairs(lines, lexicon, keys)
     return pairs.select(*keep, "hashtag", "rounded")
+
+
+def lines_with_plain_counts(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Lines with ``matched`` (all matched tokens), ``plain_tokens`` (tokens not
+    starting with '#') and ``plain_matched`` (those equal to a lexicon word)."""
+    scored = line_polarity(lines, lexicon)
+    plain = F.filter(text.tokens(F.col("line")), lambda t: ~text.is_hashtag(t))
+    if lexicon.size > scoring.INLINE_LIMIT:
+        words = _lexicon_side(lexicon).select(F.col("word").alias("token"))
+        toks = scored.select("feed_offset", "line_no", F.explode(plain).alias("token"))
+        hits = (toks.join(words, "token", "inner").groupBy("feed_offset", "line_no")
+                .agg(F.count(F.lit(1)).alias("plain_matched")))
+        return (scored.withColumn("plain_tokens", F.size(plain))
+                .join(hits, ["feed_offset", "line_no"], "left")
+                .withColumn("plain_matched", F.coalesce("plain_matched", F.lit(0))))
+    scorer = scoring.InlineScorer(lexicon)
+    return (scored.withColumn("_plain", plain)
+            .withColumn("plain_tokens", F.size("_plain"))
+            .withColumn("plain_matched", F.size(scorer.matched_scores("_plain")))
+            .drop("_plain"))
