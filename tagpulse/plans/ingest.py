@@ -83,3 +83,11 @@ def text_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     root = out_dir or job_dir(spark, "text_lines_out", data_dir)
     run = sinks.write_text_lines(common.posts(spark, data_dir, ("text",)), root)
     return sinks.read_text_lines(spark, run)
+
+
+# DuckDB reference definitions of the jobs above (see ``common.REFERENCE_CTES``).
+POSTS_SQL = common.reference(
+    "SELECT feed_offset, arrived_at, tweet_id, created_at, user_id, screen_name, lang, lon, lat, text FROM posts")
+REJECT_COUNTS_SQL = common.reference(
+    "SELECT reason, count(*) AS rejects FROM classified WHERE reason IS NOT NULL GROUP BY reason")
+LANGUAGE_COUNTS_SQL = common.reference("SELECT lang, count(*) AS posts FROM posts GROUP BY lang")

@@ -102,3 +102,10 @@ def lexicon_coverage(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_
     return agg.select("lines", "scored_lines", F.coalesce("tokens", F.lit(0)).alias("tokens"),
                       F.coalesce("matched_tokens", F.lit(0)).alias("matched_tokens"),
                       F.try_divide(F.col("matched_tokens").cast("double"), F.col("tokens")).alias("token_share"))
+
+
+# DuckDB reference definitions of the jobs above (see ``common.REFERENCE_CTES``).
+TOKENS_SQL = common.reference("SELECT feed_offset, line_no, token_no, token FROM tokens")
+LINE_POLARITY_SQL = common.reference(
+    "SELECT feed_offset, line_no, CAST(matched AS INTEGER) AS matched, polarity FROM line_scores")
+LEXICON_MATCH_SQL = common.reference("SELECT feed_offset, line_no, token_no, word, score FROM matches")

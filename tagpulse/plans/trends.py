@@ -120,3 +120,25 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     from tagpulse.functions import text as T
     tag_lines = common.lines(spark, data_dir).select(T.hashtags(T.tokens(F.col("line"))).alias("tags"))
     return A.hashtag_cooccurrence(tag_lines)
+
+
+# DuckDB reference definitions of the jobs above (see ``common.REFERENCE_CTES``).
+HASHTAG_COUNT_SQL = common.reference("SELECT hashtag, hashtag_count FROM stats")
+HASHTAG_SENTIMENT_SQL = common.reference("SELECT hashtag, hashtag_sentiment_score FROM stats")
+HASHTAG_STATS_SQL = common.reference("SELECT hashtag, hashtag_count, hashtag_sentiment_score FROM stats")
+TOP_HASHTAGS_SQL = common.reference(
+    "SELECT * FROM stats ORDER BY hashtag_count DESC, hashtag ASC LIMIT 10")
+LANGUAGE_TOP_HASHTAGS_SQL = common.reference("""
+SELECT lang, rank, hashtag, hashtag_count, hashtag_sentiment_score FROM (
+  SELECT lang, hashtag, count(*) AS hashtag_count, CAST(sum(rounded) AS BIGINT) AS hashtag_sentiment_score,
+         CAST(row_number() OVER (PARTITION BY lang ORDER BY count(*) DESC, hashtag) AS INTEGER) AS rank
+  FROM occ WHERE lang IS NOT NULL GROUP BY lang, hashtag) WHERE rank <= 10""")
+HASHTAG_REACH_SQL = common.reference("""
+SELECT hashtag, count(*) AS occurrences, count(DISTINCT tweet_id) AS posts, count(DISTINCT user_id) AS authors
+FROM occ GROUP BY hashtag""")
+HASHTAG_COOCCURRENCE_SQL = common.reference("""
+SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS lines FROM
+  (SELECT DISTINCT feed_offset, line_no, hashtag FROM occ) a
+  JOIN (SELECT DISTINCT feed_offset, line_no, hashtag FROM occ) b
+    ON a.feed_offset = b.feed_offset AND a.line_no = b.line_no AND a.hashtag < b.hashtag
+GROUP BY 1, 2""")

@@ -106,3 +106,14 @@ def window_sentiment(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_
     scored = L.line_polarity(common.lines(spark, data_dir), lx)
     scored = scored.withColumn("tagged", F.exists(T.tokens(F.col("line")), T.is_hashtag))
     return W.window_sentiment(scored, "arrived_at")
+
+
+# DuckDB reference definition of the per-window leaderboard (see ``common.REFERENCE_CTES``).
+WINDOWED_TOP_HASHTAGS_SQL = common.reference("""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, rank, hashtag, hashtag_count,
+       hashtag_sentiment_score FROM (
+  SELECT window_start, hashtag, count(*) AS hashtag_count, CAST(sum(rounded) AS BIGINT) AS hashtag_sentiment_score,
+         CAST(row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, hashtag) AS INTEGER) AS rank
+  FROM (SELECT make_timestamp((epoch_us(arrived_at) // 5000000 - j) * 5000000) AS window_start, hashtag, rounded
+        FROM occ, range(12) r(j))
+  GROUP BY window_start, hashtag) WHERE rank <= 10""")
