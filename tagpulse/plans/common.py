@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tagpulse.operators import lines as L
 from tagpulse.sources import feed as feed_mod
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import read_feed, read_table
 
 
 def posts(spark: SparkSession, data_dir: str,
           columns: tuple[str, ...] = tuple(feed_mod.POST_COLUMNS)) -> DataFrame:
     """One flat row per delivered post of the feed, with the given columns."""
-    return feed_mod.posts(read_table(spark, data_dir, "feed_messages"), columns)
+    return feed_mod.posts(read_feed(spark, data_dir), columns)
 
 
 def lexicon(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEXICON) -> Lexicon:

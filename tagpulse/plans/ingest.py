@@ -11,7 +11,7 @@ from tagpulse.plans import common
 from tagpulse.session import job_dir
 from tagpulse.sources import feed as feed_mod
 from tagpulse.sources import sinks
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import read_feed, read_table
 
 
 def quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     Bad messages never fail the job: they are classified, not raised.
     """
     root = root or job_dir(spark, "quarantine", data_dir)
-    return sinks.write_table(feed_mod.rejects(read_table(spark, data_dir, "feed_messages")), root)
+    return sinks.write_table(feed_mod.rejects(read_feed(spark, data_dir)), root)
 
 
 def tweet_json_ingest(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per reason."""
-    return feed_mod.reject_counts(feed_mod.rejects(read_table(spark, data_dir, "feed_messages")))
+    return feed_mod.reject_counts(feed_mod.rejects(read_feed(spark, data_dir)))
 
 
 def text_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
@@ -117,3 +117,27 @@ SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, rank, hash
   FROM (SELECT make_timestamp((epoch_us(arrived_at) // 5000000 - j) * 5000000) AS window_start, hashtag, rounded
         FROM occ, range(12) r(j))
   GROUP BY window_start, hashtag) WHERE rank <= 10""")
+
+
+def watermark_dropped_posts(spark: SparkSession, data_dir: str, delay_seconds: int = 10,
+                            trigger_seconds: int = 5) -> DataFrame:
+    """Posts a creation-time stream would drop as too late.
+
+    The stream runs on a ``trigger_seconds`` trigger over posts in arrival
+    order: a post arriving in trigger interval b meets the watermark set after
+    interval b-1, the latest creation time seen in earlier intervals minus
+    ``delay_seconds``; it is dropped when its creation time is not after that
+    watermark. The running maximum is taken over per-interval maxima (one row
+    per trigger interval), never over the posts themselves.
+    """
+    posts = (common.posts(spark, data_dir, ("tweet_id", "created_at", "arrived_at"))
+             .where(F.col("created_at").isNotNull())
+             .withColumn("_batch", F.floor(F.unix_micros("arrived_at") / F.lit(trigger_seconds * 1_000_000))))
+    per_batch = posts.groupBy("_batch").agg(F.max("created_at").alias("_latest"))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select("_batch", (F.max("_latest").over(earlier)
+                                        - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
+    dropped = posts.join(marks, "_batch", "inner").where(F.col("created_at") <= F.col("watermark"))
+    behind = (F.unix_micros("watermark") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    return dropped.select("feed_offset", "tweet_id", "created_at", "arrived_at", "watermark",
+                          behind.cast("double").alias("behind_seconds"))

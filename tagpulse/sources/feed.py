@@ -72,13 +72,18 @@ def _is_number(t: Column) -> Column:
 def classify(feed: DataFrame) -> DataFrame:
     """Add ``reason`` (null for a post) and the typed post fields to feed rows.
 
-    Narrow: one parse per row, no shuffle.
+    Narrow: one parse per row, no shuffle. The parse is produced by a
+    one-row generator, so that later filters on the reason (which Catalyst
+    pushes down through projections) read the parsed column instead of
+    repeating the parse.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(f',"{_SENTINEL}"]')))
-    whole = (wrapped.isNotNull()
-             & (F.variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
-             & F.variant_get(wrapped, "$[2]", "variant").isNull())
-    df = feed.withColumn("_m", F.when(whole, F.variant_get(wrapped, "$[0]", "variant")))
+    df = feed.select("*", F.inline(F.array(F.struct(wrapped.alias("_w")))))
+    w = F.col("_w")
+    whole = (w.isNotNull()
+             & (F.variant_get(w, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
+             & F.variant_get(w, "$[2]", "variant").isNull())
+    df = df.withColumn("_m", F.when(whole, F.variant_get(w, "$[0]", "variant"))).drop("_w")
     text_v = _field(F.col("_m"), MESSAGE_FIELDS["text"])
     df = df.withColumn("_text", text_v).withColumn("_text_type", _vtype(F.col("_text")))
     reason = (F.when(F.col("_m").isNull(), F.lit(INVALID_JSON))

@@ -53,3 +53,22 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    A large table is read in many more splits than cores and is returned as
+    it is; a small one stored in a few row groups would otherwise parse in a
+    few tasks, so it is shuffled round-robin over the default parallelism.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed for batch jobs, spread over all cores when it is small."""
+    return spread(read_table(spark, data_dir, "feed_messages"))

@@ -1,0 +1,63 @@
+"""Streaming removal of replayed posts: each post id counts once, at its earliest delivery.
+
+Spark's built-in streaming deduplication keeps whichever row of a micro-batch
+it meets first. To keep the *earliest* delivery, posts are grouped by id with
+``transformWithStateInPandas``: the first time an id is seen, the delivery
+with the smallest (arrived_at, feed_offset) among that batch's rows is
+emitted and the id is remembered; later deliveries are dropped. An
+event-time timer forgets the id once the watermark is ``remember_ms`` past
+the kept delivery, which bounds the state. The output re-declares
+``arrived_at`` as its event time, so a windowed aggregation can follow.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# transformWithState keeps its state in RocksDB.
+STATE_PROVIDER = {"spark.sql.streaming.stateStore.providerClass":
+                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+DEFAULT_REMEMBER_MS = 24 * 3600 * 1000
+
+
+class EarliestDelivery(StatefulProcessor):
+    """Per post id: emit the earliest delivery once, then drop the rest."""
+
+    def __init__(self, remember_ms: int = DEFAULT_REMEMBER_MS):
+        self.remember_ms = remember_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.kept = handle.getValueState("kept_arrival", "arrived_at TIMESTAMP")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        if self.kept.exists():
+            return
+        first = batch.sort_values(["arrived_at", "feed_offset"]).head(1)
+        arrival = pd.Timestamp(first["arrived_at"].iloc[0])
+        self.kept.update((arrival.to_pydatetime(),))
+        self.handle.registerTimer(int(arrival.timestamp() * 1000) + self.remember_ms)
+        yield first
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.kept.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+def earliest_deliveries(posts_stream: DataFrame, remember_ms: int = DEFAULT_REMEMBER_MS) -> DataFrame:
+    """Posts with replays removed; posts without an id all pass."""
+    cols = posts_stream.columns
+    schema = posts_stream.schema
+    with_id = (posts_stream.where("tweet_id IS NOT NULL").groupBy("tweet_id")
+               .transformWithStateInPandas(EarliestDelivery(remember_ms), schema, "Append", "EventTime",
+                                           eventTimeColumnName="arrived_at")
+               .select(*cols))
+    return with_id.unionByName(posts_stream.where("tweet_id IS NULL"))

@@ -30,6 +30,7 @@ from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
 from tagpulse.sources.sinks import read_text_lines
 from tagpulse.sources.tables import read_table, read_table_stream
 from tagpulse.streaming import state
+from tagpulse.streaming.dedup import DEFAULT_REMEMBER_MS, STATE_PROVIDER, earliest_deliveries
 
 WATERMARK_DELAY = "10 seconds"
 LEADERBOARD_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, hashtag STRING, "
@@ -57,7 +58,7 @@ def start_quarantine(spark: SparkSession, data_dir: str, root: str, delay: str =
                 .select("feed_offset", "arrived_at", "value", "reason"))
     writer = (rejected.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/table"))
-    state.run_to_end(writer)
+    state.run_to_end(spark, writer)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +95,7 @@ def _report(top: DataFrame) -> DataFrame:
 
 def run_window_stream(occ: DataFrame, root: str, k: int | None = 10, report: bool = False,
                       length: str = W.WINDOW_LENGTH, slide: str = W.WINDOW_SLIDE,
-                      processing_time: str | None = None) -> DataFrame:
+                      processing_time: str | None = None, conf: dict | None = None) -> DataFrame:
     """Run a windowed hashtag aggregation over occurrences (``ts``, hashtag, rounded).
 
     With ``k`` each closed window's top k is written once (as a report with a
@@ -115,7 +116,7 @@ def run_window_stream(occ: DataFrame, root: str, k: int | None = 10, report: boo
 
     writer = (_window_stats(occ, length, slide).writeStream.outputMode("append")
               .foreachBatch(emit).option("checkpointLocation", checkpoint))
-    state.run_to_end(writer, processing_time)
+    state.run_to_end(spark, writer, processing_time, conf)
     schema = WINDOW_STATS_SCHEMA if k is None else (REPORT_SCHEMA if report else LEADERBOARD_SCHEMA)
     return state.snapshot(spark, checkpoint, out_root, schema, lambda s: shape(_state_stats(s)))
 
@@ -224,6 +225,18 @@ def line_stream_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAUL
     return run_window_stream(occ, root, k)
 
 
+def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10,
+                        remember_ms: int = DEFAULT_REMEMBER_MS) -> DataFrame:
+    """Windowed leaderboard after dropping replays: each post id counts once, at its earliest arrival."""
+    root = job_dir(spark, "stream_dedup_trends", data_dir, lexicon, k, remember_ms)
+    lx = load_lexicon(spark, data_dir, lexicon)
+    start_quarantine(spark, data_dir, f"{root}/quarantine")
+    posts_stream = feed_mod.parse_posts(feed_rows_stream(spark, data_dir)).select(
+        "feed_offset", "arrived_at", "tweet_id", "text")
+    kept = earliest_deliveries(posts_stream, remember_ms)
+    return run_window_stream(_post_occurrences(kept, lx), root, k, conf=STATE_PROVIDER)
+
+
 # ---------------------------------------------------------------- relays and sources
 
 def _relay(spark: SparkSession, data_dir: str, name: str, select, params: tuple) -> DataFrame:
@@ -232,7 +245,7 @@ def _relay(spark: SparkSession, data_dir: str, name: str, select, params: tuple)
     posts_stream = select(feed_mod.parse_posts(feed_rows_stream(spark, data_dir)))
     writer = (posts_stream.select("text").writeStream.format("text").outputMode("append")
               .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/lines"))
-    state.run_to_end(writer)
+    state.run_to_end(spark, writer)
     return read_text_lines(spark, f"{root}/lines")
 
 
@@ -265,7 +278,7 @@ def follower_relay(spark: SparkSession, data_dir: str, account: str | None = Non
     log = (select(feed_mod.parse_posts(feed_rows_stream(spark, data_dir)))
            .select("feed_offset", T.display_line(F.col("created_at"), F.col("screen_name"),
                                                  F.col("text")).alias("display")))
-    state.run_to_end(log.writeStream.format("parquet").outputMode("append")
+    state.run_to_end(spark, log.writeStream.format("parquet").outputMode("append")
                      .option("checkpointLocation", f"{root}/display/checkpoint")
                      .option("path", f"{root}/display/table"))
     return _relay(spark, data_dir, "follower_relay", select, (account, cap))
@@ -275,6 +288,6 @@ def line_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured text lines read as a stream into a table, each line exactly once."""
     root = job_dir(spark, "line_stream_source", data_dir)
     lines = read_table_stream(spark, data_dir, "text_lines")
-    state.run_to_end(lines.writeStream.format("parquet").outputMode("append")
+    state.run_to_end(spark, lines.writeStream.format("parquet").outputMode("append")
                      .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/table"))
     return spark.read.parquet(f"{root}/table").select("line_seq", "received_at", "line")

@@ -16,6 +16,7 @@ still be resumed later.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,23 @@ def aggregation_state(spark: SparkSession, checkpoint: str, batch_id: int) -> Da
     return state.select("key.*", "value.*")
 
 
-def run_to_end(writer, processing_time: str | None = None):
+@contextmanager
+def session_conf(spark: SparkSession, conf: dict | None):
+    """Session settings needed only while a query starts (it keeps a copy)."""
+    old = {k: spark.conf.get(k, None) for k in (conf or {})}
+    for k, v in (conf or {}).items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def run_to_end(spark: SparkSession, writer, processing_time: str | None = None, conf: dict | None = None):
     """Start a stream and run it until the input available now is processed.
 
     With ``processing_time`` the query runs on that trigger (as it would in
@@ -93,11 +110,13 @@ def run_to_end(writer, processing_time: str | None = None):
     otherwise it uses the ``availableNow`` trigger and ends by itself.
     """
     if processing_time:
-        query = writer.trigger(processingTime=processing_time).start()
+        with session_conf(spark, conf):
+            query = writer.trigger(processingTime=processing_time).start()
         query.processAllAvailable()
         query.stop()
     else:
-        query = writer.trigger(availableNow=True).start()
+        with session_conf(spark, conf):
+            query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
