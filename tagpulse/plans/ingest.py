@@ -91,3 +91,18 @@ POSTS_SQL = common.reference(
 REJECT_COUNTS_SQL = common.reference(
     "SELECT reason, count(*) AS rejects FROM classified WHERE reason IS NOT NULL GROUP BY reason")
 LANGUAGE_COUNTS_SQL = common.reference("SELECT lang, count(*) AS posts FROM posts GROUP BY lang")
+BAD_RECORD_QUARANTINE_SQL = common.reference(
+    "SELECT feed_offset, arrived_at, value, reason FROM classified WHERE reason IS NOT NULL")
+TEXT_PROJECTION_SQL = common.reference("SELECT feed_offset, text FROM posts")
+LATE_ARRIVALS_SQL = common.reference("""
+SELECT feed_offset, tweet_id, created_at, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(created_at)) / 1000000.0 AS delay_seconds
+FROM posts WHERE created_at IS NOT NULL AND (epoch_us(arrived_at) - epoch_us(created_at)) / 1000000.0 > 10""")
+DISPLAY_LINE_SQL = common.reference("""
+SELECT feed_offset, coalesce(strftime(created_at, '%m/%d/%Y, %H:%M:%S') || ' ' || screen_name || ' ' || text,
+                             repeat('*', 24) || ' bad or no tweet!' || repeat('*', 24)) AS display
+FROM posts""")
+FEED_DEDUP_SQL = common.reference("""
+SELECT feed_offset, tweet_id, arrived_at, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY arrived_at, feed_offset) AS rn FROM posts)
+WHERE tweet_id IS NULL OR rn = 1""")

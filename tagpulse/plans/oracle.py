@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tagpulse.plans import ingest, text, trends, windows
+from tagpulse.plans import ingest, selection, text, trends, windows
 
 
 def reference_sql() -> dict[str, str]:
@@ -22,4 +22,27 @@ def reference_sql() -> dict[str, str]:
         "hashtag_reach": trends.HASHTAG_REACH_SQL,
         "hashtag_cooccurrence": trends.HASHTAG_COOCCURRENCE_SQL,
         "windowed_top_hashtags": windows.WINDOWED_TOP_HASHTAGS_SQL,
+        "micro_batch": windows.MICRO_BATCH_SQL,
+        "sliding_window": windows.SLIDING_WINDOW_SQL,
+        "window_sentiment": windows.WINDOW_SENTIMENT_SQL,
+        "bad_record_quarantine": ingest.BAD_RECORD_QUARANTINE_SQL,
+        "text_projection": ingest.TEXT_PROJECTION_SQL,
+        "late_arrivals": ingest.LATE_ARRIVALS_SQL,
+        "display_line": ingest.DISPLAY_LINE_SQL,
+        "feed_dedup": ingest.FEED_DEDUP_SQL,
+        "line_split": text.LINE_SPLIT_SQL,
+        "hashtag_extract": text.HASHTAG_EXTRACT_SQL,
+        "round_polarity": text.ROUND_POLARITY_SQL,
+        "hashtag_polarity_pairs": text.HASHTAG_POLARITY_PAIRS_SQL,
+        "tweet_polarity": text.TWEET_POLARITY_SQL,
+        "unreachable_lexicon_keys": text.UNREACHABLE_LEXICON_KEYS_SQL,
+        "lexicon_word_hits": text.LEXICON_WORD_HITS_SQL,
+        "lexicon_gaps": text.LEXICON_GAPS_SQL,
+        "lexicon_coverage": text.LEXICON_COVERAGE_SQL,
+        "language_filter": selection.LANGUAGE_FILTER_SQL,
+        "bbox_filter": selection.BBOX_FILTER_SQL,
+        "feed_filter": selection.FEED_FILTER_SQL,
+        "account_follower_counts": selection.ACCOUNT_FOLLOWER_COUNTS_SQL,
+        "whole_tweet_trends": trends.WHOLE_TWEET_TRENDS_SQL,
+        "area_top_hashtags": trends.AREA_TOP_HASHTAGS_SQL,
     }

@@ -66,3 +66,22 @@ def follower_filter(spark: SparkSession, data_dir: str, account: str | None = No
 def account_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: pages, ids listed and distinct followers (latest fetch of each page)."""
     return S.account_follower_counts(read_table(spark, data_dir, "follower_pages"))
+
+
+# DuckDB reference definitions of the jobs above (see ``common.REFERENCE_CTES``).
+_POST_COLUMNS_SQL = "feed_offset, arrived_at, tweet_id, created_at, user_id, screen_name, lang, lon, lat, text"
+LANGUAGE_FILTER_SQL = common.reference(f"SELECT {_POST_COLUMNS_SQL} FROM posts WHERE lang = 'en'")
+BBOX_FILTER_SQL = common.reference(
+    f"SELECT {_POST_COLUMNS_SQL} FROM posts WHERE lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50")
+FEED_FILTER_SQL = common.reference(f"""
+SELECT {_POST_COLUMNS_SQL} FROM posts
+WHERE lang = 'en' AND lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50 AND contains(lower(text), '#')""")
+_LATEST_PAGES_SQL = ("(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account, page_no "
+                     "ORDER BY fetched_at DESC, page_id DESC) AS rn FROM follower_pages) WHERE rn = 1)")
+ACCOUNT_FOLLOWER_COUNTS_SQL = common.reference(f"""
+SELECT a.account, a.pages, a.ids_listed, coalesce(b.followers, 0) AS followers FROM
+  (SELECT account, count(DISTINCT page_no) AS pages, CAST(sum(len(ids)) AS BIGINT) AS ids_listed
+   FROM {_LATEST_PAGES_SQL} GROUP BY account) a
+  LEFT JOIN (SELECT account, count(DISTINCT i) AS followers
+             FROM (SELECT account, unnest(ids) AS i FROM {_LATEST_PAGES_SQL}) GROUP BY account) b
+  ON a.account = b.account""")

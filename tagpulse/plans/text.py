@@ -109,3 +109,36 @@ TOKENS_SQL = common.reference("SELECT feed_offset, line_no, token_no, token FROM
 LINE_POLARITY_SQL = common.reference(
     "SELECT feed_offset, line_no, CAST(matched AS INTEGER) AS matched, polarity FROM line_scores")
 LEXICON_MATCH_SQL = common.reference("SELECT feed_offset, line_no, token_no, word, score FROM matches")
+LINE_SPLIT_SQL = common.reference("SELECT feed_offset, tweet_id, arrived_at, line_no, line FROM lines")
+HASHTAG_EXTRACT_SQL = common.reference(
+    "SELECT feed_offset, line_no, token_no, token AS hashtag FROM tokens WHERE starts_with(token, '#')")
+ROUND_POLARITY_SQL = common.reference(
+    "SELECT feed_offset, line_no, polarity, CAST(round_even(polarity, 0) AS BIGINT) AS rounded FROM line_scores")
+HASHTAG_POLARITY_PAIRS_SQL = common.reference(
+    "SELECT feed_offset, line_no, token_no, hashtag, polarity, rounded FROM occ")
+TWEET_POLARITY_SQL = common.reference("""
+SELECT p.feed_offset, CAST(count(x.score) AS INTEGER) AS matched,
+       CASE WHEN count(x.score) > 0 THEN CAST(sum(x.score) AS DOUBLE) / count(x.score) ELSE 0.0 END AS polarity,
+       CAST(round_even(CASE WHEN count(x.score) > 0 THEN CAST(sum(x.score) AS DOUBLE) / count(x.score)
+                            ELSE 0.0 END, 0) AS BIGINT) AS rounded
+FROM posts p
+LEFT JOIN (SELECT feed_offset, lower(unnest(regexp_extract_all(text, '[#a-zA-Z][a-zA-Z0-9]*'))) AS token
+           FROM posts) t ON p.feed_offset = t.feed_offset
+LEFT JOIN lexicon x ON t.token = x.word
+GROUP BY p.feed_offset""")
+UNREACHABLE_LEXICON_KEYS_SQL = common.reference(
+    "SELECT word, score FROM lexicon WHERE NOT regexp_full_match(word, '[#a-z][a-z0-9]*')")
+LEXICON_WORD_HITS_SQL = common.reference("""
+SELECT word, score, count(*) AS hits, count(DISTINCT (feed_offset, line_no)) AS lines
+FROM matches GROUP BY word, score""")
+LEXICON_GAPS_SQL = common.reference("""
+SELECT token, count(*) AS occurrences FROM tokens
+WHERE NOT starts_with(token, '#') AND token NOT IN (SELECT word FROM lexicon)
+GROUP BY token ORDER BY occurrences DESC, token ASC LIMIT 100""")
+LEXICON_COVERAGE_SQL = common.reference("""
+SELECT (SELECT count(*) FROM lines) AS lines,
+       (SELECT count(*) FROM line_scores WHERE matched > 0) AS scored_lines,
+       (SELECT count(*) FROM tokens WHERE NOT starts_with(token, '#')) AS tokens,
+       (SELECT count(*) FROM matches m WHERE NOT starts_with(m.word, '#')) AS matched_tokens,
+       CAST((SELECT count(*) FROM matches m WHERE NOT starts_with(m.word, '#')) AS DOUBLE)
+         / NULLIF((SELECT count(*) FROM tokens WHERE NOT starts_with(token, '#')), 0) AS token_share""")

@@ -142,3 +142,21 @@ SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS lines FROM
   JOIN (SELECT DISTINCT feed_offset, line_no, hashtag FROM occ) b
     ON a.feed_offset = b.feed_offset AND a.line_no = b.line_no AND a.hashtag < b.hashtag
 GROUP BY 1, 2""")
+WHOLE_TWEET_TRENDS_SQL = common.reference("""
+SELECT t.hashtag, count(*) AS hashtag_count, CAST(sum(p.rounded) AS BIGINT) AS hashtag_sentiment_score
+FROM (SELECT feed_offset, lower(unnest(regexp_extract_all(text, '[#a-zA-Z][a-zA-Z0-9]*'))) AS hashtag FROM posts) t
+JOIN (SELECT p.feed_offset,
+             CAST(round_even(CASE WHEN count(x.score) > 0 THEN CAST(sum(x.score) AS DOUBLE) / count(x.score)
+                                  ELSE 0.0 END, 0) AS BIGINT) AS rounded
+      FROM posts p
+      LEFT JOIN (SELECT feed_offset, lower(unnest(regexp_extract_all(text, '[#a-zA-Z][a-zA-Z0-9]*'))) AS token
+                 FROM posts) k ON p.feed_offset = k.feed_offset
+      LEFT JOIN lexicon x ON k.token = x.word GROUP BY p.feed_offset) p ON t.feed_offset = p.feed_offset
+WHERE starts_with(t.hashtag, '#')
+GROUP BY t.hashtag ORDER BY hashtag_count DESC, t.hashtag ASC LIMIT 10""")
+AREA_TOP_HASHTAGS_SQL = common.reference("""
+SELECT 'default' AS area, rank, hashtag, hashtag_count, hashtag_sentiment_score FROM (
+  SELECT o.hashtag, count(*) AS hashtag_count, CAST(sum(o.rounded) AS BIGINT) AS hashtag_sentiment_score,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, o.hashtag) AS INTEGER) AS rank
+  FROM occ o JOIN posts p ON o.feed_offset = p.feed_offset
+  WHERE p.lon BETWEEN -130 AND 100 AND p.lat BETWEEN -20 AND 50 GROUP BY o.hashtag) WHERE rank <= 10""")

@@ -141,3 +141,22 @@ def watermark_dropped_posts(spark: SparkSession, data_dir: str, delay_seconds: i
     behind = (F.unix_micros("watermark") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
     return dropped.select("feed_offset", "tweet_id", "created_at", "arrived_at", "watermark",
                           behind.cast("double").alias("behind_seconds"))
+MICRO_BATCH_SQL = common.reference("""
+SELECT make_timestamp(epoch_us(arrived_at) // 5000000 * 5000000) AS pane_start,
+       make_timestamp(epoch_us(arrived_at) // 5000000 * 5000000 + 5000000) AS pane_end,
+       hashtag, count(*) AS hashtag_count, CAST(sum(rounded) AS BIGINT) AS hashtag_sentiment_score
+FROM occ GROUP BY ALL""")
+SLIDING_WINDOW_SQL = common.reference("""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, hashtag, count(*) AS hashtag_count,
+       CAST(sum(rounded) AS BIGINT) AS hashtag_sentiment_score
+FROM (SELECT make_timestamp((epoch_us(arrived_at) // 5000000 - j) * 5000000) AS window_start, hashtag, rounded
+      FROM occ, range(12) r(j))
+GROUP BY window_start, hashtag""")
+WINDOW_SENTIMENT_SQL = common.reference("""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, count(*) AS lines,
+       count(*) FILTER (WHERE tagged) AS tagged_lines, avg(polarity) AS mean_polarity
+FROM (SELECT make_timestamp((epoch_us(s.arrived_at) // 5000000 - j) * 5000000) AS window_start, s.polarity,
+             EXISTS (SELECT 1 FROM tokens t WHERE t.feed_offset = s.feed_offset AND t.line_no = s.line_no
+                     AND starts_with(t.token, '#')) AS tagged
+      FROM line_scores s, range(12) r(j))
+GROUP BY window_start""")

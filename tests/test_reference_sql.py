@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import bag, duckdb_rows, spark_bag
-from tagpulse.plans import ingest, oracle, text, trends, windows
+from tagpulse.plans import ingest, oracle, selection, text, trends, windows
 
 JOBS = {
     "tweet_json_ingest": ingest.tweet_json_ingest,
@@ -23,6 +23,29 @@ JOBS = {
     "hashtag_reach": trends.hashtag_reach,
     "hashtag_cooccurrence": trends.hashtag_cooccurrence,
     "windowed_top_hashtags": windows.windowed_top_hashtags,
+    "micro_batch": windows.micro_batch,
+    "sliding_window": windows.sliding_window,
+    "window_sentiment": windows.window_sentiment,
+    "bad_record_quarantine": ingest.bad_record_quarantine,
+    "text_projection": ingest.text_projection,
+    "late_arrivals": ingest.late_arrivals,
+    "display_line": ingest.display_line,
+    "feed_dedup": ingest.feed_dedup,
+    "line_split": text.line_split,
+    "hashtag_extract": text.hashtag_extract,
+    "round_polarity": text.round_polarity,
+    "hashtag_polarity_pairs": text.hashtag_polarity_pairs,
+    "tweet_polarity": text.tweet_polarity,
+    "unreachable_lexicon_keys": text.unreachable_lexicon_keys,
+    "lexicon_word_hits": text.lexicon_word_hits,
+    "lexicon_gaps": text.lexicon_gaps,
+    "lexicon_coverage": text.lexicon_coverage,
+    "language_filter": selection.language_filter,
+    "bbox_filter": selection.bbox_filter,
+    "feed_filter": selection.feed_filter,
+    "account_follower_counts": selection.account_follower_counts,
+    "whole_tweet_trends": trends.whole_tweet_trends,
+    "area_top_hashtags": trends.area_top_hashtags,
 }
 
 
