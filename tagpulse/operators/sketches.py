@@ -80,8 +80,11 @@ def heavy_hitters(occ: DataFrame, share: float = 0.001, error: float = 0.0001) -
     share * N and none below (share - error) * N.
     """
     counters = math.ceil(1.0 / error)
-    summaries = occ.select("hashtag").mapInPandas(_misra_gries(counters),
-                                                  "hashtag STRING, counter BIGINT, n BIGINT")
+    # The summaries (at most ``counters`` rows per task) are checkpointed so the
+    # occurrences are read once, for both the total and the merge.
+    summaries = (occ.select("hashtag").mapInPandas(_misra_gries(counters),
+                                                   "hashtag STRING, counter BIGINT, n BIGINT")
+                 .checkpoint())
     total = summaries.agg(F.sum("n")).first()[0] or 0
     merged = (summaries.where(F.col("hashtag").isNotNull()).groupBy("hashtag")
               .agg(F.sum("counter").alias("est_count")))

@@ -45,4 +45,7 @@ def reference_sql() -> dict[str, str]:
         "account_follower_counts": selection.ACCOUNT_FOLLOWER_COUNTS_SQL,
         "whole_tweet_trends": trends.WHOLE_TWEET_TRENDS_SQL,
         "area_top_hashtags": trends.AREA_TOP_HASHTAGS_SQL,
+        "account_top_hashtags": trends.ACCOUNT_TOP_HASHTAGS_SQL,
+        "follower_ids": selection.FOLLOWER_IDS_SQL,
+        "follower_filter": selection.FOLLOWER_FILTER_SQL,
     }

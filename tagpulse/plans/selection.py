@@ -85,3 +85,16 @@ SELECT a.account, a.pages, a.ids_listed, coalesce(b.followers, 0) AS followers F
   LEFT JOIN (SELECT account, count(DISTINCT i) AS followers
              FROM (SELECT account, unnest(ids) AS i FROM {_LATEST_PAGES_SQL}) GROUP BY account) b
   ON a.account = b.account""")
+_TAKEN_PAGES_SQL = f"""(SELECT * FROM (
+  SELECT *, sum(len(ids)) OVER (PARTITION BY account ORDER BY page_no
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM {_LATEST_PAGES_SQL}) WHERE before IS NULL OR before < 5000)"""
+_MOST_FOLLOWED_SQL = f"""(SELECT account FROM {_LATEST_PAGES_SQL} GROUP BY account
+  ORDER BY sum(len(ids)) DESC, account ASC LIMIT 1)"""
+FOLLOWER_IDS_SQL = common.reference(f"""
+SELECT account, page_no, CAST(i - 1 AS INTEGER) AS position, CAST(ids[i] AS VARCHAR) AS follower_id
+FROM (SELECT *, unnest(generate_series(1, len(ids))) AS i FROM {_TAKEN_PAGES_SQL})
+WHERE account = {_MOST_FOLLOWED_SQL}""")
+FOLLOWER_FILTER_SQL = common.reference(f"""
+SELECT {_POST_COLUMNS_SQL} FROM posts WHERE user_id IN (
+  SELECT CAST(unnest(ids) AS VARCHAR) FROM {_TAKEN_PAGES_SQL} WHERE account = {_MOST_FOLLOWED_SQL})""")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators import aggregates as A
 from tagpulse.operators import lines as L
 from tagpulse.operators import selection as S
+from tagpulse.plans import selection
 from tagpulse.plans import common
 from tagpulse.sources.lexicon import DEFAULT_LEXICON
 from tagpulse.sources.tables import read_table
@@ -97,14 +98,20 @@ def account_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEFA
                          cap: int = S.DEFAULT_CAP, k: int = 10) -> DataFrame:
     """For every followed account, the top k hashtags among posts by its followers.
 
-    Occurrences are joined to distinct (account, follower) pairs on the author,
-    so a post counts once for every account its author follows.
+    Occurrences are first summed per (author, hashtag) -- a prolific author's
+    repeated tags collapse before any join -- then joined to the distinct
+    (account, follower) pairs, so a post counts once for every account its
+    author follows, and summed again per (account, hashtag).
     """
     ids = S.follower_ids(read_table(spark, data_dir, "follower_pages"), None, cap)
     follows = ids.select("account", F.col("follower_id").alias("user_id")).dropDuplicates()
     occ = common.occurrences(spark, data_dir, lexicon, keep=("user_id",))
-    joined = occ.where(F.col("user_id").isNotNull()).join(follows, "user_id", "inner")
-    return A.ranked(A.hashtag_stats(joined, ("account",)), ["account"], k)
+    per_author = (occ.where(F.col("user_id").isNotNull()).groupBy("user_id", "hashtag")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("rounded").alias("s")))
+    stats = (per_author.join(follows, "user_id", "inner").groupBy("account", "hashtag")
+             .agg(F.sum("n").cast("bigint").alias("hashtag_count"),
+                  F.sum("s").cast("bigint").alias("hashtag_sentiment_score")))
+    return A.ranked(stats, ["account"], k)
 
 
 def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +167,10 @@ SELECT 'default' AS area, rank, hashtag, hashtag_count, hashtag_sentiment_score
          CAST(row_number() OVER (ORDER BY count(*) DESC, o.hashtag) AS INTEGER) AS rank
   FROM occ o JOIN posts p ON o.feed_offset = p.feed_offset
   WHERE p.lon BETWEEN -130 AND 100 AND p.lat BETWEEN -20 AND 50 GROUP BY o.hashtag) WHERE rank <= 10""")
+ACCOUNT_TOP_HASHTAGS_SQL = common.reference("""
+SELECT account, rank, hashtag, hashtag_count, hashtag_sentiment_score FROM (
+  SELECT f.account, o.hashtag, count(*) AS hashtag_count, CAST(sum(o.rounded) AS BIGINT) AS hashtag_sentiment_score,
+         CAST(row_number() OVER (PARTITION BY f.account ORDER BY count(*) DESC, o.hashtag) AS INTEGER) AS rank
+  FROM occ o JOIN (SELECT DISTINCT account, CAST(unnest(ids) AS VARCHAR) AS user_id FROM """
+                                         + selection._TAKEN_PAGES_SQL + """) f ON o.user_id = f.user_id
+  GROUP BY f.account, o.hashtag) WHERE rank <= 10""")

@@ -46,8 +46,14 @@ JOBS = {
     "account_follower_counts": selection.account_follower_counts,
     "whole_tweet_trends": trends.whole_tweet_trends,
     "area_top_hashtags": trends.area_top_hashtags,
+    "account_top_hashtags": trends.account_top_hashtags,
+    "follower_ids": selection.follower_ids,
+    "follower_filter": selection.follower_filter,
 }
 
+# Follower pages list ids only from sf0.1 on; these jobs are also checked there.
+FOLLOWER_JOBS = ["account_top_hashtags", "follower_ids", "follower_filter", "account_follower_counts"]
+
 
 def test_every_reference_has_a_job():
     assert set(oracle.reference_sql()) == set(JOBS)
@@ -60,3 +66,13 @@ def test_job_matches_reference(spark, request, folder, name):
     got = spark_bag(JOBS[name](spark, data_dir))
     want = bag(duckdb_rows(data_dir, oracle.reference_sql()[name]))
     assert got == want
+
+
+@pytest.mark.parametrize("name", FOLLOWER_JOBS)
+def test_follower_jobs_match_reference_where_followers_exist(spark, data_root, name):
+    import os
+    data_dir = os.path.join(data_root, "sf0.1")
+    got = spark_bag(JOBS[name](spark, data_dir))
+    want = bag(duckdb_rows(data_dir, oracle.reference_sql()[name]))
+    assert got == want
+    assert sum(got.values()) > 0
