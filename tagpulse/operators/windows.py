@@ -10,7 +10,7 @@ hashtag. Windows are half-open and aligned to the epoch, as ``window()``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.aggregates import ranked
@@ -88,3 +88,30 @@ def window_sentiment(scored_lines: DataFrame, ts: str, length: str = WINDOW_LENG
                     (F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds(length)))).alias("window_end"),
                     F.col("lines").cast("bigint"), F.col("tagged_lines").cast("bigint"),
                     (F.col("polarity_sum") / F.col("lines")).alias("mean_polarity")))
+
+
+def rising_hashtags(occurrences: DataFrame, ts: str, k: int = 10, length: str = WINDOW_LENGTH,
+                    slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Per window, the k hashtags whose count grew most since the window one slide earlier.
+
+    A window's growth is the count of its newest pane minus the count of the
+    pane that just left it, so growth is summed straight from pane rows (each
+    pane adds to the window it ends and subtracts from the window that starts
+    at its end) -- no self-join of windows. Only tags present in the window
+    and with positive growth are ranked.
+    """
+    panes = pane_stats(occurrences, ts, slide)
+    shift = F.make_dt_interval(secs=F.lit(seconds(length)))
+    entering = panes.select((F.col("pane_end") - shift).alias("window_start"), "hashtag",
+                            F.col("hashtag_count").alias("delta"))
+    leaving = panes.select(F.col("pane_end").alias("window_start"), "hashtag",
+                           (-F.col("hashtag_count")).alias("delta"))
+    growth = (entering.unionByName(leaving).groupBy("window_start", "hashtag")
+              .agg(F.sum("delta").alias("growth")))
+    stats = slide_panes(panes, length, slide)
+    joined = stats.join(growth, ["window_start", "hashtag"], "inner").where(F.col("growth") > 0)
+    w = Window.partitionBy("window_start").orderBy(F.col("growth").desc(), F.col("hashtag").asc())
+    return (joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("window_start", "window_end", "rank", "hashtag", "hashtag_count",
+                    (F.col("hashtag_count") - F.col("growth")).alias("previous_count"),
+                    F.col("growth").cast("bigint").alias("growth")))

@@ -50,6 +50,13 @@ def windowed_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEF
     return W.windowed_top(W.sliding_stats(occ, "ts"), k)
 
 
+def hashtag_velocity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per sliding window, the k hashtags rising fastest since the window one slide earlier."""
+    src = common.posts(spark, data_dir, ("arrived_at", "text"))
+    tags = L.hashtag_extract(L.line_split(src, ("feed_offset", "arrived_at")), ("arrived_at",))
+    return W.rising_hashtags(tags.withColumn("rounded", F.lit(0)).withColumnRenamed("arrived_at", "ts"), "ts", k)
+
+
 def leaderboard_report(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Windowed leaderboards with a day-first header of the window end."""
     top = windowed_top_hashtags(spark, data_dir, lexicon, k)

@@ -61,6 +61,10 @@ def _as(v: Column, sql_type: str) -> Column:
     return F.variant_get(v, "$", sql_type)
 
 
+def _is_string(t: Column) -> Column:
+    return t == F.lit("STRING")
+
+
 def _is_integer(t: Column) -> Column:
     return t == F.lit("BIGINT")
 
@@ -75,48 +79,45 @@ def classify(feed: DataFrame) -> DataFrame:
     Narrow: one parse per row, no shuffle. The parse is produced by a
     one-row generator, so that later filters on the reason (which Catalyst
     pushes down through projections) read the parsed column instead of
-    repeating the parse.
+    repeating the parse. The fields are then read in one projection.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(f',"{_SENTINEL}"]')))
-    df = feed.select("*", F.inline(F.array(F.struct(wrapped.alias("_w")))))
     w = F.col("_w")
     whole = (w.isNotNull()
              & (F.variant_get(w, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
              & F.variant_get(w, "$[2]", "variant").isNull())
-    df = df.withColumn("_m", F.when(whole, F.variant_get(w, "$[0]", "variant"))).drop("_w")
-    text_v = _field(F.col("_m"), MESSAGE_FIELDS["text"])
-    df = df.withColumn("_text", text_v).withColumn("_text_type", _vtype(F.col("_text")))
-    reason = (F.when(F.col("_m").isNull(), F.lit(INVALID_JSON))
-              .when(F.col("_text").isNull(), F.lit(MISSING_TEXT))
-              .when(F.col("_text_type") != F.lit("STRING"), F.lit(NON_STRING_TEXT)))
+    parsed = (feed.select("*", F.inline(F.array(F.struct(wrapped.alias("_w")))))
+              .select(*feed.columns, F.when(whole, F.variant_get(w, "$[0]", "variant")).alias("_m")))
+    m = F.col("_m")
+    text_v = _field(m, MESSAGE_FIELDS["text"])
+    text_type = _vtype(text_v)
 
     def typed(name: str, ok, sql_type: str) -> Column:
-        v = _field(F.col("_m"), MESSAGE_FIELDS[name])
+        v = _field(m, MESSAGE_FIELDS[name])
         return F.when(ok(_vtype(v)), _as(v, sql_type))
 
-    uid = _field(F.col("_m"), MESSAGE_FIELDS["user_id"])
+    uid = _field(m, MESSAGE_FIELDS["user_id"])
     uid_type = _vtype(uid)
-    created = typed("created_at", lambda t: t == "STRING", "string")
-    lon_v = _field(F.col("_m"), MESSAGE_FIELDS["lon"])
-    lat_v = _field(F.col("_m"), MESSAGE_FIELDS["lat"])
+    created = typed("created_at", _is_string, "string")
+    lon_v = _field(m, MESSAGE_FIELDS["lon"])
+    lat_v = _field(m, MESSAGE_FIELDS["lat"])
     has_point = _is_number(_vtype(lon_v)) & _is_number(_vtype(lat_v))
-    return (df
-            .withColumn("reason", reason)
-            .withColumn("tweet_id", typed("id", _is_integer, "bigint"))
-            .withColumn("created_at",
-                        F.when(created.rlike(_CREATED_AT_DAY),
-                               F.try_to_timestamp(F.substring(created, 5, 1 << 16),
-                                                  F.lit(_CREATED_AT_FORMAT))))
-            .withColumn("user_id",
-                        F.when(_is_integer(uid_type), _as(uid, "bigint").cast("string"))
-                         .when(uid_type.rlike(r"^DECIMAL\(\d+,0\)$"),
-                               _as(uid, "decimal(38,0)").cast("string")))
-            .withColumn("screen_name", typed("screen_name", lambda t: t == "STRING", "string"))
-            .withColumn("lang", typed("lang", lambda t: t == "STRING", "string"))
-            .withColumn("lon", F.when(has_point, _as(lon_v, "double")))
-            .withColumn("lat", F.when(has_point, _as(lat_v, "double")))
-            .withColumn("text", F.when(F.col("_text_type") == "STRING", _as(F.col("_text"), "string")))
-            .drop("_m", "_text", "_text_type"))
+    reason = (F.when(m.isNull(), F.lit(INVALID_JSON))
+              .when(text_v.isNull(), F.lit(MISSING_TEXT))
+              .when(text_type != F.lit("STRING"), F.lit(NON_STRING_TEXT)))
+    return parsed.select(
+        *feed.columns,
+        reason.alias("reason"),
+        typed("id", _is_integer, "bigint").alias("tweet_id"),
+        F.when(created.rlike(_CREATED_AT_DAY),
+               F.try_to_timestamp(F.substring(created, 5, 1 << 16), F.lit(_CREATED_AT_FORMAT))).alias("created_at"),
+        F.when(_is_integer(uid_type), _as(uid, "bigint").cast("string"))
+         .when(uid_type.rlike(r"^DECIMAL\(\d+,0\)$"), _as(uid, "decimal(38,0)").cast("string")).alias("user_id"),
+        typed("screen_name", _is_string, "string").alias("screen_name"),
+        typed("lang", _is_string, "string").alias("lang"),
+        F.when(has_point, _as(lon_v, "double")).alias("lon"),
+        F.when(has_point, _as(lat_v, "double")).alias("lat"),
+        F.when(text_type == F.lit("STRING"), _as(text_v, "string")).alias("text"))
 
 
 def parse_posts(feed: DataFrame) -> DataFrame:

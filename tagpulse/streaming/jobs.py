@@ -46,16 +46,29 @@ REPORT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, header STRING, r
 # ---------------------------------------------------------------- inputs
 
 def feed_rows_stream(spark: SparkSession, data_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Raw feed rows as a stream, watermarked on arrival, copies of a row dropped."""
-    raw = read_table_stream(spark, data_dir, "feed_messages")
-    return raw.withWatermark("arrived_at", delay).dropDuplicates(["feed_offset", "arrived_at"])
+    """Raw feed rows as a stream with an explicit schema, watermarked on arrival."""
+    return read_table_stream(spark, data_dir, "feed_messages").withWatermark("arrived_at", delay)
+
+
+def posts_stream(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(feed_mod.POST_COLUMNS),
+                 delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Parsed posts as a stream, copies of a feed row dropped.
+
+    Copies are dropped after parsing and projecting, keyed on the offset and
+    the event-time column so that the watermark evicts their state; the
+    shuffle carries only the kept columns, never the raw message.
+    """
+    cols = list(dict.fromkeys(["feed_offset", "arrived_at", *columns]))
+    parsed = feed_mod.parse_posts(feed_rows_stream(spark, data_dir, delay)).select(*cols)
+    return parsed.dropDuplicates(["feed_offset", "arrived_at"])
 
 
 def start_quarantine(spark: SparkSession, data_dir: str, root: str, delay: str = WATERMARK_DELAY) -> None:
     """Stream the feed's bad rows, with their reason, into a quarantine table (exactly once)."""
     rejected = (feed_mod.classify(feed_rows_stream(spark, data_dir, delay))
                 .where(F.col("reason").isNotNull())
-                .select("feed_offset", "arrived_at", "value", "reason"))
+                .select("feed_offset", "arrived_at", "value", "reason")
+                .dropDuplicates(["feed_offset", "arrived_at"]))
     writer = (rejected.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/table"))
     state.run_to_end(spark, writer)
@@ -121,8 +134,8 @@ def run_window_stream(occ: DataFrame, root: str, k: int | None = 10, report: boo
     return state.snapshot(spark, checkpoint, out_root, schema, lambda s: shape(_state_stats(s)))
 
 
-def _post_occurrences(posts_stream: DataFrame, lexicon: Lexicon, ts: str = "arrived_at") -> DataFrame:
-    occ = L.tag_occurrences(posts_stream, lexicon, keep=(ts,))
+def _post_occurrences(stream: DataFrame, lexicon: Lexicon, ts: str = "arrived_at") -> DataFrame:
+    occ = L.tag_occurrences(stream, lexicon, keep=(ts,))
     return occ.withColumnRenamed(ts, "ts")
 
 
@@ -131,8 +144,7 @@ def _feed_window_job(spark: SparkSession, data_dir: str, name: str, select, lexi
     root = job_dir(spark, name, data_dir, lexicon, k, params)
     lx = load_lexicon(spark, data_dir, lexicon)           # loaded and validated once
     start_quarantine(spark, data_dir, f"{root}/quarantine")
-    posts_stream = feed_mod.parse_posts(feed_rows_stream(spark, data_dir))
-    occ = _post_occurrences(select(posts_stream), lx)
+    occ = _post_occurrences(select(posts_stream(spark, data_dir)), lx)
     return run_window_stream(occ, root, k, report, processing_time=processing_time)
 
 
@@ -195,7 +207,7 @@ def micro_batch(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXIC
     """Per 5-second arrival pane and hashtag: counts and sentiment, on a 5-second trigger."""
     root = job_dir(spark, "micro_batch", data_dir, lexicon, interval)
     lx = load_lexicon(spark, data_dir, lexicon)
-    occ = _post_occurrences(feed_mod.parse_posts(feed_rows_stream(spark, data_dir)), lx)
+    occ = _post_occurrences(posts_stream(spark, data_dir, ("text",)), lx)
     panes = run_window_stream(occ, root, None, length=interval, slide=interval, processing_time=interval)
     return panes.select(F.col("window_start").alias("pane_start"), F.col("window_end").alias("pane_end"),
                         "hashtag", "hashtag_count", "hashtag_sentiment_score")
@@ -207,10 +219,11 @@ def event_time_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT
     root = job_dir(spark, "event_time_trends", data_dir, lexicon, k, delay)
     lx = load_lexicon(spark, data_dir, lexicon)
     raw = read_table_stream(spark, data_dir, "feed_messages")
-    posts_stream = (feed_mod.parse_posts(raw).where(F.col("created_at").isNotNull())
-                    .withWatermark("created_at", delay)
-                    .dropDuplicates(["feed_offset", "created_at"]))
-    occ = _post_occurrences(posts_stream, lx, ts="created_at")
+    created = (feed_mod.parse_posts(raw).select("feed_offset", "created_at", "text")
+               .where(F.col("created_at").isNotNull())
+               .withWatermark("created_at", delay)
+               .dropDuplicates(["feed_offset", "created_at"]))
+    occ = _post_occurrences(created, lx, ts="created_at")
     return run_window_stream(occ, root, k)
 
 
@@ -231,9 +244,7 @@ def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAU
     root = job_dir(spark, "stream_dedup_trends", data_dir, lexicon, k, remember_ms)
     lx = load_lexicon(spark, data_dir, lexicon)
     start_quarantine(spark, data_dir, f"{root}/quarantine")
-    posts_stream = feed_mod.parse_posts(feed_rows_stream(spark, data_dir)).select(
-        "feed_offset", "arrived_at", "tweet_id", "text")
-    kept = earliest_deliveries(posts_stream, remember_ms)
+    kept = earliest_deliveries(posts_stream(spark, data_dir, ("tweet_id", "text")), remember_ms)
     return run_window_stream(_post_occurrences(kept, lx), root, k, conf=STATE_PROVIDER)
 
 
@@ -242,8 +253,7 @@ def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAU
 def _relay(spark: SparkSession, data_dir: str, name: str, select, params: tuple) -> DataFrame:
     root = job_dir(spark, name, data_dir, params)
     start_quarantine(spark, data_dir, f"{root}/quarantine")
-    posts_stream = select(feed_mod.parse_posts(feed_rows_stream(spark, data_dir)))
-    writer = (posts_stream.select("text").writeStream.format("text").outputMode("append")
+    writer = (select(posts_stream(spark, data_dir)).select("text").writeStream.format("text").outputMode("append")
               .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/lines"))
     state.run_to_end(spark, writer)
     return read_text_lines(spark, f"{root}/lines")
@@ -272,10 +282,10 @@ def follower_relay(spark: SparkSession, data_dir: str, account: str | None = Non
     root = job_dir(spark, "follower_relay", data_dir, (account, cap))
     ids = resolve_followers(spark, data_dir, account, cap, root)
 
-    def select(posts_stream: DataFrame) -> DataFrame:
-        return S.follower_filter(posts_stream, ids)
+    def select(stream: DataFrame) -> DataFrame:
+        return S.follower_filter(stream, ids)
 
-    log = (select(feed_mod.parse_posts(feed_rows_stream(spark, data_dir)))
+    log = (select(posts_stream(spark, data_dir))
            .select("feed_offset", T.display_line(F.col("created_at"), F.col("screen_name"),
                                                  F.col("text")).alias("display")))
     state.run_to_end(spark, log.writeStream.format("parquet").outputMode("append")
