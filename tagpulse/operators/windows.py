@@ -95,23 +95,30 @@ def rising_hashtags(occurrences: DataFrame, ts: str, k: int = 10, length: str =
     """Per window, the k hashtags whose count grew most since the window one slide earlier.
 
     A window's growth is the count of its newest pane minus the count of the
-    pane that just left it, so growth is summed straight from pane rows (each
-    pane adds to the window it ends and subtracts from the window that starts
-    at its end) -- no self-join of windows. Only tags present in the window
-    and with positive growth are ranked.
+    pane that just left it. Each pane row is therefore copied into the n
+    windows that hold it (adding to their counts; to the growth of the one it
+    is newest in) and into the window that starts at its end (subtracting
+    from its growth), and everything is summed in one aggregate: no self-join
+    of windows. Only tags present in the window with positive growth rank.
     """
     panes = pane_stats(occurrences, ts, slide)
-    shift = F.make_dt_interval(secs=F.lit(seconds(length)))
-    entering = panes.select((F.col("pane_end") - shift).alias("window_start"), "hashtag",
-                            F.col("hashtag_count").alias("delta"))
-    leaving = panes.select(F.col("pane_end").alias("window_start"), "hashtag",
-                           (-F.col("hashtag_count")).alias("delta"))
-    growth = (entering.unionByName(leaving).groupBy("window_start", "hashtag")
-              .agg(F.sum("delta").alias("growth")))
-    stats = slide_panes(panes, length, slide)
-    joined = stats.join(growth, ["window_start", "hashtag"], "inner").where(F.col("growth") > 0)
+    n = seconds(length) // seconds(slide)
+    if n * seconds(slide) != seconds(length):
+        raise ValueError("window length must be a whole number of slides")
+    j = F.col("_j")
+    start = F.col("pane_start") - F.make_dt_interval(secs=j * seconds(slide))
+    counted = F.when(j >= 0, F.col("hashtag_count")).otherwise(F.lit(0))
+    growth = (F.when(j == n - 1, F.col("hashtag_count"))
+              .when(j == -1, -F.col("hashtag_count")).otherwise(F.lit(0)))
+    windows = (panes.select("hashtag", "hashtag_count", "pane_start",
+                            F.explode(F.sequence(F.lit(-1), F.lit(n - 1))).alias("_j"))
+               .groupBy(start.alias("window_start"), "hashtag")
+               .agg(F.sum(counted).alias("hashtag_count"), F.sum(growth).alias("growth"))
+               .where((F.col("hashtag_count") > 0) & (F.col("growth") > 0)))
     w = Window.partitionBy("window_start").orderBy(F.col("growth").desc(), F.col("hashtag").asc())
-    return (joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("window_start", "window_end", "rank", "hashtag", "hashtag_count",
-                    (F.col("hashtag_count") - F.col("growth")).alias("previous_count"),
+    return (windows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("window_start",
+                    (F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds(length)))).alias("window_end"),
+                    "rank", "hashtag", F.col("hashtag_count").cast("bigint"),
+                    (F.col("hashtag_count") - F.col("growth")).cast("bigint").alias("previous_count"),
                     F.col("growth").cast("bigint").alias("growth")))

@@ -32,7 +32,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
                          error: float = 0.0001) -> DataFrame:
     """Hashtags with at least ``share`` of all occurrences, with estimated counts."""
     work_root(spark)  # the summaries are checkpointed under the shared work folder
-    tags = L.hashtag_extract(common.lines(spark, data_dir), ())
+    tags = L.hashtag_extract(common.lines(spark, data_dir, ()), ())
     return sketches.heavy_hitters(tags, share, error)
 
 

@@ -20,9 +20,14 @@ def lexicon(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEXICON
     return load_lexicon(spark, data_dir, file_name)
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per line of every post: feed_offset, tweet_id, arrived_at, line_no, line."""
-    return L.line_split(posts(spark, data_dir, ("tweet_id", "arrived_at", "text")))
+def lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("tweet_id", "arrived_at")) -> DataFrame:
+    """One row per line of every post: feed_offset, the kept post columns, line_no, line.
+
+    Keep only the post columns a job needs: they are carried through the
+    shuffle that drops re-delivered copies.
+    """
+    cols = tuple(dict.fromkeys(("feed_offset",) + tuple(keep)))
+    return L.line_split(posts(spark, data_dir, cols[1:] + ("text",)), cols)
 
 
 def occurrences(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEXICON,

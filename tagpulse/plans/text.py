@@ -21,12 +21,12 @@ def line_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-cased ASCII word and tag tokens of every line."""
-    return L.tokenize(common.lines(spark, data_dir))
+    return L.tokenize(common.lines(spark, data_dir, ()))
 
 
 def hashtag_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token that starts with '#', repeats included."""
-    return L.hashtag_extract(common.lines(spark, data_dir))
+    return L.hashtag_extract(common.lines(spark, data_dir, ()))
 
 
 def lexicon_load(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
@@ -36,25 +36,25 @@ def lexicon_load(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXI
 
 def lexicon_match(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
     """Tokens that equal a lexicon word, with the word's score."""
-    return L.lexicon_match(L.tokenize(common.lines(spark, data_dir)), common.lexicon(spark, data_dir, lexicon))
+    return L.lexicon_match(L.tokenize(common.lines(spark, data_dir, ())), common.lexicon(spark, data_dir, lexicon))
 
 
 def line_polarity(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
     """Each line's matched-token count and mean score (0.0 when none match)."""
-    scored = L.line_polarity(common.lines(spark, data_dir), common.lexicon(spark, data_dir, lexicon))
+    scored = L.line_polarity(common.lines(spark, data_dir, ()), common.lexicon(spark, data_dir, lexicon))
     return scored.select("feed_offset", "line_no", F.col("matched").cast("int"), "polarity")
 
 
 def round_polarity(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
     """Each line's polarity rounded half to even."""
-    scored = L.round_polarity(L.line_polarity(common.lines(spark, data_dir),
+    scored = L.round_polarity(L.line_polarity(common.lines(spark, data_dir, ()),
                                               common.lexicon(spark, data_dir, lexicon)))
     return scored.select("feed_offset", "line_no", "polarity", "rounded")
 
 
 def hashtag_polarity_pairs(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
     """Each hashtag occurrence with its line's polarity and rounded value."""
-    pairs = L.hashtag_polarity_pairs(common.lines(spark, data_dir), common.lexicon(spark, data_dir, lexicon))
+    pairs = L.hashtag_polarity_pairs(common.lines(spark, data_dir, ()), common.lexicon(spark, data_dir, lexicon))
     return pairs.select("feed_offset", "line_no", "token_no", "hashtag", "polarity", "rounded")
 
 
@@ -83,7 +83,7 @@ def lexicon_gaps(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXI
     words = lx.words.select(F.col("word").alias("token"))
     if lx.size <= L.BROADCAST_LIMIT:
         words = F.broadcast(words)
-    toks = (common.lines(spark, data_dir)
+    toks = (common.lines(spark, data_dir, ())
             .select(F.explode(T.tokens(F.col("line"))).alias("token"))
             .where(~T.is_hashtag(F.col("token"))))
     counts = (toks.join(words, "token", "left_anti").groupBy("token")
@@ -94,7 +94,7 @@ def lexicon_gaps(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXI
 def lexicon_coverage(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
     """One row: lines, scored lines, plain tokens, matched plain tokens and their share."""
     lx = common.lexicon(spark, data_dir, lexicon)
-    plain = L.lines_with_plain_counts(common.lines(spark, data_dir), lx)
+    plain = L.lines_with_plain_counts(common.lines(spark, data_dir, ()), lx)
     agg = plain.agg(F.count(F.lit(1)).alias("lines"),
                     F.count(F.when(F.col("matched") > 0, 1)).alias("scored_lines"),
                     F.sum("plain_tokens").cast("bigint").alias("tokens"),

@@ -30,7 +30,7 @@ HASHTAGS_VIEW = "hashtags_table"
 
 def hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences per hashtag (bare '#' included) over all lines of all posts."""
-    occ = L.hashtag_extract(common.lines(spark, data_dir))
+    occ = L.hashtag_extract(common.lines(spark, data_dir, ()))
     return A.hashtag_count(occ)
 
 
@@ -125,7 +125,7 @@ def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different hashtags sharing a line, with the number of such lines."""
     from tagpulse.functions import text as T
-    tag_lines = common.lines(spark, data_dir).select(T.hashtags(T.tokens(F.col("line"))).alias("tags"))
+    tag_lines = common.lines(spark, data_dir, ()).select(T.hashtags(T.tokens(F.col("line"))).alias("tags"))
     return A.hashtag_cooccurrence(tag_lines)
 
 

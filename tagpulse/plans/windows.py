@@ -110,7 +110,7 @@ def line_stream_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAUL
 def window_sentiment(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
     """Per sliding window: lines, lines with a hashtag, and their mean polarity."""
     lx = load_lexicon(spark, data_dir, lexicon)
-    scored = L.line_polarity(common.lines(spark, data_dir), lx)
+    scored = L.line_polarity(common.lines(spark, data_dir, ("arrived_at",)), lx)
     scored = scored.withColumn("tagged", F.exists(T.tokens(F.col("line")), T.is_hashtag))
     return W.window_sentiment(scored, "arrived_at")
 
