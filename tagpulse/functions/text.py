@@ -6,7 +6,7 @@ run inside the JVM with no Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The tokenizer: a '#' or ASCII letter, then as many ASCII letters and digits as
@@ -42,13 +42,25 @@ def hashtags(token_array: Column) -> Column:
     return F.filter(token_array, is_hashtag)
 
 
+def utc_format(ts: Column, pattern: str) -> Column:
+    """Format a timestamp as UTC wall-clock time, whatever the session time zone.
+
+    ``date_format`` renders in the session zone, so the instant is first
+    shifted by that zone's offset (a no-op when the session runs in UTC).
+    """
+    spark = SparkSession.getActiveSession()
+    zone = spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
+    shifted = ts if zone in ("UTC", "Etc/UTC", "Z", "+00:00") else F.to_utc_timestamp(ts, zone)
+    return F.date_format(shifted, pattern)
+
+
 def display_line(created_at: Column, screen_name: Column, text: Column) -> Column:
     """Month-first time, name and text joined by spaces; the placeholder when any is null."""
-    joined = F.concat(F.date_format(created_at, DISPLAY_TIME_FORMAT), F.lit(" "),
+    joined = F.concat(utc_format(created_at, DISPLAY_TIME_FORMAT), F.lit(" "),
                       screen_name, F.lit(" "), text)
     return F.coalesce(joined, F.lit(DISPLAY_PLACEHOLDER))
 
 
 def report_header(window_end: Column) -> Column:
-    return F.concat(F.lit(REPORT_RULE + " "), F.date_format(window_end, REPORT_TIME_FORMAT),
+    return F.concat(F.lit(REPORT_RULE + " "), utc_format(window_end, REPORT_TIME_FORMAT),
                     F.lit(" " + REPORT_RULE))

@@ -101,3 +101,14 @@ def test_display_line(spark):
     got = [r[0] for r in df.select(T.display_line(F.col("created_at"), F.col("screen_name"), F.col("text"))).collect()]
     placeholder = "*" * 24 + " bad or no tweet!" + "*" * 24
     assert got == ["01/02/2024, 03:04:05 ann hi", placeholder, placeholder]
+
+
+def test_display_line_is_utc_in_any_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP '2024-01-02 03:04:05 UTC' AS created_at, 'ann' AS screen_name, 'hi' AS text")
+        got = df.select(T.display_line(F.col("created_at"), F.col("screen_name"), F.col("text"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == "01/02/2024, 03:04:05 ann hi"
