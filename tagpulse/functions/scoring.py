@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagpulse.sources.lexicon import Lexicon
+from tagpulse.sources.lexicon import SMALL_LEXICON, Lexicon
 
 # Largest lexicon compiled into the plan; beyond it scoring joins the lexicon.
-INLINE_LIMIT = 100_000
+INLINE_LIMIT = SMALL_LEXICON
 
 
 def sql_string(value: str) -> str:
@@ -34,9 +34,11 @@ class InlineScorer:
     def __init__(self, lexicon: Lexicon):
         if lexicon.size > INLINE_LIMIT:
             raise ValueError(f"lexicon of {lexicon.size} words is too large to inline")
+        pairs = lexicon.pairs if lexicon.pairs is not None else [
+            (r["word"], r["score"]) for r in lexicon.words.collect()]
         groups: dict[int, list[str]] = {}
-        for row in lexicon.words.collect():
-            groups.setdefault(int(row["score"]), []).append(row["word"])
+        for word, score in pairs:
+            groups.setdefault(int(score), []).append(word)
         self._groups = {s: ", ".join(sql_string(w) for w in sorted(ws)) for s, ws in sorted(groups.items())}
         self._all = ", ".join(self._groups.values())
 

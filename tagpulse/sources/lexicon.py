@@ -26,11 +26,18 @@ class LexiconError(ValueError):
     """The lexicon file is missing or is not one JSON object of integers."""
 
 
+# Lexicons up to this many entries are validated on the driver from one short
+# read and kept as (word, score) pairs; larger ones are validated by Spark.
+SMALL_LEXICON = 100_000
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """A validated lexicon: its rows and the number of distinct words."""
+    """A validated lexicon: its rows, the number of distinct words and, for a
+    small lexicon, the (word, score) pairs themselves."""
     words: DataFrame          # word STRING, score INT
     size: int
+    pairs: tuple | None = None
 
 
 @contextmanager
@@ -77,19 +84,21 @@ def lexicon_entries(files: DataFrame, file_name: str) -> DataFrame:
 def load_lexicon(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEXICON) -> Lexicon:
     """Load and validate one lexicon file; fail on anything but an object of integers.
 
-    Runs one small aggregate as the validation action. The file is one row, so
-    this is a single short task; the returned rows are then used lazily.
+    The file is one row, so its entries come from a single short task. A
+    small lexicon (at most ``SMALL_LEXICON`` entries, checked by reading one
+    more) is validated from that one read and kept as pairs; a larger one is
+    validated by a Spark aggregate and stays distributed.
     """
     entries = lexicon_entries(read_table(spark, data_dir, "lexicon_files"), file_name)
+    head = entries.limit(SMALL_LEXICON + 1).collect()
+    if len(head) <= SMALL_LEXICON:
+        return _small_lexicon(spark, head, file_name)
     bad_value = ~((F.col("value_type") == "BIGINT") & F.col("score").between(_INT_MIN, _INT_MAX))
     check = entries.agg(
-        F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.max(F.when(~F.col("is_object"), 1)), F.lit(0)).alias("not_object"),
         F.count(F.when(F.col("word").isNotNull() & bad_value, 1)).alias("bad_values"),
         F.count("word").alias("words"),
     ).first()
-    if check["rows"] == 0:
-        raise LexiconError(f"lexicon file {file_name!r} not found")
     if check["not_object"]:
         raise LexiconError(f"lexicon file {file_name!r} is not one JSON object")
     if check["bad_values"]:
@@ -97,3 +106,17 @@ def load_lexicon(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LE
     words = entries.where(F.col("word").isNotNull()).select(
         "word", F.col("score").cast("int").alias("score"))
     return Lexicon(words=words, size=int(check["words"]))
+
+
+def _small_lexicon(spark: SparkSession, rows: list, file_name: str) -> Lexicon:
+    if not rows:
+        raise LexiconError(f"lexicon file {file_name!r} not found")
+    if not all(r["is_object"] for r in rows):
+        raise LexiconError(f"lexicon file {file_name!r} is not one JSON object")
+    pairs = [(r["word"], r["score"]) for r in rows if r["word"] is not None]
+    bad = [r for r in rows if r["word"] is not None
+           and not (r["value_type"] == "BIGINT" and r["score"] is not None and _INT_MIN <= r["score"] <= _INT_MAX)]
+    if bad:
+        raise LexiconError(f"lexicon file {file_name!r} has {len(bad)} non-integer scores")
+    words = spark.createDataFrame(pairs, "word STRING, score INT")
+    return Lexicon(words=words, size=len(pairs), pairs=tuple(pairs))

@@ -95,3 +95,14 @@ def test_lexicon_files_of_the_tables(spark, sf001):
     assert {r["word"]: r["score"] for r in base.words.collect()} == expected
     with pytest.raises(LexiconError):
         load_lexicon(spark, sf001, "draft.json")
+
+
+def test_large_lexicon_path_validates_in_spark(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr("tagpulse.sources.lexicon.SMALL_LEXICON", 3)
+    base = load_lexicon(spark, sf001, "base.json")
+    assert base.pairs is None and base.size == base.words.count() > 3
+    data = tmp_path / "data"
+    spark.createDataFrame([("bad.json", '{"a": 1, "b": 2, "c": 3, "d": "4"}')], "file_name string, body string") \
+        .write.parquet(str(data / "lexicon_files.parquet"))
+    with pytest.raises(LexiconError):
+        load_lexicon(spark, str(data), "bad.json")
