@@ -15,6 +15,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.operators.prefix import exclusive_prefix
+
 DEFAULT_LANGS = ("en",)
 # (west, south, east, north) in degrees; the default area of the location feed.
 DEFAULT_BOX = (-130.0, -20.0, 100.0, 50.0)
@@ -105,9 +107,7 @@ def taken_pages(pages: DataFrame, cap: int = DEFAULT_CAP, accounts: Sequence[str
         pages = pages.where(F.col("account").isin(list(accounts)))
     latest = latest_pages(pages)
     sizes = latest.select("page_id", "account", "page_no", F.size("ids").alias("n"))
-    w = (Window.partitionBy("account").orderBy("page_no")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    taken = (sizes.withColumn("_before", F.sum("n").over(w))
+    taken = (exclusive_prefix(sizes, ["account"], "page_no", "n", "_before", "sum")
              .where(F.col("_before").isNull() | (F.col("_before") < cap))
              .select("page_id"))
     return latest.join(taken, "page_id", "left_semi")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.operators.windows import PANE, WINDOW_LENGTH, WINDOW_SLIDE, seconds
+from tagpulse.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, seconds
 
 HLL_LG_K = 12   # 4096 buckets: about 1.6% relative standard error, exact for small sets
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagpulse.operators import lines as L
 from tagpulse.sources import feed as feed_mod
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
-from tagpulse.sources.tables import read_feed, read_table
+from tagpulse.sources.tables import read_feed
 
 
 def posts(spark: SparkSession, data_dir: str,

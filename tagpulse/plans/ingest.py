@@ -11,7 +11,7 @@ from tagpulse.plans import common
 from tagpulse.session import job_dir
 from tagpulse.sources import feed as feed_mod
 from tagpulse.sources import sinks
-from tagpulse.sources.tables import read_feed, read_table
+from tagpulse.sources.tables import read_feed
 
 
 def quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

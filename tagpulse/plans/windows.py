@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
@@ -17,6 +17,7 @@ from tagpulse.operators import dedup
 from tagpulse.operators import lines as L
 from tagpulse.operators import selection as S
 from tagpulse.operators import windows as W
+from tagpulse.operators.prefix import exclusive_prefix
 from tagpulse.plans import common
 from tagpulse.plans.selection import DEFAULT_TRACK_TERMS, follower_ids
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, load_lexicon
@@ -141,9 +142,8 @@ def watermark_dropped_posts(spark: SparkSession, data_dir: str, delay_seconds: i
              .where(F.col("created_at").isNotNull())
              .withColumn("_batch", F.floor(F.unix_micros("arrived_at") / F.lit(trigger_seconds * 1_000_000))))
     per_batch = posts.groupBy("_batch").agg(F.max("created_at").alias("_latest"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("_batch", (F.max("_latest").over(earlier)
-                                        - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
+    marks = (exclusive_prefix(per_batch, [], "_batch", "_latest", "_seen", "max")
+             .select("_batch", (F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark")))
     dropped = posts.join(marks, "_batch", "inner").where(F.col("created_at") <= F.col("watermark"))
     behind = (F.unix_micros("watermark") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
     return dropped.select("feed_offset", "tweet_id", "created_at", "arrived_at", "watermark",

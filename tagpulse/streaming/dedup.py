@@ -35,10 +35,18 @@ class EarliestDelivery(StatefulProcessor):
         self.kept = handle.getValueState("kept_arrival", "arrived_at TIMESTAMP")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
         if self.kept.exists():
             return
-        first = batch.sort_values(["arrived_at", "feed_offset"]).head(1)
+        # Keep a running earliest row over the Arrow batches of this key, so a
+        # post replayed very often never has all its deliveries in memory.
+        first = None
+        for batch in rows:
+            candidate = batch.sort_values(["arrived_at", "feed_offset"]).head(1)
+            if first is None or ((candidate["arrived_at"].iloc[0], candidate["feed_offset"].iloc[0])
+                                 < (first["arrived_at"].iloc[0], first["feed_offset"].iloc[0])):
+                first = candidate
+        if first is None:
+            return
         arrival = pd.Timestamp(first["arrived_at"].iloc[0])
         self.kept.update((arrival.to_pydatetime(),))
         self.handle.registerTimer(int(arrival.timestamp() * 1000) + self.remember_ms)

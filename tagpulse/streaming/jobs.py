@@ -27,6 +27,7 @@ from tagpulse.operators import windows as W
 from tagpulse.session import job_dir
 from tagpulse.sources import feed as feed_mod
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
+from tagpulse.sources import sinks
 from tagpulse.sources.sinks import read_text_lines
 from tagpulse.sources.tables import read_table, read_table_stream
 from tagpulse.streaming import state
@@ -185,10 +186,11 @@ def location_trends(spark: SparkSession, data_dir: str, langs: Sequence[str] = S
 def resolve_followers(spark: SparkSession, data_dir: str, account: str | None, cap: int, root: str) -> DataFrame:
     """Resolve an account's follower ids once and store them, before a stream starts."""
     from tagpulse.plans.selection import follower_ids
+    stored = sinks.latest_run(spark, f"{root}/followers")
+    if stored is not None:
+        return spark.read.parquet(stored)
     ids = follower_ids(spark, data_dir, account, cap).select("follower_id").distinct()
-    path = f"{root}/followers"
-    ids.write.mode("ignore").parquet(path)
-    return spark.read.parquet(path)
+    return sinks.write_table(ids, f"{root}/followers")
 
 
 def follower_trends(spark: SparkSession, data_dir: str, account: str | None = None, cap: int = S.DEFAULT_CAP,

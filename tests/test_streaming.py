@@ -127,3 +127,26 @@ def test_line_source_and_line_trends(spark, tmp_path):
     got = spark_bag(jobs.line_stream_trends(spark, folder))
     assert got == spark_bag(batch.line_stream_trends(spark, folder))
     assert bag([(T0, T0 + dt.timedelta(seconds=60), 1, "#a", 2, 0)]) <= got
+
+
+def test_stream_dedup_keeps_the_earliest_delivery(spark, tmp_path):
+    folder = str(tmp_path / "replays")
+    _write_lexicon(spark, folder)
+    created = T0
+    replayed = _msg(1, created, "good #a")
+    rows = [(5, T0 + dt.timedelta(seconds=70), replayed),   # the later delivery comes first in the file
+            (9, T0 + dt.timedelta(seconds=3), replayed),
+            (7, T0 + dt.timedelta(seconds=4), json.dumps({"text": "bad #b"}))]   # no id: always kept
+    _write_feed(spark, folder, rows)
+    got = spark_bag(jobs.stream_dedup_trends(spark, folder))
+    assert got == spark_bag(batch.stream_dedup_trends(spark, folder))
+    starts = {r[0] for r in jobs.stream_dedup_trends(spark, folder).collect() if r[3] == "#a"}
+    assert min(starts) == T0 - dt.timedelta(seconds=55) and max(starts) == T0
+
+
+def test_follower_stream_matches_batch_where_followers_exist(spark, data_root):
+    import os
+    data_dir = os.path.join(data_root, "sf0.1")
+    got = spark_bag(jobs.follower_trends(spark, data_dir))
+    assert got == spark_bag(batch.follower_trends(spark, data_dir))
+    assert sum(got.values()) > 0
