@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.operators.prefix import exclusive_prefix
@@ -91,12 +91,13 @@ def feed_filter(posts: DataFrame, langs: Sequence[str] = DEFAULT_LANGS,
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per (account, page_no): the latest fetch, then the largest page_id.
 
-    Ranked on the small page columns only, then joined back for the id arrays,
-    so the per-page ranking never moves id lists.
+    Picked by a hash aggregate over the small page columns (a page fetched
+    many times is combined inside each task), then joined back for the id
+    arrays, so the choice never moves id lists.
     """
-    w = Window.partitionBy("account", "page_no").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    latest = (pages.select("page_id", "account", "page_no", "fetched_at")
-              .withColumn("_r", F.row_number().over(w)).where("_r = 1").select("page_id"))
+    latest = (pages.groupBy("account", "page_no")
+              .agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest"))
+              .select(F.col("_latest.page_id").alias("page_id")))
     return pages.join(latest, "page_id", "left_semi")
 
 
