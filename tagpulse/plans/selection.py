@@ -12,8 +12,7 @@ from tagpulse.plans import common
 from tagpulse.sources.feed import POST_COLUMNS
 from tagpulse.sources.tables import read_table
 
-# The keyword the keyword feed tracks by default.
-DEFAULT_TRACK_TERMS = ("trump",)
+DEFAULT_TRACK_TERMS = S.DEFAULT_TRACK_TERMS
 
 
 def track_filter(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_TRACK_TERMS) -> DataFrame:

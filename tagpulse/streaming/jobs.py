@@ -24,12 +24,13 @@ from tagpulse.functions import text as T
 from tagpulse.operators import lines as L
 from tagpulse.operators import selection as S
 from tagpulse.operators import windows as W
+from tagpulse.plans.selection import follower_ids, most_followed_account
 from tagpulse.session import job_dir
 from tagpulse.sources import feed as feed_mod
-from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
 from tagpulse.sources import sinks
+from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
 from tagpulse.sources.sinks import read_text_lines
-from tagpulse.sources.tables import read_table, read_table_stream
+from tagpulse.sources.tables import read_table_stream
 from tagpulse.streaming import state
 from tagpulse.streaming.dedup import DEFAULT_REMEMBER_MS, STATE_PROVIDER, earliest_deliveries
 
@@ -38,8 +39,6 @@ LEADERBOARD_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, h
                       "hashtag_count BIGINT, hashtag_sentiment_score BIGINT")
 WINDOW_STATS_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, "
                        "hashtag_count BIGINT, hashtag_sentiment_score BIGINT")
-PANE_SCHEMA = ("pane_start TIMESTAMP, pane_end TIMESTAMP, hashtag STRING, "
-               "hashtag_count BIGINT, hashtag_sentiment_score BIGINT")
 REPORT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, header STRING, rank INT, hashtag STRING, "
                  "hashtag_count BIGINT, hashtag_sentiment_score BIGINT")
 
@@ -94,8 +93,10 @@ def _flatten_stats(df: DataFrame) -> DataFrame:
 
 
 def _state_stats(state_rows: DataFrame) -> DataFrame:
-    # Aggregation buffers in declaration order: count, then sum.
+    # Key (window, hashtag), then the aggregation buffers in declaration order: count, then sum.
     cols = state_rows.columns
+    if len(cols) != 4:
+        raise RuntimeError(f"unexpected state layout of the window aggregation: {cols}")
     return state_rows.select(F.col("window.start").alias("window_start"),
                              F.col("window.end").alias("window_end"), "hashtag",
                              F.col(cols[2]).cast("bigint").alias("hashtag_count"),
@@ -166,7 +167,7 @@ def sliding_window(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LE
     return _feed_window_job(spark, data_dir, "sliding_window", lambda p: p, lexicon, None, ())
 
 
-def keyword_trends(spark: SparkSession, data_dir: str, terms: Sequence[str] = ("trump",),
+def keyword_trends(spark: SparkSession, data_dir: str, terms: Sequence[str] = S.DEFAULT_TRACK_TERMS,
                    lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Windowed leaderboard of the posts that mention a tracked keyword."""
     terms = tuple(terms)
@@ -185,7 +186,6 @@ def location_trends(spark: SparkSession, data_dir: str, langs: Sequence[str] = S
 
 def resolve_followers(spark: SparkSession, data_dir: str, account: str | None, cap: int, root: str) -> DataFrame:
     """Resolve an account's follower ids once and store them, before a stream starts."""
-    from tagpulse.plans.selection import follower_ids
     stored = sinks.latest_run(spark, f"{root}/followers")
     if stored is not None:
         return spark.read.parquet(stored)
@@ -196,7 +196,6 @@ def resolve_followers(spark: SparkSession, data_dir: str, account: str | None, c
 def follower_trends(spark: SparkSession, data_dir: str, account: str | None = None, cap: int = S.DEFAULT_CAP,
                     lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Windowed leaderboard of the posts written by an account's followers."""
-    from tagpulse.plans.selection import most_followed_account
     account = account if account is not None else most_followed_account(spark, data_dir)
     root = job_dir(spark, "follower_trends", data_dir, lexicon, k, (account, cap))
     ids = resolve_followers(spark, data_dir, account, cap, root)
@@ -261,7 +260,7 @@ def _relay(spark: SparkSession, data_dir: str, name: str, select, params: tuple)
     return read_text_lines(spark, f"{root}/lines")
 
 
-def keyword_relay(spark: SparkSession, data_dir: str, terms: Sequence[str] = ("trump",)) -> DataFrame:
+def keyword_relay(spark: SparkSession, data_dir: str, terms: Sequence[str] = S.DEFAULT_TRACK_TERMS) -> DataFrame:
     """Forward the texts of posts that mention a keyword as newline-framed lines."""
     terms = tuple(terms)
     return _relay(spark, data_dir, "keyword_relay", lambda p: S.track_filter(p, terms), terms)
@@ -279,7 +278,6 @@ def location_relay(spark: SparkSession, data_dir: str, langs: Sequence[str] = S.
 def follower_relay(spark: SparkSession, data_dir: str, account: str | None = None,
                    cap: int = S.DEFAULT_CAP) -> DataFrame:
     """Forward texts of posts by an account's followers as lines, logging a display line for each."""
-    from tagpulse.plans.selection import most_followed_account
     account = account if account is not None else most_followed_account(spark, data_dir)
     root = job_dir(spark, "follower_relay", data_dir, (account, cap))
     ids = resolve_followers(spark, data_dir, account, cap, root)
