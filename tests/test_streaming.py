@@ -150,3 +150,22 @@ def test_follower_stream_matches_batch_where_followers_exist(spark, data_root):
     got = spark_bag(jobs.follower_trends(spark, data_dir))
     assert got == spark_bag(batch.follower_trends(spark, data_dir))
     assert sum(got.values()) > 0
+
+
+def test_streams_match_batch_on_odd_rows(spark, odd):
+    from tagpulse.plans import ingest
+    from tagpulse.session import job_dir
+    assert spark_bag(jobs.windowed_top_hashtags(spark, odd)) == spark_bag(batch.windowed_top_hashtags(spark, odd))
+    assert spark_bag(jobs.location_trends(spark, odd)) == spark_bag(batch.location_trends(spark, odd))
+    assert spark_bag(jobs.event_time_trends(spark, odd)) == spark_bag(batch.event_time_trends(spark, odd))
+    root = job_dir(spark, "windowed_top_hashtags", odd, "base.json", 10, ())
+    streamed = spark_bag(jobs.read_quarantine(spark, f"{root}/quarantine"))
+    assert streamed == spark_bag(ingest.bad_record_quarantine(spark, odd))
+
+
+def test_relay_lines_are_the_split_texts(spark, odd):
+    from tagpulse.operators import selection as S
+    from tagpulse.plans import common
+    from tagpulse.operators import lines as Lines
+    expected = Lines.line_split(S.feed_filter(common.posts(spark, odd)), ("feed_offset",)).select("line")
+    assert spark_bag(jobs.location_relay(spark, odd)) == spark_bag(expected)
