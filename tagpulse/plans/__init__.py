@@ -1,6 +1,6 @@
 """Whole jobs: each reads the input tables from a data folder and returns a DataFrame.
 
 Every job takes ``(spark, data_dir, **parameters)``; parameters default to the
-settings of the original analyzer (top 10, 60 s windows sliding by 5 s, the
-'base.json' lexicon).
+analyzer's settings: top 10, 60 s windows sliding by 5 s, the 'base.json'
+lexicon.
 """
