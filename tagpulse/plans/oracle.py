@@ -22,6 +22,12 @@ def reference_sql() -> dict[str, str]:
         "hashtag_reach": trends.HASHTAG_REACH_SQL,
         "hashtag_cooccurrence": trends.HASHTAG_COOCCURRENCE_SQL,
         "windowed_top_hashtags": windows.WINDOWED_TOP_HASHTAGS_SQL,
+        "location_trends": windows.LOCATION_TRENDS_SQL,
+        "event_time_trends": windows.EVENT_TIME_TRENDS_SQL,
+        "stream_dedup_trends": windows.STREAM_DEDUP_TRENDS_SQL,
+        "leaderboard_report": windows.LEADERBOARD_REPORT_SQL,
+        "line_stream_trends": windows.LINE_STREAM_TRENDS_SQL,
+        "lexicon_load": text.LEXICON_LOAD_SQL,
         "micro_batch": windows.MICRO_BATCH_SQL,
         "sliding_window": windows.SLIDING_WINDOW_SQL,
         "window_sentiment": windows.WINDOW_SENTIMENT_SQL,

@@ -142,3 +142,4 @@ SELECT (SELECT count(*) FROM lines) AS lines,
        (SELECT count(*) FROM matches m WHERE NOT starts_with(m.word, '#')) AS matched_tokens,
        CAST((SELECT count(*) FROM matches m WHERE NOT starts_with(m.word, '#')) AS DOUBLE)
          / NULLIF((SELECT count(*) FROM tokens WHERE NOT starts_with(token, '#')), 0) AS token_share""")
+LEXICON_LOAD_SQL = common.reference("SELECT word, score FROM lexicon")

@@ -167,3 +167,45 @@ FROM (SELECT make_timestamp((epoch_us(s.arrived_at) // 5000000 - j) * 5000000) A
                      AND starts_with(t.token, '#')) AS tagged
       FROM line_scores s, range(12) r(j))
 GROUP BY window_start""")
+
+
+def _windowed_top_sql(occurrences: str, ts: str) -> str:
+    """Top-10 per 60 s window sliding by 5 s over ``occurrences`` (hashtag, rounded, ``ts``)."""
+    return f"""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, rank, hashtag, hashtag_count,
+       hashtag_sentiment_score FROM (
+  SELECT window_start, hashtag, count(*) AS hashtag_count, CAST(sum(rounded) AS BIGINT) AS hashtag_sentiment_score,
+         CAST(row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, hashtag) AS INTEGER) AS rank
+  FROM (SELECT make_timestamp((epoch_us({ts}) // 5000000 - j) * 5000000) AS window_start, hashtag, rounded
+        FROM ({occurrences}) o, range(12) r(j))
+  GROUP BY window_start, hashtag) WHERE rank <= 10"""
+
+
+LOCATION_TRENDS_SQL = common.reference(_windowed_top_sql(
+    "SELECT o.* FROM occ o JOIN posts p ON o.feed_offset = p.feed_offset WHERE p.lang = 'en' "
+    "AND p.lon BETWEEN -130 AND 100 AND p.lat BETWEEN -20 AND 50 AND contains(lower(p.text), '#')", "arrived_at"))
+EVENT_TIME_TRENDS_SQL = common.reference(_windowed_top_sql(
+    "SELECT o.*, p.created_at FROM occ o JOIN posts p ON o.feed_offset = p.feed_offset "
+    "WHERE p.created_at IS NOT NULL", "created_at"))
+STREAM_DEDUP_TRENDS_SQL = common.reference(_windowed_top_sql(
+    "SELECT o.* FROM occ o JOIN (SELECT feed_offset FROM (SELECT feed_offset, tweet_id, row_number() OVER "
+    "(PARTITION BY tweet_id ORDER BY arrived_at, feed_offset) AS rn FROM posts) WHERE tweet_id IS NULL OR rn = 1) k "
+    "ON o.feed_offset = k.feed_offset", "arrived_at"))
+LEADERBOARD_REPORT_SQL = common.reference(f"""
+SELECT window_start, window_end,
+       repeat('-', 18) || ' ' || strftime(window_end, '%d/%m/%Y %H:%M:%S') || ' ' || repeat('-', 18) AS header,
+       rank, hashtag, hashtag_count, hashtag_sentiment_score
+FROM ({_windowed_top_sql("SELECT * FROM occ", "arrived_at")})""")
+LINE_STREAM_TRENDS_SQL = common.reference(_windowed_top_sql("""
+SELECT t.hashtag, t.received_at, s.rounded
+FROM (SELECT line_seq, received_at, lower(unnest(regexp_extract_all(line, '[#a-zA-Z][a-zA-Z0-9]*'))) AS hashtag
+      FROM text_lines) t
+JOIN (SELECT l.line_seq,
+             CAST(round_even(CASE WHEN count(x.score) > 0 THEN CAST(sum(x.score) AS DOUBLE) / count(x.score)
+                                  ELSE 0.0 END, 0) AS BIGINT) AS rounded
+      FROM text_lines l
+      LEFT JOIN (SELECT line_seq, lower(unnest(regexp_extract_all(line, '[#a-zA-Z][a-zA-Z0-9]*'))) AS token
+                 FROM text_lines) k ON l.line_seq = k.line_seq
+      LEFT JOIN lexicon x ON k.token = x.word
+      GROUP BY l.line_seq) s ON t.line_seq = s.line_seq
+WHERE starts_with(t.hashtag, '#')""", "received_at"))

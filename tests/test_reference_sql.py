@@ -23,6 +23,12 @@ JOBS = {
     "hashtag_reach": trends.hashtag_reach,
     "hashtag_cooccurrence": trends.hashtag_cooccurrence,
     "windowed_top_hashtags": windows.windowed_top_hashtags,
+    "location_trends": windows.location_trends,
+    "event_time_trends": windows.event_time_trends,
+    "stream_dedup_trends": windows.stream_dedup_trends,
+    "leaderboard_report": windows.leaderboard_report,
+    "line_stream_trends": windows.line_stream_trends,
+    "lexicon_load": text.lexicon_load,
     "micro_batch": windows.micro_batch,
     "sliding_window": windows.sliding_window,
     "window_sentiment": windows.window_sentiment,

@@ -42,3 +42,24 @@ def test_every_occurrence_is_in_twelve_windows(spark, sf0001):
     occ = _occurrences(spark, sf0001)
     stats = windows.sliding_window(spark, sf0001).collect()
     assert sum(r["hashtag_count"] for r in stats) == 12 * len(occ)
+
+
+def test_watermark_drops_match_brute_force(spark, sf001):
+    posts = common.posts(spark, sf001, ("tweet_id", "created_at", "arrived_at")).collect()
+    posts = [p for p in posts if p["created_at"] is not None]
+
+    def micros(ts):
+        return int(ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+    latest = {}
+    for p in posts:
+        b = micros(p["arrived_at"]) // 5_000_000
+        latest[b] = max(latest.get(b, p["created_at"]), p["created_at"])
+    expected = set()
+    for p in posts:
+        b = micros(p["arrived_at"]) // 5_000_000
+        earlier = [v for k, v in latest.items() if k < b]
+        if earlier and micros(p["created_at"]) <= micros(max(earlier)) - 10_000_000:
+            expected.add(p["feed_offset"])
+    got = {r["feed_offset"] for r in windows.watermark_dropped_posts(spark, sf001).collect()}
+    assert got == expected and expected
