@@ -4,11 +4,6 @@ rows that are not usable posts.
 A message is parsed once into a VARIANT; every field is then read with a strict
 type test, so that a wrongly typed field becomes null instead of being coerced
 (a numeric ``text`` must be rejected, never turned into a string).
-
-``try_parse_json`` stops at the end of the first JSON value and ignores what
-follows it. To reject trailing garbage the value is parsed inside a two-element
-array whose second element is a sentinel string: only a message that is exactly
-one JSON document yields an array of the message and the sentinel.
 """
 
 from __future__ import annotations
@@ -16,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions.json import with_document
+
 # Reject reasons, in the order they are tested.
 INVALID_JSON = "invalid_json"
 MISSING_TEXT = "missing_text"
@@ -41,8 +38,6 @@ MESSAGE_FIELDS = {
     "text": "$.text",
 }
 
-_SENTINEL = "\\u0000end-of-message\\u0000"
-_SENTINEL_VALUE = "\u0000end-of-message\u0000"
 # Creation time format of the feed, e.g. 'Mon May 04 14:03:07 +0000 2026'; the
 # leading English day name is checked, then the rest is parsed.
 _CREATED_AT_DAY = "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
@@ -76,18 +71,10 @@ def _is_number(t: Column) -> Column:
 def classify(feed: DataFrame) -> DataFrame:
     """Add ``reason`` (null for a post) and the typed post fields to feed rows.
 
-    Narrow: one parse per row, no shuffle. The parse is produced by a
-    one-row generator, so that later filters on the reason (which Catalyst
-    pushes down through projections) read the parsed column instead of
-    repeating the parse. The fields are then read in one projection.
+    Narrow: one parse per row (see ``functions.json``), no shuffle; the
+    fields are then read in one projection.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(f',"{_SENTINEL}"]')))
-    w = F.col("_w")
-    whole = (w.isNotNull()
-             & (F.variant_get(w, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
-             & F.variant_get(w, "$[2]", "variant").isNull())
-    parsed = (feed.select("*", F.inline(F.array(F.struct(wrapped.alias("_w")))))
-              .select(*feed.columns, F.when(whole, F.variant_get(w, "$[0]", "variant")).alias("_m")))
+    parsed = with_document(feed, "value", "_m")
     m = F.col("_m")
     text_v = _field(m, MESSAGE_FIELDS["text"])
     text_type = _vtype(text_v)

@@ -8,17 +8,15 @@ and simply never match. When a key is repeated the last occurrence wins.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.json import with_document
 from tagpulse.sources.tables import read_table
 
 DEFAULT_LEXICON = "base.json"
-_SENTINEL = "\\u0000end-of-lexicon\\u0000"
-_SENTINEL_VALUE = "\u0000end-of-lexicon\u0000"
 _INT_MIN, _INT_MAX = -(1 << 31), (1 << 31) - 1
 
 
@@ -40,22 +38,6 @@ class Lexicon:
     pairs: tuple | None = None
 
 
-@contextmanager
-def _duplicate_keys_allowed(spark: SparkSession):
-    # The variant parser takes this flag when the expression is built, so it is
-    # needed only while the plan is constructed. The last occurrence wins.
-    key = "spark.sql.variant.allowDuplicateKeys"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def lexicon_entries(files: DataFrame, file_name: str) -> DataFrame:
     """Entries of one lexicon file, unvalidated.
 
@@ -63,15 +45,8 @@ def lexicon_entries(files: DataFrame, file_name: str) -> DataFrame:
     object), ``word`` and the entry's ``value_type`` and ``score``. A body
     that is not an object gives one row with null word.
     """
-    spark = files.sparkSession
     body = files.where(F.col("file_name") == F.lit(file_name)).select("body")
-    with _duplicate_keys_allowed(spark):
-        parsed = body.select(F.try_parse_json(
-            F.concat(F.lit("["), F.col("body"), F.lit(f',"{_SENTINEL}"]'))).alias("w"))
-    whole = (F.col("w").isNotNull()
-             & (F.variant_get("w", "$[1]", "string") == F.lit(_SENTINEL_VALUE))
-             & F.variant_get("w", "$[2]", "variant").isNull())
-    obj = parsed.select(F.when(whole, F.variant_get("w", "$[0]", "variant")).alias("v"))
+    obj = with_document(body, "body", "v").select("v")
     obj = obj.withColumn("is_object",
                          F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
     entries = F.when(F.col("is_object"), F.variant_get("v", "$", "map<string,variant>"))

@@ -20,6 +20,7 @@ MESSAGES = [
     ('{"text":""}', None),
     ('{"id":"x","text":"b"}', None),
     (' {"text":"padded"} ', None),
+    ('{"text":"first","text":"last"}', None),
     ('{"limit":{"track":3}}', "missing_text"),
     ('[{"text":"a"}]', "missing_text"),
     ('null', "missing_text"),
@@ -42,6 +43,8 @@ def test_classification(spark):
     df = spark.createDataFrame(rows, "feed_offset bigint, arrived_at timestamp, value string")
     got = {r["feed_offset"]: r["reason"] for r in feed.classify(df).collect()}
     assert got == {i: reason for i, (_, reason) in enumerate(MESSAGES)}
+    texts = {r["feed_offset"]: r["text"] for r in feed.classify(df).collect()}
+    assert texts[4] == "last"
 
 
 def test_post_fields_are_strictly_typed(spark):
