@@ -67,6 +67,7 @@ def leaderboard_report(spark: SparkSession, data_dir: str, lexicon: str = DEFAUL
 
 def keyword_trends(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_TRACK_TERMS,
                    lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """Per-window leaderboard of the posts that mention a tracked keyword."""
     src = S.track_filter(common.posts(spark, data_dir, ("arrived_at", "text")), terms)
     return windowed_top_hashtags(spark, data_dir, lexicon, k, src)
 
@@ -74,6 +75,7 @@ def keyword_trends(spark: SparkSession, data_dir: str, terms: Sequence[str] = DE
 def location_trends(spark: SparkSession, data_dir: str, langs: Sequence[str] = S.DEFAULT_LANGS,
                     boxes: Sequence[Sequence[float]] = (S.DEFAULT_BOX,), terms: Sequence[str] = S.DEFAULT_TERMS,
                     combine: str = "all", lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """Per-window leaderboard of the posts in a language and an area (and with a track term)."""
     src = S.feed_filter(common.posts(spark, data_dir, ("arrived_at", "lang", "lon", "lat", "text")),
                         langs, boxes, terms, combine)
     return windowed_top_hashtags(spark, data_dir, lexicon, k, src)
@@ -81,6 +83,7 @@ def location_trends(spark: SparkSession, data_dir: str, langs: Sequence[str] = S
 
 def follower_trends(spark: SparkSession, data_dir: str, account: str | None = None, cap: int = S.DEFAULT_CAP,
                     lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """Per-window leaderboard of the posts written by an account's followers."""
     ids = follower_ids(spark, data_dir, account, cap)
     src = S.follower_filter(common.posts(spark, data_dir, ("arrived_at", "user_id", "text")), ids)
     return windowed_top_hashtags(spark, data_dir, lexicon, k, src)
