@@ -108,16 +108,7 @@ def _report(top: DataFrame) -> DataFrame:
                       "rank", "hashtag", "hashtag_count", "hashtag_sentiment_score")
 
 
-def run_window_stream(occ: DataFrame, root: str, k: int | None = 10, report: bool = False,
-                      length: str = W.WINDOW_LENGTH, slide: str = W.WINDOW_SLIDE,
-                      processing_time: str | None = None, conf: dict | None = None) -> DataFrame:
-    """Run a windowed hashtag aggregation over occurrences (``ts``, hashtag, rounded).
-
-    With ``k`` each closed window's top k is written once (as a report with a
-    header when ``report``); with ``k=None`` all of its (window, hashtag) rows
-    are. Returns the final result: emitted windows plus the still-open ones.
-    """
-    spark = occ.sparkSession
+def _window_writer(occ: DataFrame, root: str, k: int | None, report: bool, length: str, slide: str):
     out_root, checkpoint = f"{root}/output", f"{root}/checkpoint"
 
     def shape(stats: DataFrame) -> DataFrame:
@@ -131,9 +122,30 @@ def run_window_stream(occ: DataFrame, root: str, k: int | None = 10, report: boo
 
     writer = (_window_stats(occ, length, slide).writeStream.outputMode("append")
               .foreachBatch(emit).option("checkpointLocation", checkpoint))
-    state.run_to_end(spark, writer, processing_time, conf)
     schema = WINDOW_STATS_SCHEMA if k is None else (REPORT_SCHEMA if report else LEADERBOARD_SCHEMA)
-    return state.snapshot(spark, checkpoint, out_root, schema, lambda s: shape(_state_stats(s)))
+    return writer, shape, schema
+
+
+def run_window_stream(occ: DataFrame, root: str, k: int | None = 10, report: bool = False,
+                      length: str = W.WINDOW_LENGTH, slide: str = W.WINDOW_SLIDE,
+                      processing_time: str | None = None, conf: dict | None = None) -> DataFrame:
+    """Run a windowed hashtag aggregation over occurrences (``ts``, hashtag, rounded).
+
+    With ``k`` each closed window's top k is written once (as a report with a
+    header when ``report``); with ``k=None`` all of its (window, hashtag) rows
+    are. Returns the final result: emitted windows plus the still-open ones.
+    """
+    spark = occ.sparkSession
+    writer, shape, schema = _window_writer(occ, root, k, report, length, slide)
+    state.run_to_end(spark, writer, processing_time, conf)
+    return state.snapshot(spark, f"{root}/checkpoint", f"{root}/output", schema,
+                          lambda s: shape(_state_stats(s)))
+
+
+def emitted_windows(spark: SparkSession, root: str, schema: str = LEADERBOARD_SCHEMA) -> DataFrame:
+    """The windows a running (or stopped) windowed stream under ``root`` has emitted so far."""
+    committed = state.last_committed_batch(spark, f"{root}/checkpoint")
+    return state.read_batches(spark, f"{root}/output", schema, committed)
 
 
 def _post_occurrences(stream: DataFrame, lexicon: Lexicon, ts: str = "arrived_at") -> DataFrame:
@@ -150,6 +162,28 @@ def _feed_window_job(spark: SparkSession, data_dir: str, name: str, select, lexi
     return run_window_stream(occ, root, k, report, processing_time=processing_time)
 
 
+def follow_windowed_top_hashtags(spark: SparkSession, data_dir: str, root: str, trigger: str = W.WINDOW_SLIDE,
+                                 lexicon: str = DEFAULT_LEXICON, k: int = 10) -> list:
+    """Start the analyzer as a long-running stream: every ``trigger`` it writes the
+    leaderboards of the windows that closed, and bad messages go to quarantine.
+
+    Returns the running queries (leaderboards, quarantine); read the output so
+    far with ``emitted_windows(spark, root)``. Restarting with the same ``root``
+    resumes where the stream stopped.
+    """
+    lx = load_lexicon(spark, data_dir, lexicon)
+    rejected = (feed_mod.classify(feed_rows_stream(spark, data_dir))
+                .where(F.col("reason").isNotNull())
+                .select("feed_offset", "arrived_at", "value", "reason")
+                .dropDuplicates(["feed_offset", "arrived_at"]))
+    quarantine = state.start(spark, rejected.writeStream.format("parquet").outputMode("append")
+                             .option("checkpointLocation", f"{root}/quarantine/checkpoint")
+                             .option("path", f"{root}/quarantine/table"), trigger)
+    occ = _post_occurrences(posts_stream(spark, data_dir), lx)
+    writer, _, _ = _window_writer(occ, root, k, False, W.WINDOW_LENGTH, W.WINDOW_SLIDE)
+    return [state.start(spark, writer, trigger), quarantine]
+
+
 def windowed_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
                           k: int = 10) -> DataFrame:
     """The analyzer: each closed 60 s window's top k hashtags, every 5 s, by arrival time."""

@@ -102,6 +102,12 @@ def session_conf(spark: SparkSession, conf: dict | None):
                 spark.conf.set(k, v)
 
 
+def start(spark: SparkSession, writer, processing_time: str, conf: dict | None = None):
+    """Start a stream on a processing-time trigger and return it running."""
+    with session_conf(spark, conf):
+        return writer.trigger(processingTime=processing_time).start()
+
+
 def run_to_end(spark: SparkSession, writer, processing_time: str | None = None, conf: dict | None = None):
     """Start a stream and run it until the input available now is processed.
 
@@ -110,8 +116,7 @@ def run_to_end(spark: SparkSession, writer, processing_time: str | None = None,
     otherwise it uses the ``availableNow`` trigger and ends by itself.
     """
     if processing_time:
-        with session_conf(spark, conf):
-            query = writer.trigger(processingTime=processing_time).start()
+        query = start(spark, writer, processing_time, conf)
         query.processAllAvailable()
         query.stop()
     else:

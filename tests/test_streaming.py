@@ -169,3 +169,20 @@ def test_relay_lines_are_the_split_texts(spark, odd):
     from tagpulse.operators import lines as Lines
     expected = Lines.line_split(S.feed_filter(common.posts(spark, odd)), ("feed_offset",)).select("line")
     assert spark_bag(jobs.location_relay(spark, odd)) == spark_bag(expected)
+
+
+def test_long_running_analyzer_emits_closed_windows(spark, feed_dir, tmp_path):
+    root = str(tmp_path / "live")
+    queries = jobs.follow_windowed_top_hashtags(spark, feed_dir, root, trigger="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    emitted = spark_bag(jobs.emitted_windows(spark, root))
+    final = spark_bag(batch.windowed_top_hashtags(spark, feed_dir))
+    # Every emitted window is final; the windows still open are the last ones.
+    assert emitted and emitted <= final
+    open_ends = {r[1] for r in final.elements()} - {r[1] for r in emitted.elements()}
+    assert all(end > max(r[1] for r in emitted.elements()) for end in open_ends)
