@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stages after a shuffle tokenize and score text, which is CPU-bound: let
+    # adaptive coalescing keep small shuffles spread over more tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
