@@ -95,6 +95,7 @@ stats AS (SELECT hashtag, count(*) AS hashtag_count, CAST(sum(rounded) AS BIGINT
 """
 
 
-def reference(select: str) -> str:
-    """A reference query: the shared definitions, then ``select``."""
-    return "WITH " + REFERENCE_CTES.strip() + "\n" + select.strip()
+def reference(select: str, ctes: str = "") -> str:
+    """A reference query: the shared definitions, any further ``ctes``, then ``select``."""
+    more = (",\n" + ctes.strip()) if ctes.strip() else ""
+    return "WITH " + REFERENCE_CTES.strip() + more + "\n" + select.strip()

@@ -106,3 +106,12 @@ FEED_DEDUP_SQL = common.reference("""
 SELECT feed_offset, tweet_id, arrived_at, text FROM (
   SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY arrived_at, feed_offset) AS rn FROM posts)
 WHERE tweet_id IS NULL OR rn = 1""")
+TWEET_ARCHIVE_UPSERT_SQL = common.reference("""
+SELECT p.tweet_id, p.created_at, p.user_id, p.screen_name, p.lang, p.lon, p.lat, p.text,
+       p.arrived_at AS first_arrived_at, d.deliveries
+FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY arrived_at, feed_offset) AS rn
+      FROM posts WHERE tweet_id IS NOT NULL) p
+JOIN (SELECT tweet_id, count(DISTINCT feed_offset) AS deliveries FROM posts WHERE tweet_id IS NOT NULL
+      GROUP BY tweet_id) d ON p.tweet_id = d.tweet_id
+WHERE p.rn = 1""")
+TEXT_LINE_SINK_SQL = common.reference("SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM posts")

@@ -28,6 +28,17 @@ def reference_sql() -> dict[str, str]:
         "leaderboard_report": windows.LEADERBOARD_REPORT_SQL,
         "line_stream_trends": windows.LINE_STREAM_TRENDS_SQL,
         "lexicon_load": text.LEXICON_LOAD_SQL,
+        "tweet_archive_upsert": ingest.TWEET_ARCHIVE_UPSERT_SQL,
+        "text_line_sink": ingest.TEXT_LINE_SINK_SQL,
+        "track_filter": selection.TRACK_FILTER_SQL,
+        "keyword_trends": windows.KEYWORD_TRENDS_SQL,
+        "hashtag_velocity": windows.HASHTAG_VELOCITY_SQL,
+        "watermark_dropped_posts": windows.WATERMARK_DROPPED_POSTS_SQL,
+        "follower_trends": windows.FOLLOWER_TRENDS_SQL,
+        "location_relay": selection.LOCATION_RELAY_SQL,
+        "keyword_relay": selection.KEYWORD_RELAY_SQL,
+        "follower_relay": selection.FOLLOWER_RELAY_SQL,
+        "line_stream_source": selection.LINE_STREAM_SOURCE_SQL,
         "micro_batch": windows.MICRO_BATCH_SQL,
         "sliding_window": windows.SLIDING_WINDOW_SQL,
         "window_sentiment": windows.WINDOW_SENTIMENT_SQL,

@@ -97,3 +97,18 @@ WHERE account = {_MOST_FOLLOWED_SQL}""")
 FOLLOWER_FILTER_SQL = common.reference(f"""
 SELECT {_POST_COLUMNS_SQL} FROM posts WHERE user_id IN (
   SELECT CAST(unnest(ids) AS VARCHAR) FROM {_TAKEN_PAGES_SQL} WHERE account = {_MOST_FOLLOWED_SQL})""")
+TRACK_FILTER_SQL = common.reference(f"""
+SELECT {_POST_COLUMNS_SQL} FROM posts WHERE regexp_matches(lower(text), '(^|[^a-z0-9_])trump($|[^a-z0-9_])')""")
+_FEED_FILTER_WHERE = ("lang = 'en' AND lon BETWEEN -130 AND 100 AND lat BETWEEN -20 AND 50 "
+                      "AND contains(lower(text), '#')")
+_TRACK_WHERE = "regexp_matches(lower(text), '(^|[^a-z0-9_])trump($|[^a-z0-9_])')"
+_FOLLOWER_WHERE = (f"user_id IN (SELECT CAST(unnest(ids) AS VARCHAR) FROM {_TAKEN_PAGES_SQL} "
+                   f"WHERE account = {_MOST_FOLLOWED_SQL})")
+# The relays' output read back as lines.
+LOCATION_RELAY_SQL = common.reference(
+    f"SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM posts WHERE {_FEED_FILTER_WHERE}")
+KEYWORD_RELAY_SQL = common.reference(
+    f"SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM posts WHERE {_TRACK_WHERE}")
+FOLLOWER_RELAY_SQL = common.reference(
+    f"SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM posts WHERE {_FOLLOWER_WHERE}")
+LINE_STREAM_SOURCE_SQL = common.reference("SELECT line_seq, received_at, line FROM text_lines")

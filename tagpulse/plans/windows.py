@@ -18,7 +18,7 @@ from tagpulse.operators import lines as L
 from tagpulse.operators import selection as S
 from tagpulse.operators import windows as W
 from tagpulse.operators.prefix import exclusive_prefix
-from tagpulse.plans import common
+from tagpulse.plans import common, selection
 from tagpulse.plans.selection import DEFAULT_TRACK_TERMS, follower_ids
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, load_lexicon
 from tagpulse.sources.tables import read_table
@@ -212,3 +212,31 @@ JOIN (SELECT l.line_seq,
       LEFT JOIN lexicon x ON k.token = x.word
       GROUP BY l.line_seq) s ON t.line_seq = s.line_seq
 WHERE starts_with(t.hashtag, '#')""", "received_at"))
+KEYWORD_TRENDS_SQL = common.reference(_windowed_top_sql(
+    "SELECT o.* FROM occ o JOIN posts p ON o.feed_offset = p.feed_offset "
+    "WHERE regexp_matches(lower(p.text), '(^|[^a-z0-9_])trump($|[^a-z0-9_])')", "arrived_at"))
+HASHTAG_VELOCITY_SQL = common.reference(ctes="""
+w AS (
+  SELECT make_timestamp((epoch_us(arrived_at) // 5000000 - j) * 5000000) AS window_start, hashtag, count(*) AS c
+  FROM occ, range(12) r(j) GROUP BY ALL)""", select="""
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, rank, hashtag, hashtag_count,
+       previous_count, growth FROM (
+  SELECT cur.window_start, cur.hashtag, cur.c AS hashtag_count, coalesce(prev.c, 0) AS previous_count,
+         cur.c - coalesce(prev.c, 0) AS growth,
+         CAST(row_number() OVER (PARTITION BY cur.window_start
+                                 ORDER BY cur.c - coalesce(prev.c, 0) DESC, cur.hashtag) AS INTEGER) AS rank
+  FROM w cur LEFT JOIN w prev
+    ON prev.hashtag = cur.hashtag AND prev.window_start = cur.window_start - INTERVAL 5 SECOND
+  WHERE cur.c - coalesce(prev.c, 0) > 0)
+WHERE rank <= 10""")
+WATERMARK_DROPPED_POSTS_SQL = common.reference(ctes="""
+b AS (SELECT *, epoch_us(arrived_at) // 5000000 AS batch FROM posts WHERE created_at IS NOT NULL),
+marks AS (SELECT batch, max(latest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                        - INTERVAL 10 SECOND AS watermark
+          FROM (SELECT batch, max(created_at) AS latest FROM b GROUP BY batch))""", select="""
+SELECT b.feed_offset, b.tweet_id, b.created_at, b.arrived_at, m.watermark,
+       (epoch_us(m.watermark) - epoch_us(b.created_at)) / 1000000.0 AS behind_seconds
+FROM b JOIN marks m ON b.batch = m.batch WHERE b.created_at <= m.watermark""")
+FOLLOWER_TRENDS_SQL = common.reference(_windowed_top_sql(
+    "SELECT o.* FROM occ o JOIN posts p ON o.feed_offset = p.feed_offset WHERE p."
+    + selection._FOLLOWER_WHERE, "arrived_at"))

@@ -6,6 +6,7 @@ import pytest
 
 from helpers import bag, duckdb_rows, spark_bag
 from tagpulse.plans import ingest, oracle, selection, text, trends, windows
+from tagpulse.streaming import jobs as streams
 
 JOBS = {
     "tweet_json_ingest": ingest.tweet_json_ingest,
@@ -29,6 +30,17 @@ JOBS = {
     "leaderboard_report": windows.leaderboard_report,
     "line_stream_trends": windows.line_stream_trends,
     "lexicon_load": text.lexicon_load,
+    "tweet_archive_upsert": ingest.tweet_archive_upsert,
+    "text_line_sink": ingest.text_line_sink,
+    "track_filter": selection.track_filter,
+    "keyword_trends": windows.keyword_trends,
+    "hashtag_velocity": windows.hashtag_velocity,
+    "watermark_dropped_posts": windows.watermark_dropped_posts,
+    "follower_trends": windows.follower_trends,
+    "location_relay": streams.location_relay,
+    "keyword_relay": streams.keyword_relay,
+    "follower_relay": streams.follower_relay,
+    "line_stream_source": streams.line_stream_source,
     "micro_batch": windows.micro_batch,
     "sliding_window": windows.sliding_window,
     "window_sentiment": windows.window_sentiment,
@@ -58,7 +70,8 @@ JOBS = {
 }
 
 # Follower pages list ids only from sf0.1 on; these jobs are also checked there.
-FOLLOWER_JOBS = ["account_top_hashtags", "follower_ids", "follower_filter", "account_follower_counts"]
+FOLLOWER_JOBS = ["account_top_hashtags", "follower_ids", "follower_filter", "account_follower_counts",
+                 "follower_trends", "follower_relay"]
 
 
 def test_every_reference_has_a_job():
