@@ -70,17 +70,21 @@ def hashtag_reach(occurrences: DataFrame) -> DataFrame:
 def hashtag_cooccurrence(tag_lines: DataFrame) -> DataFrame:
     """Lines carrying each unordered pair of different hashtags.
 
-    ``tag_lines`` holds one row per line with its array of hashtags. The pairs
-    of a line are built inside the row from its sorted distinct tags -- the
-    output itself, never a self-join -- then counted.
+    ``tag_lines`` holds one row per line with its array of hashtags. Lines are
+    first counted per distinct sorted tag set -- repeated lines (bots, copies,
+    replays) collapse before anything is expanded -- and each set's pairs are
+    then built inside the row, weighted by that count, and summed. No
+    self-join is used; the pairs produced are the output itself.
     """
     tags = F.array_sort(F.array_distinct(F.col("tags")))
-    n = F.size(tags)
-    pairs = F.when(n >= 2, F.flatten(F.transform(
+    sets = (tag_lines.select(tags.alias("tags")).where(F.size("tags") >= 2)
+            .groupBy("tags").agg(F.count(F.lit(1)).alias("n")))
+    n = F.size("tags")
+    pairs = F.flatten(F.transform(
         F.sequence(F.lit(0), n - 2),
         lambda i: F.transform(F.sequence(i + 1, n - 1),
-                              lambda j: F.struct(F.element_at(tags, i + 1).alias("tag_a"),
-                                                 F.element_at(tags, j + 1).alias("tag_b"))))))
-    return (tag_lines.select(F.explode(pairs).alias("p"))
+                              lambda j: F.struct(F.element_at("tags", i + 1).alias("tag_a"),
+                                                 F.element_at("tags", j + 1).alias("tag_b")))))
+    return (sets.select("n", F.explode(pairs).alias("p"))
             .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
-            .agg(F.count(F.lit(1)).alias("lines")))
+            .agg(F.sum("n").cast("bigint").alias("lines")))
