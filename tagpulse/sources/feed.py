@@ -25,17 +25,18 @@ POST_COLUMNS = ["feed_offset", "arrived_at", "tweet_id", "created_at", "user_id"
 POST_SCHEMA = ("feed_offset BIGINT, arrived_at TIMESTAMP, tweet_id BIGINT, created_at TIMESTAMP, "
                "user_id STRING, screen_name STRING, lang STRING, lon DOUBLE, lat DOUBLE, text STRING")
 
-# The message fields read from each post: output column, JSON path, and the
-# variant types accepted for it. Anything else reads as null.
-MESSAGE_FIELDS = {
-    "id": "$.id",
-    "created_at": "$.created_at",
-    "user_id": "$.user.id",
-    "screen_name": "$.user.screen_name",
-    "lang": "$.lang",
-    "lon": "$.coordinates.coordinates[0]",
-    "lat": "$.coordinates.coordinates[1]",
-    "text": "$.text",
+# The explicit message schema: post column -> (JSON path, expected kind). A value
+# of another kind, or a missing one, reads as null; only ``text`` decides
+# whether a message is a post at all.
+MESSAGE_SCHEMA = {
+    "tweet_id": ("$.id", "int64"),
+    "created_at": ("$.created_at", "string"),
+    "user_id": ("$.user.id", "whole"),
+    "screen_name": ("$.user.screen_name", "string"),
+    "lang": ("$.lang", "string"),
+    "lon": ("$.coordinates.coordinates[0]", "number"),
+    "lat": ("$.coordinates.coordinates[1]", "number"),
+    "text": ("$.text", "string"),
 }
 
 # Creation time format of the feed, e.g. 'Mon May 04 14:03:07 +0000 2026'; the
@@ -43,31 +44,26 @@ MESSAGE_FIELDS = {
 _CREATED_AT_DAY = "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
 _CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
-
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
+# Kind tests on ``schema_of_variant`` of a value.
+_KINDS = {
+    "string": lambda t: t == F.lit("STRING"),
+    "int64": lambda t: t == F.lit("BIGINT"),
+    "whole": lambda t: (t == F.lit("BIGINT")) | t.rlike(r"^DECIMAL\(\d+,0\)$"),
+    "number": lambda t: t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
+}
 
 
-def _field(v: Column, path: str) -> Column:
-    return F.variant_get(v, path, "variant")
+def _value(m: Column, name: str) -> tuple[Column, Column]:
+    """The variant at a schema field's path, and whether it has the expected kind."""
+    path, kind = MESSAGE_SCHEMA[name]
+    v = F.variant_get(m, path, "variant")
+    return v, _KINDS[kind](F.schema_of_variant(v))
 
 
-def _as(v: Column, sql_type: str) -> Column:
+def _read(v: Column, sql_type: str) -> Column:
     return F.variant_get(v, "$", sql_type)
 
 
-def _is_string(t: Column) -> Column:
-    return t == F.lit("STRING")
-
-
-def _is_integer(t: Column) -> Column:
-    return t == F.lit("BIGINT")
-
-
-def _is_number(t: Column) -> Column:
-    return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-
-
 def classify(feed: DataFrame) -> DataFrame:
     """Add ``reason`` (null for a post) and the typed post fields to feed rows.
 
@@ -76,35 +72,35 @@ def classify(feed: DataFrame) -> DataFrame:
     """
     parsed = with_document(feed, "value", "_m")
     m = F.col("_m")
-    text_v = _field(m, MESSAGE_FIELDS["text"])
-    text_type = _vtype(text_v)
-
-    def typed(name: str, ok, sql_type: str) -> Column:
-        v = _field(m, MESSAGE_FIELDS[name])
-        return F.when(ok(_vtype(v)), _as(v, sql_type))
-
-    uid = _field(m, MESSAGE_FIELDS["user_id"])
-    uid_type = _vtype(uid)
-    created = typed("created_at", _is_string, "string")
-    lon_v = _field(m, MESSAGE_FIELDS["lon"])
-    lat_v = _field(m, MESSAGE_FIELDS["lat"])
-    has_point = _is_number(_vtype(lon_v)) & _is_number(_vtype(lat_v))
+    text, text_ok = _value(m, "text")
     reason = (F.when(m.isNull(), F.lit(INVALID_JSON))
-              .when(text_v.isNull(), F.lit(MISSING_TEXT))
-              .when(text_type != F.lit("STRING"), F.lit(NON_STRING_TEXT)))
+              .when(text.isNull(), F.lit(MISSING_TEXT))
+              .when(~text_ok, F.lit(NON_STRING_TEXT)))
+    tweet_id, id_ok = _value(m, "tweet_id")
+    created, created_ok = _value(m, "created_at")
+    created_text = F.when(created_ok, _read(created, "string"))
+    user_id, user_ok = _value(m, "user_id")
+    lon, lon_ok = _value(m, "lon")
+    lat, lat_ok = _value(m, "lat")
+    has_point = lon_ok & lat_ok
+
+    def string_field(name: str) -> Column:
+        v, ok = _value(m, name)
+        return F.when(ok, _read(v, "string")).alias(name)
+
     return parsed.select(
         *feed.columns,
         reason.alias("reason"),
-        typed("id", _is_integer, "bigint").alias("tweet_id"),
-        F.when(created.rlike(_CREATED_AT_DAY),
-               F.try_to_timestamp(F.substring(created, 5, 1 << 16), F.lit(_CREATED_AT_FORMAT))).alias("created_at"),
-        F.when(_is_integer(uid_type), _as(uid, "bigint").cast("string"))
-         .when(uid_type.rlike(r"^DECIMAL\(\d+,0\)$"), _as(uid, "decimal(38,0)").cast("string")).alias("user_id"),
-        typed("screen_name", _is_string, "string").alias("screen_name"),
-        typed("lang", _is_string, "string").alias("lang"),
-        F.when(has_point, _as(lon_v, "double")).alias("lon"),
-        F.when(has_point, _as(lat_v, "double")).alias("lat"),
-        F.when(text_type == F.lit("STRING"), _as(text_v, "string")).alias("text"))
+        F.when(id_ok, _read(tweet_id, "bigint")).alias("tweet_id"),
+        F.when(created_text.rlike(_CREATED_AT_DAY),
+               F.try_to_timestamp(F.substring(created_text, 5, 1 << 16), F.lit(_CREATED_AT_FORMAT)))
+         .alias("created_at"),
+        F.when(user_ok, _read(user_id, "decimal(38,0)").cast("string")).alias("user_id"),
+        string_field("screen_name"),
+        string_field("lang"),
+        F.when(has_point, _read(lon, "double")).alias("lon"),
+        F.when(has_point, _read(lat, "double")).alias("lat"),
+        F.when(text_ok, _read(text, "string")).alias("text"))
 
 
 def parse_posts(feed: DataFrame) -> DataFrame:
