@@ -43,8 +43,9 @@ def occurrences(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEX
 # value is a JSON object with a string text; lines cut at CRLF, CR or LF;
 # lower-cased ASCII tokens; the last duplicate lexicon key wins; a line's
 # polarity is the mean score of its matched tokens, rounded half to even.
+# Times are plain UTC timestamps.
 REFERENCE_CTES = r"""
-feed AS (SELECT DISTINCT feed_offset, arrived_at, value FROM feed_messages),
+feed AS (SELECT DISTINCT feed_offset, timezone('UTC', arrived_at) AS arrived_at, value FROM feed_messages),
 msg AS (SELECT feed_offset, arrived_at, value, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM feed),
 classified AS (
   SELECT *, CASE WHEN j IS NULL THEN 'invalid_json'
@@ -55,7 +56,8 @@ posts AS (
   SELECT feed_offset, arrived_at,
     CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END AS tweet_id,
     CASE WHEN json_type(j, '$.created_at') = 'VARCHAR'
-         THEN try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') END AS created_at,
+         THEN timezone('UTC', try_strptime(json_extract_string(j, '$.created_at'), '%a %b %d %H:%M:%S %z %Y'))
+         END AS created_at,
     CASE WHEN json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(j, '$.user.id') END AS user_id,
     CASE WHEN json_type(j, '$.user.screen_name') = 'VARCHAR' THEN json_extract_string(j, '$.user.screen_name') END AS screen_name,
     CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN json_extract_string(j, '$.lang') END AS lang,

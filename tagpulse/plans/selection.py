@@ -111,4 +111,5 @@ KEYWORD_RELAY_SQL = common.reference(
     f"SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM posts WHERE {_TRACK_WHERE}")
 FOLLOWER_RELAY_SQL = common.reference(
     f"SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM posts WHERE {_FOLLOWER_WHERE}")
-LINE_STREAM_SOURCE_SQL = common.reference("SELECT line_seq, received_at, line FROM text_lines")
+LINE_STREAM_SOURCE_SQL = common.reference(
+    "SELECT line_seq, timezone('UTC', received_at) AS received_at, line FROM text_lines")

@@ -200,7 +200,7 @@ SELECT window_start, window_end,
        rank, hashtag, hashtag_count, hashtag_sentiment_score
 FROM ({_windowed_top_sql("SELECT * FROM occ", "arrived_at")})""")
 LINE_STREAM_TRENDS_SQL = common.reference(_windowed_top_sql("""
-SELECT t.hashtag, t.received_at, s.rounded
+SELECT t.hashtag, timezone('UTC', t.received_at) AS received_at, s.rounded
 FROM (SELECT line_seq, received_at, lower(unnest(regexp_extract_all(line, '[#a-zA-Z][a-zA-Z0-9]*'))) AS hashtag
       FROM text_lines) t
 JOIN (SELECT l.line_seq,
