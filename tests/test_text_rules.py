@@ -112,3 +112,14 @@ def test_display_line_is_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == "01/02/2024, 03:04:05 ann hi"
+
+
+def test_inlined_lexicon_survives_awkward_keys(spark):
+    from tagpulse.functions.scoring import InlineScorer
+    # Made-up keys with quotes, backslashes, line breaks and accents.
+    words = [("it's", 1), ("back\\slash", 2), ("new\nline", 3), ("café", 4), ("plain", 5), ("'; drop", 1)]
+    lexicon = Lexicon(words=spark.createDataFrame(words, "word string, score int"), size=len(words))
+    lines = spark.createDataFrame([(1, 0, "plain it's back\\slash café")], "feed_offset bigint, line_no int, line string")
+    got = L.line_polarity(lines, lexicon).first()
+    assert (got["matched"], got["polarity"]) == (1, 5.0)
+    assert InlineScorer(lexicon).score_sql("t").count("WHEN") == 6   # one per distinct score, plus the miss test
