@@ -88,3 +88,23 @@ def hashtag_cooccurrence(tag_lines: DataFrame) -> DataFrame:
     return (sets.select("n", F.explode(pairs).alias("p"))
             .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
             .agg(F.sum("n").cast("bigint").alias("lines")))
+
+
+def author_concentration(occurrences: DataFrame) -> DataFrame:
+    """Per hashtag: how much of it comes from its single most active author.
+
+    Occurrences are counted per (hashtag, author) first -- a prolific author's
+    rows collapse map-side -- then each hashtag keeps its total, its number of
+    authors and the author with the most occurrences (ties to the smallest id).
+    Occurrences without an author count in the total only.
+    """
+    per_author = (occurrences.groupBy("hashtag", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    top = F.max(F.when(F.col("user_id").isNotNull(),
+                       F.struct(F.col("n"), F.negative(F.col("user_id").cast("decimal(38,0)")).alias("_tie"),
+                                F.col("user_id"))))
+    return (per_author.groupBy("hashtag")
+            .agg(F.sum("n").alias("occurrences"), F.count("user_id").alias("authors"), top.alias("_top"))
+            .select("hashtag", F.col("occurrences").cast("bigint"), F.col("authors").cast("bigint"),
+                    F.col("_top.user_id").alias("top_author"),
+                    F.coalesce(F.col("_top.n"), F.lit(0)).cast("bigint").alias("top_author_occurrences"),
+                    (F.coalesce(F.col("_top.n"), F.lit(0)) / F.col("occurrences")).alias("top_author_share")))

@@ -33,6 +33,7 @@ def reference_sql() -> dict[str, str]:
         "track_filter": selection.TRACK_FILTER_SQL,
         "keyword_trends": windows.KEYWORD_TRENDS_SQL,
         "hashtag_velocity": windows.HASHTAG_VELOCITY_SQL,
+        "author_concentration": trends.AUTHOR_CONCENTRATION_SQL,
         "watermark_dropped_posts": windows.WATERMARK_DROPPED_POSTS_SQL,
         "follower_trends": windows.FOLLOWER_TRENDS_SQL,
         "location_relay": selection.LOCATION_RELAY_SQL,

@@ -122,6 +122,14 @@ def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.hashtag_reach(occ)
 
 
+def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: occurrences, distinct authors, and the share written by its most active
+    author -- a trend carried by one automated account shows a share near 1."""
+    occ = L.hashtag_extract(L.line_split(common.posts(spark, data_dir, ("user_id", "text")),
+                                         ("feed_offset", "user_id")), ("user_id",))
+    return A.author_concentration(occ)
+
+
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different hashtags sharing a line, with the number of such lines."""
     from tagpulse.functions import text as T
@@ -174,3 +182,10 @@ SELECT account, rank, hashtag, hashtag_count, hashtag_sentiment_score FROM (
   FROM occ o JOIN (SELECT DISTINCT account, CAST(unnest(ids) AS VARCHAR) AS user_id FROM """
                                          + selection._TAKEN_PAGES_SQL + """) f ON o.user_id = f.user_id
   GROUP BY f.account, o.hashtag) WHERE rank <= 10""")
+AUTHOR_CONCENTRATION_SQL = common.reference("""
+SELECT hashtag, CAST(sum(n) AS BIGINT) AS occurrences, CAST(count(user_id) AS BIGINT) AS authors,
+       arg_max(user_id, (n, -CAST(user_id AS DECIMAL(38, 0)))) FILTER (WHERE user_id IS NOT NULL) AS top_author,
+       CAST(coalesce(max(n) FILTER (WHERE user_id IS NOT NULL), 0) AS BIGINT) AS top_author_occurrences,
+       coalesce(max(n) FILTER (WHERE user_id IS NOT NULL), 0) / sum(n) AS top_author_share
+FROM (SELECT hashtag, user_id, count(*) AS n FROM occ GROUP BY hashtag, user_id)
+GROUP BY hashtag""")

@@ -35,6 +35,7 @@ JOBS = {
     "track_filter": selection.track_filter,
     "keyword_trends": windows.keyword_trends,
     "hashtag_velocity": windows.hashtag_velocity,
+    "author_concentration": trends.author_concentration,
     "watermark_dropped_posts": windows.watermark_dropped_posts,
     "follower_trends": windows.follower_trends,
     "location_relay": streams.location_relay,
