@@ -38,16 +38,26 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+# Session setting that caps the files each micro-batch reads (unset: all new files).
+MAX_FILES_SETTING = "spark.tagpulse.maxFilesPerTrigger"
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one input table with its declared schema.
 
+    ``max_files_per_trigger`` (or the session setting ``MAX_FILES_SETTING``)
+    bounds each micro-batch, so a large backlog is processed in steps.
+
     A folder dataset is watched as it is; a single-file dataset is watched
     through its parent folder with a file-name filter, so new part files
     dropped next to it are not picked up by mistake.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is None:
+        setting = spark.conf.get(MAX_FILES_SETTING, None)
+        max_files_per_trigger = int(setting) if setting else None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):

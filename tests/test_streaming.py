@@ -186,3 +186,16 @@ def test_long_running_analyzer_emits_closed_windows(spark, feed_dir, tmp_path):
     assert emitted and emitted <= final
     open_ends = {r[1] for r in final.elements()} - {r[1] for r in emitted.elements()}
     assert all(end > max(r[1] for r in emitted.elements()) for end in open_ends)
+
+
+def test_backlog_in_bounded_micro_batches(spark, tmp_path):
+    folder = str(tmp_path / "backlog")
+    _write_lexicon(spark, folder)
+    for part in range(3):
+        _write_feed(spark, folder, _rows([(10 * part, f"good #t{part}")], start=10 * part), mode="append")
+    spark.conf.set("spark.tagpulse.maxFilesPerTrigger", "1")
+    try:
+        got = spark_bag(jobs.windowed_top_hashtags(spark, folder))
+    finally:
+        spark.conf.unset("spark.tagpulse.maxFilesPerTrigger")
+    assert got == spark_bag(batch.windowed_top_hashtags(spark, folder))
