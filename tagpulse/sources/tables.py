@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagpulse.sources import fs
+
 FEED_SCHEMA = "feed_offset BIGINT, arrived_at TIMESTAMP, value STRING"
 TEXT_LINES_SCHEMA = "line_seq BIGINT, received_at TIMESTAMP, line STRING"
 FOLLOWER_PAGES_SCHEMA = ("page_id BIGINT, account STRING, page_no INT, fetched_at TIMESTAMP, "
@@ -31,13 +33,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 # Session setting that caps the files each micro-batch reads (unset: all new files).
 MAX_FILES_SETTING = "spark.tagpulse.maxFilesPerTrigger"
 
@@ -60,7 +55,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
         max_files_per_trigger = int(setting) if setting else None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, path):
+    if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 

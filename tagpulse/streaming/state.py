@@ -22,11 +22,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from tagpulse.sources import fs
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -34,12 +30,8 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 
 def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
-    jvm, hpath, fs = _fs(spark, batch_dir)
-    if not fs.exists(hpath):
-        return None
-    done = sorted(s.getPath().toString() for s in fs.listStatus(hpath)
-                  if s.getPath().getName().startswith("attempt-")
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    done = sorted(p for p in fs.children(spark, batch_dir)
+                  if fs.name(p).startswith("attempt-") and fs.is_complete(spark, p))
     return done[0] if done else None
 
 
@@ -53,13 +45,12 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None) -> DataFrame:
     """Rows written by ``write_batch_once`` for batch ids up to ``upto``."""
-    jvm, hpath, fs = _fs(spark, root)
     paths = []
-    if upto is not None and fs.exists(hpath):
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and int(name.split("=")[1]) <= upto:
-                attempt = _complete_attempt(spark, status.getPath().toString())
+    if upto is not None:
+        for batch_dir in fs.children(spark, root):
+            label = fs.name(batch_dir)
+            if label.startswith("batch_id=") and int(label.split("=")[1]) <= upto:
+                attempt = _complete_attempt(spark, batch_dir)
                 if attempt:
                     paths.append(attempt)
     if not paths:
@@ -68,10 +59,7 @@ def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None)
 
 
 def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    jvm, hpath, fs = _fs(spark, f"{checkpoint.rstrip('/')}/commits")
-    if not fs.exists(hpath):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(hpath) if s.getPath().getName().isdigit()]
+    ids = [int(fs.name(p)) for p in fs.children(spark, f"{checkpoint.rstrip('/')}/commits") if fs.name(p).isdigit()]
     return max(ids) if ids else None
 
 
