@@ -7,9 +7,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.llm import pii
+from tagpulse.llm import pii, quality, urls
 from tagpulse.llm.common import read
 
+#: Listed address rules: what each says, and the host and path it holds for.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document."""
+    return quality.score_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for the address of every page."""
+    return urls.judge(read(spark, data_dir, "pages"), URL_RULES)
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
