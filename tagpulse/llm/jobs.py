@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.llm import pii, quality, urls
+from tagpulse.llm import pii, quality, simhash, urls
 from tagpulse.llm.common import read
 
 #: Listed address rules: what each says, and the host and path it holds for.
@@ -30,6 +30,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge(read(spark, data_dir, "pages"), URL_RULES)
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document by its fingerprint."""
+    return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.personal_data_report(read(spark, data_dir, "documents"))
