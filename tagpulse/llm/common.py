@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.session import work_root
 from tagpulse.sources.tables import table_path
@@ -23,3 +24,12 @@ def settle(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(work_root(df.sparkSession))
     return df.checkpoint()
+
+
+def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked for broadcast only if a count finds at most ``most_rows`` rows.
+
+    For settled tables of a few numbers a row, which cost little to count and, up to
+    that size, little memory to hold.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

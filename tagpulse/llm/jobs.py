@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.llm import pii, quality, simhash, urls
+from tagpulse.llm import decontaminate, pii, quality, simhash, spans, urls
 from tagpulse.llm.common import read
 
 #: Listed address rules: what each says, and the host and path it holds for.
@@ -30,6 +30,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge(read(spark, data_dir, "pages"), URL_RULES)
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that repeat an earlier one."""
+    cleaned = spans.remove_repeats(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontaminate.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document by its fingerprint."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
