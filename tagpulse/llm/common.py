@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.session import work_root
@@ -33,3 +35,12 @@ def small(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     that size, little memory to hold.
     """
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row.
+
+    The optimizer may copy an expression to each of its uses, also into a function that
+    runs for every element of an array; a bound variable is not copied.
+    """
+    return F.transform(F.array(value), use)[0]

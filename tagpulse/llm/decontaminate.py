@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.common import settle, small
+from tagpulse.llm.common import bind, settle, small
 
 
 def words(text: Column) -> Column:
@@ -27,12 +27,14 @@ def _windows(count: Column, size: int) -> Column:
 
 def shingles(word: Column, size: int) -> Column:
     """The distinct shingles of a word array, as texts."""
-    return F.array_distinct(F.transform(_windows(F.size(word), size), lambda i: F.array_join(F.slice(word, i + 1, size), " ")))
+    return F.array_distinct(bind(word, lambda w: F.transform(
+        _windows(F.size(w), size), lambda i: F.array_join(F.slice(w, i + 1, size), " "))))
 
 
 def shingle_hashes(word: Column, size: int) -> Column:
     """One hash per shingle of a word array, repeats included."""
-    return F.transform(_windows(F.size(word), size), lambda i: F.xxhash64(*(F.get(word, i + k) for k in range(size))))
+    return bind(word, lambda w: F.transform(
+        _windows(F.size(w), size), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(size)))))
 
 
 def sketch(items: DataFrame, containment: float, size: int) -> DataFrame:

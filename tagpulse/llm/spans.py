@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.llm.common import settle
+
 #: A sentence ends after its stops and the white space behind them, or at a line's end.
 END = re.compile(r"[.!?]+\s+|\n\s*")
 
@@ -78,7 +80,9 @@ def remove_repeats(docs: DataFrame, length: int = 3, long_words: int = 25) -> Da
         F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.col("__mark").alias("mark"))
     found = _all_runs(keyed, length, long_words)
     place = F.struct("doc_id", "mark", "start")
-    first = found.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Settled, so that the join below sends both sides anew and may split a very common run.
+    first = settle(found.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+                   .where("times > 1").drop("times"))
     later = found.join(first, "run").where(place != F.col("first"))
     cut = later.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "n")).alias("__cut"))
     cut = cut.select(F.col("doc_id").alias("__id"), F.col("mark").alias("__m"), "__cut")
