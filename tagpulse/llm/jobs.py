@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagpulse.llm import decontaminate, pii, quality, simhash, spans, urls
+from tagpulse.llm import decontaminate, mixing, pii, quality, simhash, spans, urls, vectors
 from tagpulse.llm.common import read
 
 #: Listed address rules: what each says, and the host and path it holds for.
@@ -19,17 +19,30 @@ URL_RULES = (
     ("block", "net/fr/"),
 )
 
+#: Shares of the token mixture by language.
+MIXTURE = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document."""
     return quality.score_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
 
 
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of links and the linked group of every embedding."""
+    return vectors.link_vectors(read(spark, data_dir, "embeddings"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block for the address of every page."""
     return urls.judge(read(spark, data_dir, "pages"), URL_RULES)
 
 
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use every document so that languages reach their target shares."""
+    return mixing.mix(read(spark, data_dir, "documents"), MIXTURE)
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that repeat an earlier one."""
     cleaned = spans.remove_repeats(read(spark, data_dir, "documents"))
