@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.common import settle
+from tagpulse.llm.common import settle, small
 
 #: Words are hashed to this many rows of the naive Bayes table, which bounds its size.
 TABLE_ROWS = 1 << 14
@@ -25,8 +25,12 @@ EVIDENCE = 20.0
 
 
 def _words(docs: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per word, or a single one without a row number for a text of none."""
-    split = docs.select(*keep, F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")).alias("word"))
+    """One row per word, or a single one without a row number for a text of none.
+
+    ``explode_outer``, unlike ``explode``, makes the optimizer add no filter on the size of
+    the array, for which every text would be split twice.
+    """
+    split = docs.select(*keep, F.explode_outer(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")).alias("word"))
     return split.withColumn("row", F.when(F.col("word") != "", F.pmod(F.hash("word"), F.lit(TABLE_ROWS)))).drop("word")
 
 
@@ -49,18 +53,19 @@ def word_table(labelled: DataFrame, domain: str, names: list[str], sample: int)
 
 
 def memberships(docs: DataFrame, table: DataFrame, priors: list[float]) -> DataFrame:
-    """``doc_id``, ``tokens`` and the probabilities ``p0, p1 ...`` of each document."""
+    """``doc_id``, ``mark`` (a hash of the text), ``tokens`` and the probabilities
+    ``p0, p1 ...`` of each document."""
     names = range(len(priors))
     # The table has TABLE_ROWS rows at any corpus size.
     words = _words(docs, "doc_id", F.xxhash64("text").alias("mark")).join(F.broadcast(table), "row", "left")
     sums = words.groupBy("doc_id", "mark").agg(F.count("row").alias("tokens"), *(F.sum(f"w{k}").alias(f"s{k}") for k in names))
     weight = F.least(F.lit(1.0), EVIDENCE / F.greatest("tokens", F.lit(1)))
-    scores = sums.select("doc_id", "tokens", *(
+    scores = sums.select("doc_id", "mark", "tokens", *(
         (F.coalesce(f"s{k}", F.lit(0.0)) * weight + prior).alias(f"s{k}") for k, prior in enumerate(priors)))
     top = F.greatest(*(f"s{k}" for k in names)) if len(priors) > 1 else F.col("s0")
-    powers = scores.select("doc_id", "tokens", *(F.exp(F.col(f"s{k}") - top).alias(f"e{k}") for k in names))
+    powers = scores.select("doc_id", "mark", "tokens", *(F.exp(F.col(f"s{k}") - top).alias(f"e{k}") for k in names))
     total = reduce(add, (F.col(f"e{k}") for k in names))
-    return powers.select("doc_id", "tokens", *((F.col(f"e{k}") / total).alias(f"p{k}") for k in names))
+    return powers.select("doc_id", "mark", "tokens", *((F.col(f"e{k}") / total).alias(f"p{k}") for k in names))
 
 
 def fit_rates(members: DataFrame, targets: list[float], steps: int = 60, tolerance: float = 1e-3) -> DataFrame:
@@ -92,6 +97,19 @@ def fit_rates(members: DataFrame, targets: list[float], steps: int = 60, toleran
     return state.withColumn("rate", rate)
 
 
+def _rated(docs: DataFrame, targets: dict[str, float], domain: str, tokens: float | None, sample: int) -> DataFrame:
+    """The fitted documents with ``mark``, the probabilities, ``rate`` and ``copies``."""
+    names = sorted(targets)
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col(domain).cast("string").alias("domain"))
+    table, priors = word_table(docs, "domain", names, sample)
+    members = settle(memberships(docs, table, priors))
+    size = tokens if tokens is not None else float(members.agg(F.sum("tokens")).first()[0] or 0)
+    share = sum(targets.values())
+    rated = fit_rates(members, [size * targets[name] / share for name in names])
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+
+
 def mix(docs: DataFrame, targets: dict[str, float], domain: str = "lang", tokens: float | None = None,
         sample: int = 20_000) -> DataFrame:
     """A rate for every document, so that the mixture has the ``targets`` shares.
@@ -105,13 +123,18 @@ def mix(docs: DataFrame, targets: dict[str, float], domain: str = "lang", tokens
     id and text are one document; a null id is kept.
     """
     names = sorted(targets)
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col(domain).cast("string").alias("domain"))
-    table, priors = word_table(docs, "domain", names, sample)
-    members = settle(memberships(docs, table, priors))
-    size = tokens if tokens is not None else float(members.agg(F.sum("tokens")).first()[0] or 0)
-    share = sum(targets.values())
-    rated = fit_rates(members, [size * targets[name] / share for name in names])
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    return rated.select(
-        "doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*(f"p{k}" for k in range(len(names))))).alias("membership"),
-        "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
+    membership = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*(f"p{k}" for k in range(len(names)))))
+    return _rated(docs, targets, domain, tokens, sample).select(
+        "doc_id", "tokens", membership.alias("membership"), "rate", "copies")
+
+
+def apply_mixture(docs: DataFrame, targets: dict[str, float], domain: str = "lang", tokens: float | None = None,
+                  sample: int = 20_000) -> DataFrame:
+    """The documents that the mixture of ``mix`` uses at least once, all columns kept, with
+    their ``rate`` and ``copies`` (replaced if there are such columns)."""
+    own = [c for c in docs.columns if c not in ("rate", "copies")]
+    rated = _rated(docs, targets, domain, tokens, sample).select(
+        F.col("doc_id").alias("__id"), F.col("mark").alias("__m"), "rate", "copies").where("copies > 0")
+    joined = docs.select(*own, F.xxhash64(F.col("text").cast("string")).alias("__mark")).join(
+        small(settle(rated)), F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__mark") == F.col("__m")))
+    return joined.select(*own, "rate", "copies")
