@@ -60,7 +60,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     minima = small(settle(sketch(items, containment, size).distinct()))
     hashed = docs.select("doc_id", words(F.col("text")).alias("word")).select(
-        "doc_id", F.explode(shingle_hashes(F.col("word"), size)).alias("minimum"))
+        "doc_id", F.explode_outer(shingle_hashes(F.col("word"), size)).alias("minimum"))
     proposed = settle(hashed.join(minima, "minimum").select("doc_id", "item_id").distinct())
     texts = docs.join(small(settle(proposed.select("doc_id").distinct())), "doc_id", "left_semi")
     texts = texts.select("doc_id", shingles(words(F.col("text")), size).alias("has"))

@@ -6,8 +6,9 @@ Every job is a function of (spark, data_dir) that reads whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagpulse.llm import decontaminate, mixing, pii, quality, simhash, spans, urls, vectors
+from tagpulse.llm import decontaminate, lines, mixing, pii, quality, simhash, spans, substrings, urls, vectors
 from tagpulse.llm.common import read
 
 #: Listed address rules: what each says, and the host and path it holds for.
@@ -43,6 +44,11 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(read(spark, data_dir, "documents"), MIXTURE)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return lines.remove_repeats(read(spark, data_dir, "documents")).select("doc_id", "n_removed", "text")
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that repeat an earlier one."""
     cleaned = spans.remove_repeats(read(spark, data_dir, "documents"))
@@ -54,6 +60,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once the bytes that repeat an earlier one are gone."""
+    kept = substrings.remove_repeats(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document by its fingerprint."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
