@@ -19,6 +19,9 @@ HASHES, ROWS = 16, 2
 #: Pairs that agree in fewer hashes than this are not compared (missing 1 in 100 at the
 #: threshold and hardly any above it).
 LEAST_AGREEING = 6
+#: In a bucket of up to so many lines all pairs are compared; in a larger one each line is
+#: compared with the most frequent line and with a few others drawn by hash.
+SMALL_BUCKET, DRAWN = 8, 3
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def shingle_set(text: Column, size: int) -> Column:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """``line`` and its MinHash values ``m0, m1 ...``, one row per distinct line.
+    """``line``, how often it occurs (``times``) and its MinHash values ``m0, m1 ...``.
 
     The shingles are the 12 characters from the start of each word on. They move with
     the text, so an edit changes only those around it. A text with few spaces, as in
@@ -47,53 +50,47 @@ def signatures(lines: DataFrame) -> DataFrame:
     words = F.split("text", " ")
     starts = lines.select("line", F.when(F.length("text") > 30 * F.size(words), F.split("text", "")).otherwise(words).alias("w"))
     ahead = starts.select("line", F.inline_outer(F.arrays_zip(
-        F.col("w").alias("a"), *(F.slice("w", k + 1, F.size("w")).alias(x) for k, x in enumerate("bcd", 1)))))
-    hashed = ahead.select("line", F.xxhash64(F.substring(F.concat_ws(" ", "a", "b", "c", "d"), 1, 12)).alias("h"))
-    return hashed.groupBy("line").agg(*(F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(HASHES)))
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
-    side = lambda x, *names: texts.select(*(F.col(c).alias(f"{c}_{x}") for c in names), F.col("line").alias(x))
-    agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    # First by sizes and signatures alone, so that texts are fetched only for what is left.
-    likely = settle(pairs.join(side("a", "shingles", "signature"), "a").join(side("b", "shingles", "signature"), "b").where(
-        (F.least("shingles_a", "shingles_b") >= similarity * F.greatest("shingles_a", "shingles_b") - 1e-9)
-        & (agreeing >= LEAST_AGREEING)).select("a", "b", "shingles_a", "shingles_b"))
-    near = likely.join(side("a", "text"), "a").join(side("b", "text"), "b")
-    both = F.size(F.array_intersect(shingle_set(F.col("text_a"), size), shingle_set(F.col("text_b"), size)))
-    # Bound, as a filter on a computed column would compute it once for each mention.
-    enough = bind(both, lambda n: n >= similarity * (F.col("shingles_a") + F.col("shingles_b") - n) - 1e-9)
-    return near.where(enough).select("a", "b")
+        F.col("w").alias("a"), *(F.slice("w", k + 1, F.size("w")).alias(x) for k, x in enumerate("bcd", 1)),
+        F.array(F.lit(1)).alias("start"))))
+    hashed = ahead.select("line", "start", F.xxhash64(F.substring(F.concat_ws(" ", "a", "b", "c", "d"), 1, 12)).alias("h"))
+    return hashed.groupBy("line").agg(F.count("start").alias("times"), *(F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(HASHES)))
+
+
+def _pairs(filed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines to compare, from ``bucket``, ``line``, ``times`` and ``size``."""
+    few = filed.where(F.col("size") <= SMALL_BUCKET).select("bucket", "line")
+    every = few.withColumnRenamed("line", "a").join(few.withColumnRenamed("line", "b"), "bucket").where("a < b")
+    many = filed.where(F.col("size") > SMALL_BUCKET)
+    draws = (F.min(F.struct(F.xxhash64("line", F.lit(i)), "line"))["line"] for i in range(DRAWN))
+    leads = many.groupBy("bucket").agg(F.array(F.max(F.struct("times", "line"))["line"], *draws).alias("leads"))
+    led = many.join(leads, "bucket").select(F.explode("leads").alias("lead"), "line").where("lead <> line")
+    return every.select("a", "b").union(led.select(F.least("lead", "line"), F.greatest("lead", "line"))).distinct()
 
 
 def near_lines(lines: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
     """``node`` and ``component`` of the distinct lines that links connect.
 
-    Each bucket's most frequent line is compared with the others first: in a family
-    of edited copies it is the common original, which most of them resemble. Only
-    lines that this leaves unconnected are then compared pairwise.
+    Lines that share a bucket are compared (see ``SMALL_BUCKET``). A family of edited
+    copies fills large buckets, but most of its lines resemble the common original, its
+    most frequent line, and the buckets of other bands draw other lines to compare with.
+    So the work grows with the number of lines, not with the square of a family.
     """
     signed = settle(signatures(lines))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b + r}" for r in range(ROWS))) for b in range(0, HASHES, ROWS)))
-    filed = signed.select("line", F.explode(bands).alias("bucket"))
-    shared = filed.groupBy("bucket").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    filed = settle(filed.join(small(settle(shared.select("bucket"))), "bucket"))
-    named = small(settle(filed.select("line").distinct()))
-    found = lines.join(named, "line").groupBy("line").agg(F.count(F.lit(1)).alias("times"), F.any_value("text").alias("text"))
-    texts = settle(found.join(signed, "line").select(
-        "line", "times", "text", F.size(shingle_set(F.col("text"), size)).alias("shingles"),
-        F.array(*(f"m{i}" for i in range(HASHES))).alias("signature")))
-    lead = filed.join(texts.select("line", "times"), "line").groupBy("bucket").agg(F.max(F.struct("times", "line"))["line"].alias("a"))
-    tested = filed.join(lead, "bucket").where("line <> a").select("a", F.col("line").alias("b")).distinct()
-    links = settle(_similar(tested, texts, similarity, size))
-    known = filed.join(components(links).withColumnRenamed("node", "line"), "line", "left").select(
-        "bucket", "line", F.coalesce("component", "line").alias("component"))
-    apart = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    known = settle(known.join(apart.select("bucket"), "bucket"))
-    a, b = (known.select("bucket", F.col("line").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-    rest = a.join(b, "bucket").where("a < b and ca <> cb").select("a", "b").distinct()
-    return components(links.union(_similar(rest, texts, similarity, size)))
+    filed = signed.select("line", "times", F.explode_outer(bands).alias("bucket"))
+    shared = small(settle(filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")))
+    pairs = _pairs(settle(filed.join(shared, "bucket")))
+    agreeing = sum((F.col(f"a{i}") == F.col(f"b{i}")).cast("int") for i in range(HASHES))
+    side = lambda x: signed.select(F.col("line").alias(x), *(F.col(f"m{i}").alias(f"{x}{i}") for i in range(HASHES)))
+    # First by signatures alone, so that texts are fetched only for what is left.
+    likely = settle(pairs.join(side("a"), "a").join(side("b"), "b").where(agreeing >= LEAST_AGREEING).select("a", "b"))
+    named = small(settle(likely.select(F.explode(F.array("a", "b")).alias("line")).distinct()))
+    texts = settle(lines.join(named, "line").groupBy("line").agg(F.any_value("text").alias("text")))
+    near = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    # Bound, as the optimizer would compute a set once for each mention.
+    enough = bind(shingle_set(F.col("text_a"), size), lambda a: bind(shingle_set(F.col("text_b"), size), lambda b: bind(
+        F.size(F.array_intersect(a, b)), lambda both: both >= similarity * (F.size(a) + F.size(b) - both) - 1e-9)))
+    return components(near.where(enough).select("a", "b"))
 
 
 def remove_repeats(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
