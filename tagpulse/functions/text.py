@@ -6,7 +6,7 @@ run inside the JVM with no Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The tokenizer: a '#' or ASCII letter, then as many ASCII letters and digits as
@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = "[#a-zA-Z][a-zA-Z0-9]*"
 # Line breaks that cut a text into lines: CRLF counts once, then lone CR or LF.
 LINE_BREAK = "\r\n|\r|\n"
-# The console rendering of a post: month-first UTC time, then name and text.
-DISPLAY_TIME_FORMAT = "MM/dd/yyyy, HH:mm:ss"
 # Shown instead when a part of the display line is missing.
 DISPLAY_PLACEHOLDER = "*" * 24 + " bad or no tweet!" + "*" * 24
 # Day-first header of a windowed leaderboard, around the window end.
-REPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 REPORT_RULE = "-" * 18
 
 
@@ -42,25 +39,26 @@ def hashtags(token_array: Column) -> Column:
     return F.filter(token_array, is_hashtag)
 
 
-def utc_format(ts: Column, pattern: str) -> Column:
-    """Format a timestamp as UTC wall-clock time, whatever the session time zone.
+def utc_time(ts: Column) -> dict[str, Column]:
+    """Year, month, day and clock time of a timestamp in UTC, as text.
 
-    ``date_format`` renders in the session zone, so the instant is first
-    shifted by that zone's offset (a no-op when the session runs in UTC).
+    They are cut from a timestamp without a zone, so neither the session's time zone
+    nor its daylight-saving changes can shift them.
     """
-    spark = SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
-    shifted = ts if zone in ("UTC", "Etc/UTC", "Z", "+00:00") else F.to_utc_timestamp(ts, zone)
-    return F.date_format(shifted, pattern)
+    plain = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).cast("string")
+    return {"year": F.substring(plain, 1, 4), "month": F.substring(plain, 6, 2), "day": F.substring(plain, 9, 2),
+            "clock": F.substring(plain, 12, 8)}
 
 
 def display_line(created_at: Column, screen_name: Column, text: Column) -> Column:
     """Month-first time, name and text joined by spaces; the placeholder when any is null."""
-    joined = F.concat(utc_format(created_at, DISPLAY_TIME_FORMAT), F.lit(" "),
+    t = utc_time(created_at)
+    joined = F.concat(t["month"], F.lit("/"), t["day"], F.lit("/"), t["year"], F.lit(", "), t["clock"], F.lit(" "),
                       screen_name, F.lit(" "), text)
     return F.coalesce(joined, F.lit(DISPLAY_PLACEHOLDER))
 
 
 def report_header(window_end: Column) -> Column:
-    return F.concat(F.lit(REPORT_RULE + " "), utc_format(window_end, REPORT_TIME_FORMAT),
+    t = utc_time(window_end)
+    return F.concat(F.lit(REPORT_RULE + " "), t["day"], F.lit("/"), t["month"], F.lit("/"), t["year"], F.lit(" "), t["clock"],
                     F.lit(" " + REPORT_RULE))

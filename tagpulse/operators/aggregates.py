@@ -26,17 +26,8 @@ def hashtag_sentiment(occurrences: DataFrame) -> DataFrame:
         F.sum("rounded").cast("bigint").alias("hashtag_sentiment_score"))
 
 
-def hashtag_outer_join(counts: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """Full outer join of counts and sentiment sums on one merged hashtag key.
-
-    Both inputs are already hash-partitioned by hashtag, so the join adds no
-    shuffle of its own.
-    """
-    return counts.join(sentiments, "hashtag", "full_outer").select(*STATS_COLUMNS)
-
-
 def hashtag_stats(occurrences: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
-    """Counts and sentiment sums in one aggregate (the join of the two, fused)."""
+    """Counts and sentiment sums in one aggregate ."""
     return occurrences.groupBy(*group, "hashtag").agg(
         F.count(F.lit(1)).alias("hashtag_count"),
         F.sum("rounded").cast("bigint").alias("hashtag_sentiment_score"))
@@ -72,22 +63,17 @@ def hashtag_cooccurrence(tag_lines: DataFrame) -> DataFrame:
 
     ``tag_lines`` holds one row per line with its array of hashtags. Lines are
     first counted per distinct sorted tag set -- repeated lines (bots, copies,
-    replays) collapse before anything is expanded -- and each set's pairs are
-    then built inside the row, weighted by that count, and summed. No
-    self-join is used; the pairs produced are the output itself.
+    replays) collapse before anything is expanded -- and each set is then
+    paired with itself by two explodes, one tag at a time, so that a line with
+    thousands of tags never has all its pairs in memory.
     """
     tags = F.array_sort(F.array_distinct(F.col("tags")))
     sets = (tag_lines.select(tags.alias("tags")).where(F.size("tags") >= 2)
             .groupBy("tags").agg(F.count(F.lit(1)).alias("n")))
-    n = F.size("tags")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), n - 2),
-        lambda i: F.transform(F.sequence(i + 1, n - 1),
-                              lambda j: F.struct(F.element_at("tags", i + 1).alias("tag_a"),
-                                                 F.element_at("tags", j + 1).alias("tag_b")))))
-    return (sets.select("n", F.explode(pairs).alias("p"))
-            .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
-            .agg(F.sum("n").cast("bigint").alias("lines")))
+    firsts = sets.select("n", "tags", F.posexplode("tags").alias("i", "tag_a"))
+    later = F.slice("tags", F.col("i") + 2, F.size("tags"))
+    return (firsts.select("n", "tag_a", F.explode(later).alias("tag_b"))
+            .groupBy("tag_a", "tag_b").agg(F.sum("n").cast("bigint").alias("lines")))
 
 
 def author_concentration(occurrences: DataFrame) -> DataFrame:

@@ -93,47 +93,44 @@ def post_polarity(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return scored.select("feed_offset", "matched", "polarity", "rounded")
 
 
-def tag_occurrences(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = (),
-                    by_line: bool = True) -> DataFrame:
-    """Hashtag occurrences with their rounded polarity: the input of every count.
+def tagged_posts(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = (), by_line: bool = True) -> DataFrame:
+    """Posts with a hashtag: the kept columns and ``tags``, an array of (hashtag, rounded).
 
-    Columns: the kept post columns, ``hashtag``, ``rounded``. With ``by_line``
-    each line is scored on its own (the default unit); otherwise the whole
-    post is. With an inline lexicon this is one narrow stage: tokens are
-    scored inside the row, lines without tags drop out, and no join or regroup
-    per line is needed. ``explode_outer`` plus a null test (instead of
-    ``explode``) keeps Catalyst from pushing an inferred non-empty filter
-    below a stream's watermark.
+    With ``by_line`` each line is scored on its own (the default unit); otherwise the
+    whole post is. With an inline lexicon everything happens inside the row; a larger
+    one is joined, for which the posts need a ``feed_offset``.
     """
     if lexicon.size > scoring.INLINE_LIMIT:
-        return _tag_occurrences_by_join(posts, lexicon, keep, by_line)
+        cols = tuple(dict.fromkeys(("feed_offset",) + tuple(keep)))
+        posts = posts.distinct()
+        lines = line_split(posts, cols) if by_line else posts.select(*cols, F.lit(0).alias("line_no"), F.col("text").alias("line"))
+        pairs = hashtag_polarity_pairs(lines, lexicon, (*cols, "line_no"))
+        return pairs.groupBy(*cols).agg(F.collect_list(F.struct("hashtag", "rounded")).alias("tags")).select(*keep, "tags")
     scorer = scoring.InlineScorer(lexicon)
-    if by_line:
-        unit_tokens = F.transform(text.split_lines(F.col("text")), text.tokens)
-    else:
-        unit_tokens = F.array(text.tokens(F.col("text")))
-    per_unit = F.expr("transform(_units, _toks -> named_struct("
-                      "'tags', filter(_toks, _t -> startswith(_t, '#')), "
-                      f"'scores', {scorer.matched_scores_sql('_toks')}))")
-    return (posts.select(*keep, unit_tokens.alias("_units"))
-            .select(*keep, F.inline(per_unit))
-            .where(F.size("tags") > 0)
-            .select(*keep, scoring.round_half_even(scoring.mean_polarity(F.col("scores"))).alias("rounded"),
-                    F.explode_outer("tags").alias("hashtag"))
-            .where(F.col("hashtag").isNotNull())
-            .select(*keep, "hashtag", "rounded"))
-
-
-def _tag_occurrences_by_join(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...],
-                             by_line: bool) -> DataFrame:
-    cols = list(dict.fromkeys(("feed_offset",) + tuple(keep)))
-    if by_line:
-        lines = line_split(posts, tuple(cols))
+    unit_tokens = F.transform(text.split_lines(F.col("text")), text.tokens) if by_line else F.array(text.tokens(F.col("text")))
+    scored = F.transform(
+        F.expr("transform(_units, _toks -> named_struct('tags', filter(_toks, _t -> startswith(_t, '#')), "
+               f"'scores', {scorer.matched_scores_sql('_toks')}))"),
+        lambda unit: F.struct(unit["tags"].alias("tags"), scoring.round_half_even(scoring.mean_polarity(unit["scores"])).alias("rounded")))
+    tags = F.flatten(F.transform(scored, lambda unit: F.transform(
+        unit["tags"], lambda tag: F.struct(tag.alias("hashtag"), unit["rounded"].alias("rounded")))))
+    return posts.select(*keep, unit_tokens.alias("_units")).select(*keep, tags.alias("tags")).where(F.size("tags") > 0)
+
+
+def tag_occurrences(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = (), by_line: bool = True,
+                    merge_copies: bool = False) -> DataFrame:
+    """Hashtag occurrences with their rounded polarity: the input of every count.
+
+    Columns: the kept post columns, ``hashtag``, ``rounded``. ``merge_copies`` drops
+    copies of a feed row after scoring, so that only offsets, kept columns and tags are
+    shuffled, not texts.
+    """
+    if merge_copies:
+        cols = tuple(dict.fromkeys(("feed_offset",) + tuple(keep)))
+        tagged = tagged_posts(posts, lexicon, cols, by_line).distinct()
     else:
-        lines = posts.select(*cols, F.lit(0).alias("line_no"), F.col("text").alias("line"))
-    keys = tuple(dict.fromkeys(("feed_offset", "line_no") + tuple(keep)))
-    pairs = hashtag_polarity_pairs(lines, lexicon, keys)
-    return pairs.select(*keep, "hashtag", "rounded")
+        tagged = tagged_posts(posts, lexicon, keep, by_line)
+    return tagged.select(*keep, F.inline("tags"))
 
 
 def lines_with_plain_counts(lines: DataFrame, lexicon: Lexicon) -> DataFrame:

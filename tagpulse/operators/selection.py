@@ -37,7 +37,7 @@ def track_condition(text: Column, terms: Iterable[str]) -> Column:
     cond = F.lit(False)
     for term in terms:
         t = term.lower()
-        if re.search("[a-z0-9]", t):
+        if any(c.isalnum() for c in t):
             pattern = f"(?<!{_WORD_CHAR}){re.escape(t)}(?!{_WORD_CHAR})"
             test = lowered.rlike(pattern)
         else:

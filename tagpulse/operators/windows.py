@@ -2,10 +2,8 @@
 
 Sliding windows are built from tumbling panes: occurrences are first
 aggregated per (pane, hashtag) -- one shuffle with map-side combining -- and
-only those pane rows are expanded to the ``length / slide`` windows that
-contain them and summed again. That expands aggregates instead of raw rows,
-so the 12-fold copy of a 60 s / 5 s window touches only one row per pane and
-hashtag. Windows are half-open and aligned to the epoch, as ``window()``.
+those pane rows are then summed into the windows that contain them, block by
+block (``slide_panes``). Windows are half-open and aligned to the epoch, as ``window()``.
 """
 
 from __future__ import annotations
@@ -42,18 +40,29 @@ def pane_stats(occurrences: DataFrame, ts: str, interval: str = PANE,
 def slide_panes(panes: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE,
                 sums: tuple[str, ...] = ("hashtag_count", "hashtag_sentiment_score"),
                 keys: tuple[str, ...] = ("hashtag",)) -> DataFrame:
-    """Sum pane rows (panes of ``slide`` width) into the sliding windows that hold them."""
-    n = seconds(length) // seconds(slide)
-    if n * seconds(slide) != seconds(length):
+    """Sum pane rows (panes of ``slide`` width) into the sliding windows that hold them.
+
+    The windows that start within one block of ``length`` need only the panes of that
+    block and the next. So each pane row is sent to two blocks, not to every window,
+    and one aggregate per block and key sums all windows of the block side by side.
+    """
+    step, n = seconds(slide), seconds(length) // seconds(slide)
+    if n * step != seconds(length):
         raise ValueError("window length must be a whole number of slides")
-    start = F.col("pane_start") - F.make_dt_interval(secs=F.col("_j") * seconds(slide))
-    return (panes.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j"))
-            .withColumn("window_start", start)
-            .groupBy("window_start", *keys)
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
-            .select("window_start",
-                    (F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds(length)))).alias("window_end"),
-                    *keys, *sums))
+    pane = F.floor(F.unix_seconds("pane_start") / step)
+    sent = panes.select(*keys, *sums, pane.alias("_pane"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_back")) \
+        .withColumn("_block", F.floor(F.col("_pane") / n) - F.col("_back"))
+    place = F.col("_pane") - F.col("_block") * n          # 0 .. 2n - 1, counted from the block's start
+    held = [(place >= j) & (place < j + n) for j in range(n)]
+    wide = sent.groupBy("_block", *keys).agg(
+        *(F.count(F.when(held[j], 1)).alias(f"_rows{j}") for j in range(n)),
+        *(F.sum(F.when(held[j], F.col(c))).alias(f"_{c}{j}") for c in sums for j in range(n)))
+    start = lambda j: F.timestamp_seconds((F.col("_block") * n + j) * step)
+    windows = F.array(*(F.struct(start(j).alias("window_start"), F.col(f"_rows{j}").alias("_rows"),
+                                 *(F.col(f"_{c}{j}").alias(c) for c in sums)) for j in range(n)))
+    return (wide.select(*keys, F.inline(windows)).where("_rows > 0")
+            .select("window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds(length)))).alias("window_end"),
+                    *keys, *(F.col(c).cast("double" if c.endswith("_sum") else "bigint").alias(c) for c in sums)))
 
 
 def sliding_stats(occurrences: DataFrame, ts: str, length: str = WINDOW_LENGTH,
@@ -77,17 +86,9 @@ def window_sentiment(scored_lines: DataFrame, ts: str, length: str = WINDOW_LENG
         "tagged_lines": F.count(F.when(F.col("tagged"), 1)),
         "polarity_sum": F.sum("polarity"),
     })
-    n = seconds(length) // seconds(slide)
-    start = F.col("pane_start") - F.make_dt_interval(secs=F.col("_j") * seconds(slide))
-    return (panes.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j"))
-            .withColumn("window_start", start)
-            .groupBy("window_start")
-            .agg(F.sum("lines").alias("lines"), F.sum("tagged_lines").alias("tagged_lines"),
-                 F.sum("polarity_sum").alias("polarity_sum"))
-            .select("window_start",
-                    (F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds(length)))).alias("window_end"),
-                    F.col("lines").cast("bigint"), F.col("tagged_lines").cast("bigint"),
-                    (F.col("polarity_sum") / F.col("lines")).alias("mean_polarity")))
+    windows = slide_panes(panes, length, slide, ("lines", "tagged_lines", "polarity_sum"), keys=())
+    return windows.select("window_start", "window_end", "lines", "tagged_lines",
+                          (F.col("polarity_sum") / F.col("lines")).alias("mean_polarity"))
 
 
 def rising_hashtags(occurrences: DataFrame, ts: str, k: int = 10, length: str = WINDOW_LENGTH,

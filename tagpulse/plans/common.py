@@ -16,6 +16,11 @@ def posts(spark: SparkSession, data_dir: str,
     return feed_mod.posts(read_feed(spark, data_dir), columns)
 
 
+def deliveries(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Posts as delivered, copies of a feed row included: ``feed_offset`` and the given columns."""
+    return feed_mod.parse_posts(read_feed(spark, data_dir)).select(*dict.fromkeys(("feed_offset", *columns)))
+
+
 def lexicon(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEXICON) -> Lexicon:
     return load_lexicon(spark, data_dir, file_name)
 
@@ -31,10 +36,11 @@ def lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("tweet_id
 
 
 def occurrences(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEXICON,
-                keep: tuple[str, ...] = (), by_line: bool = True, post_rows: DataFrame | None = None) -> DataFrame:
-    """Hashtag occurrences (kept columns, hashtag, rounded) of the feed's posts."""
-    src = posts(spark, data_dir, tuple(keep) + ("text",)) if post_rows is None else post_rows
-    return L.tag_occurrences(src, lexicon(spark, data_dir, file_name), keep, by_line)
+                keep: tuple[str, ...] = (), by_line: bool = True, delivered: DataFrame | None = None) -> DataFrame:
+    """Hashtag occurrences (kept columns, hashtag, rounded) of the feed's posts, or of the
+    ``delivered`` ones given. Copies of a feed row count once."""
+    src = deliveries(spark, data_dir, tuple(keep) + ("text",)) if delivered is None else delivered
+    return L.tag_occurrences(src, lexicon(spark, data_dir, file_name), keep, by_line, merge_copies=True)
 
 
 # Reference definitions in DuckDB SQL over the input tables (registered as views

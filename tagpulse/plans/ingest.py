@@ -23,10 +23,17 @@ def quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     return sinks.write_table(feed_mod.rejects(read_feed(spark, data_dir)), root)
 
 
-def tweet_json_ingest(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
-    """One flat row per delivered post; rejected rows go to the quarantine table."""
-    quarantine(spark, data_dir, quarantine_root)
-    return common.posts(spark, data_dir).select(*feed_mod.POST_COLUMNS)
+def tweet_json_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One flat row per delivered post; rejected rows, with their reason, are set aside.
+
+    Each message is parsed once and stored: posts under ``rejected=false`` of the newest
+    run folder in ``root``, the quarantine under ``rejected=true``.
+    """
+    rows = feed_mod.classify(read_feed(spark, data_dir))
+    rejected = F.col("reason").isNotNull()
+    rows = rows.withColumns({"value": F.when(rejected, F.col("value")), "rejected": rejected}).distinct()
+    stored = sinks.write_table(rows, root or job_dir(spark, "ingest", data_dir), partition_by=("rejected",))
+    return stored.where(~F.col("rejected")).select(*feed_mod.POST_COLUMNS)
 
 
 def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +88,8 @@ def tweet_archive_upsert(spark: SparkSession, data_dir: str, archive_root: str |
 def text_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every post's text as newline-terminated UTF-8, then read the folder back as lines."""
     root = out_dir or job_dir(spark, "text_lines_out", data_dir)
-    run = sinks.write_text_lines(common.posts(spark, data_dir, ("text",)), root)
-    return sinks.read_text_lines(spark, run)
+    sinks.write_text_lines(common.posts(spark, data_dir, ("text",)), root)
+    return sinks.read_text_lines(spark, root)
 
 
 # DuckDB reference definitions of the jobs above (see ``common.REFERENCE_CTES``).

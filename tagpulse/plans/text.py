@@ -11,7 +11,7 @@ from tagpulse.plans import common
 from tagpulse.sources.lexicon import DEFAULT_LEXICON
 
 # What a token can be: '#' or an ASCII lower-case letter, then letters and digits.
-TOKEN_SHAPE = "^[#a-z][a-z0-9]*$"
+TOKEN_SHAPE = r"^[#a-z][a-z0-9]*\z"
 
 
 def line_split(spark: SparkSession, data_dir: str) -> DataFrame:

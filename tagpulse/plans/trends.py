@@ -1,8 +1,8 @@
 """Hashtag trend jobs over the whole feed: counts, sentiment, leaderboards, reach.
 
-The leaderboard plan is: scan -> parse -> drop copies (shuffle 1, parsed
-columns only) -> split lines, tokenize, score and explode tags in one narrow
-stage -> partial aggregate -> shuffle 2 by hashtag -> final aggregate ->
+The leaderboard plan is: scan -> parse, split lines, tokenize and score in one
+narrow stage -> drop copies (shuffle 1, offsets and scored tags only) ->
+explode tags -> partial aggregate -> shuffle 2 by hashtag -> final aggregate ->
 top-k. Per-group leaderboards add a partial ``WindowGroupLimit`` before the
 ranking shuffle.
 """
@@ -40,14 +40,13 @@ def hashtag_sentiment(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT
 
 
 def hashtag_outer_join(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
-    """Counts and sentiment sums joined on one merged hashtag key."""
-    occ = common.occurrences(spark, data_dir, lexicon)
-    return A.hashtag_outer_join(A.hashtag_count(occ), A.hashtag_sentiment(occ))
+    """Counts and sentiment sums on one merged hashtag key: both come from one aggregate."""
+    return hashtag_stats(spark, data_dir, lexicon)
 
 
 def hashtag_stats(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
-                  post_rows: DataFrame | None = None, by_line: bool = True) -> DataFrame:
-    return A.hashtag_stats(common.occurrences(spark, data_dir, lexicon, by_line=by_line, post_rows=post_rows))
+                  by_line: bool = True) -> DataFrame:
+    return A.hashtag_stats(common.occurrences(spark, data_dir, lexicon, by_line=by_line))
 
 
 def top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
@@ -69,8 +68,8 @@ def whole_tweet_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAUL
 def language_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
                           k: int = 10) -> DataFrame:
     """Top k hashtags for each language of the feed (posts without a language left out)."""
-    src = common.posts(spark, data_dir, ("lang", "text")).where(F.col("lang").isNotNull())
-    occ = common.occurrences(spark, data_dir, lexicon, keep=("lang",), post_rows=src)
+    src = common.deliveries(spark, data_dir, ("lang", "text")).where(F.col("lang").isNotNull())
+    occ = common.occurrences(spark, data_dir, lexicon, keep=("lang",), delivered=src)
     return A.ranked(A.hashtag_stats(occ, ("lang",)), ["lang"], k)
 
 
@@ -86,10 +85,10 @@ def area_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT
     """
     names = F.array(*[F.when(S.box_condition(F.col("lon"), F.col("lat"), [a[1:5]]), F.lit(a[0]))
                       for a in areas])
-    src = (common.posts(spark, data_dir, ("lon", "lat", "text"))
+    src = (common.deliveries(spark, data_dir, ("lon", "lat", "text"))
            .withColumn("_areas", F.filter(names, lambda n: n.isNotNull()))
            .where(F.size("_areas") > 0))
-    occ = (common.occurrences(spark, data_dir, lexicon, keep=("_areas",), post_rows=src)
+    occ = (common.occurrences(spark, data_dir, lexicon, keep=("_areas",), delivered=src)
            .select(F.explode("_areas").alias("area"), "hashtag", "rounded"))
     return A.ranked(A.hashtag_stats(occ, ("area",)), ["area"], k)
 

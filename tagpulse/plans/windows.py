@@ -20,15 +20,15 @@ from tagpulse.operators import windows as W
 from tagpulse.operators.prefix import exclusive_prefix
 from tagpulse.plans import common, selection
 from tagpulse.plans.selection import DEFAULT_TRACK_TERMS, follower_ids
+from tagpulse.session import work_root
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, load_lexicon
 from tagpulse.sources.tables import read_table
 
 
 def arrival_occurrences(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
-                        post_rows: DataFrame | None = None) -> DataFrame:
+                        delivered: DataFrame | None = None) -> DataFrame:
     """Hashtag occurrences carrying their post's arrival time as ``ts``."""
-    src = post_rows if post_rows is not None else common.posts(spark, data_dir, ("arrived_at", "text"))
-    occ = common.occurrences(spark, data_dir, lexicon, keep=("arrived_at",), post_rows=src)
+    occ = common.occurrences(spark, data_dir, lexicon, keep=("arrived_at",), delivered=delivered)
     return occ.withColumnRenamed("arrived_at", "ts")
 
 
@@ -45,9 +45,9 @@ def sliding_window(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LE
 
 
 def windowed_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
-                          k: int = 10, post_rows: DataFrame | None = None) -> DataFrame:
+                          k: int = 10, delivered: DataFrame | None = None) -> DataFrame:
     """The top-k leaderboard of every sliding window, by arrival time."""
-    occ = arrival_occurrences(spark, data_dir, lexicon, post_rows)
+    occ = arrival_occurrences(spark, data_dir, lexicon, delivered)
     return W.windowed_top(W.sliding_stats(occ, "ts"), k)
 
 
@@ -68,7 +68,7 @@ def leaderboard_report(spark: SparkSession, data_dir: str, lexicon: str = DEFAUL
 def keyword_trends(spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_TRACK_TERMS,
                    lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Per-window leaderboard of the posts that mention a tracked keyword."""
-    src = S.track_filter(common.posts(spark, data_dir, ("arrived_at", "text")), terms)
+    src = S.track_filter(common.deliveries(spark, data_dir, ("arrived_at", "text")), terms)
     return windowed_top_hashtags(spark, data_dir, lexicon, k, src)
 
 
@@ -76,7 +76,7 @@ def location_trends(spark: SparkSession, data_dir: str, langs: Sequence[str] = S
                     boxes: Sequence[Sequence[float]] = (S.DEFAULT_BOX,), terms: Sequence[str] = S.DEFAULT_TERMS,
                     combine: str = "all", lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Per-window leaderboard of the posts in a language and an area (and with a track term)."""
-    src = S.feed_filter(common.posts(spark, data_dir, ("arrived_at", "lang", "lon", "lat", "text")),
+    src = S.feed_filter(common.deliveries(spark, data_dir, ("arrived_at", "lang", "lon", "lat", "text")),
                         langs, boxes, terms, combine)
     return windowed_top_hashtags(spark, data_dir, lexicon, k, src)
 
@@ -85,14 +85,14 @@ def follower_trends(spark: SparkSession, data_dir: str, account: str | None = No
                     lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Per-window leaderboard of the posts written by an account's followers."""
     ids = follower_ids(spark, data_dir, account, cap)
-    src = S.follower_filter(common.posts(spark, data_dir, ("arrived_at", "user_id", "text")), ids)
+    src = S.follower_filter(common.deliveries(spark, data_dir, ("arrived_at", "user_id", "text")), ids)
     return windowed_top_hashtags(spark, data_dir, lexicon, k, src)
 
 
 def event_time_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """The windowed leaderboard keyed on creation time; posts without one left out."""
-    src = common.posts(spark, data_dir, ("created_at", "text")).where(F.col("created_at").isNotNull())
-    occ = common.occurrences(spark, data_dir, lexicon, keep=("created_at",), post_rows=src)
+    src = common.deliveries(spark, data_dir, ("created_at", "text")).where(F.col("created_at").isNotNull())
+    occ = common.occurrences(spark, data_dir, lexicon, keep=("created_at",), delivered=src)
     return W.windowed_top(W.sliding_stats(occ.withColumnRenamed("created_at", "ts"), "ts"), k)
 
 
@@ -105,8 +105,8 @@ def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAU
 def line_stream_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """The windowed leaderboard over captured text lines, by receive time."""
     lx = load_lexicon(spark, data_dir, lexicon)
-    lines = read_table(spark, data_dir, "text_lines").select(F.col("received_at").alias("arrived_at"),
-                                                             F.col("line").alias("text"))
+    lines = read_table(spark, data_dir, "text_lines").select(
+        F.col("line_seq").alias("feed_offset"), F.col("received_at").alias("arrived_at"), F.col("line").alias("text"))
     occ = L.tag_occurrences(lines, lx, keep=("arrived_at",), by_line=False)
     return W.windowed_top(W.sliding_stats(occ.withColumnRenamed("arrived_at", "ts"), "ts"), k)
 
@@ -134,18 +134,25 @@ def watermark_dropped_posts(spark: SparkSession, data_dir: str, delay_seconds: i
                             trigger_seconds: int = 5) -> DataFrame:
     """Posts a creation-time stream would drop as too late.
 
-    The stream runs on a ``trigger_seconds`` trigger over posts in arrival
-    order: a post arriving in trigger interval b meets the watermark set after
-    interval b-1, the latest creation time seen in earlier intervals minus
-    ``delay_seconds``; it is dropped when its creation time is not after that
-    watermark. The running maximum is taken over per-interval maxima (one row
-    per trigger interval), never over the posts themselves.
+    The stream runs on a ``trigger_seconds`` trigger over posts in arrival order. Spark
+    sets a watermark after each trigger's batch, the latest creation time so far minus
+    ``delay_seconds``, and drops late rows by the one before it. So a post is dropped when
+    its creation time is not after the watermark of the batches before the previous one.
+    Running maxima are taken over per-interval maxima, never over the posts themselves.
     """
-    posts = (common.posts(spark, data_dir, ("tweet_id", "created_at", "arrived_at"))
+    work_root(spark)
+    posts = (common.deliveries(spark, data_dir, ("tweet_id", "created_at", "arrived_at")).distinct()
              .where(F.col("created_at").isNotNull())
-             .withColumn("_batch", F.floor(F.unix_micros("arrived_at") / F.lit(trigger_seconds * 1_000_000))))
+             .withColumn("_batch", F.floor(F.unix_micros("arrived_at") / F.lit(trigger_seconds * 1_000_000)))
+             .checkpoint())                     # parsed once for the maxima and the comparison
+    return late_posts(posts, delay_seconds)
+
+
+def late_posts(posts: DataFrame, delay_seconds: int) -> DataFrame:
+    """The ``posts`` (with their batch number ``_batch``) that a watermark stream drops."""
     per_batch = posts.groupBy("_batch").agg(F.max("created_at").alias("_latest"))
-    marks = (exclusive_prefix(per_batch, [], "_batch", "_latest", "_seen", "max")
+    before = exclusive_prefix(per_batch, [], "_batch", "_latest", "_before", "max").select("_batch", "_before")
+    marks = (exclusive_prefix(before, [], "_batch", "_before", "_seen", "max")
              .select("_batch", (F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark")))
     dropped = posts.join(marks, "_batch", "inner").where(F.col("created_at") <= F.col("watermark"))
     behind = (F.unix_micros("watermark") - F.unix_micros("created_at")) / F.lit(1_000_000.0)

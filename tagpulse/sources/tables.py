@@ -60,18 +60,19 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
 
+#: Inputs of more splits than this are never shuffled just to use more cores.
+MOST_SPREAD_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than there are cores.
+    """Spread a small input that arrives in fewer splits than there are cores.
 
-    A large table is read in many more splits than cores and is returned as
-    it is; a small one stored in a few row groups would otherwise parse in a
-    few tasks, so it is shuffled round-robin over the default parallelism.
+    A table of a few row groups would otherwise parse in a few tasks, so it is shuffled
+    round-robin over the default parallelism. A larger one is returned as it is, however
+    many cores there are.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= min(cores, MOST_SPREAD_SPLITS) else df.repartition(cores)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Feed rows as a stream delivers them: each parsed once, taken once, and never too late.
+
+Copies of a feed row share its offset and arrival time. The offsets taken so far are
+stored by arrival hour, so a micro-batch looks up only the hours that it has rows of,
+however old they are; nothing is forgotten and nothing is dropped for its age.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagpulse.sources import feed, fs
+
+SEEN_SCHEMA = "feed_offset BIGINT, hour BIGINT, batch BIGINT"
+
+
+def _hour():
+    return F.floor(F.unix_seconds("arrived_at") / 3600).cast("bigint")
+
+
+def new_rows(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's parsed rows (``reason`` is null for a post) that no earlier batch had.
+
+    ``value`` is kept only for rows that are not posts.
+    """
+    rows = feed.classify(batch).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).dropDuplicates(["feed_offset"])
+    hours = [r["hour"] for r in batch.select(_hour().alias("hour")).distinct().collect()]
+    folders = [path for path in (f"{seen}/hour={hour}" for hour in hours) if fs.exists(batch.sparkSession, path)]
+    if not folders:
+        return rows
+    taken = batch.sparkSession.read.schema(SEEN_SCHEMA).option("basePath", seen).parquet(*folders)
+    # A batch that runs again must not meet what its first attempt stored.
+    return rows.join(taken.where(F.col("batch") < batch_id).select("feed_offset"), "feed_offset", "left_anti")
+
+
+def remember(rows: DataFrame, batch_id: int, seen: str) -> None:
+    """Store the offsets of a finished batch; storing them twice does no harm."""
+    rows.select("feed_offset", _hour().alias("hour"), F.lit(batch_id).cast("bigint").alias("batch")) \
+        .repartition("hour").write.mode("append").partitionBy("hour", "batch").parquet(seen)

@@ -1,21 +1,18 @@
 """The analyzer and the feed relays as checkpointed Structured Streaming jobs.
 
-Every job reads its input table as a stream with an explicit schema, keeps
-its checkpoint and outputs in a folder derived from ``spark.checkpoint.dir``
-and its parameters, and returns the final result read back from those
-outputs. Running a job again resumes from its checkpoint: no window or line
-is lost or written twice.
-
-Windowed leaderboards aggregate (window, hashtag) counts in append mode with a
-watermark, rank each closed window inside ``foreachBatch`` (ranking is not a
-streaming operator) and write its top k once per batch id. Copies of a feed
-row are dropped with streaming deduplication keyed on the offset and the
-event-time column, so that state is evicted by the watermark.
+Every job reads its input as a stream, keeps its checkpoint and outputs in a folder
+derived from ``spark.checkpoint.dir`` and its parameters, and returns the final result
+read back from those outputs. Running a job again resumes from its checkpoint: no window
+or line is lost or written twice.
+
+Each micro-batch is an ordinary DataFrame inside ``foreachBatch``: its messages are
+parsed once, copies of rows taken before are left out, bad rows go to the quarantine and
+the posts to the job's own outputs. There is no watermark that could drop a late row.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,157 +28,116 @@ from tagpulse.sources import sinks
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
 from tagpulse.sources.sinks import read_text_lines
 from tagpulse.sources.tables import read_table_stream
-from tagpulse.streaming import state
-from tagpulse.streaming.dedup import DEFAULT_REMEMBER_MS, STATE_PROVIDER, earliest_deliveries
+from tagpulse.streaming import intake, leaderboards, state
+from tagpulse.streaming.leaderboards import Leaderboards
 
-WATERMARK_DELAY = "10 seconds"
-LEADERBOARD_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, rank INT, hashtag STRING, "
-                      "hashtag_count BIGINT, hashtag_sentiment_score BIGINT")
-WINDOW_STATS_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, hashtag STRING, "
-                       "hashtag_count BIGINT, hashtag_sentiment_score BIGINT")
-REPORT_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, header STRING, rank INT, hashtag STRING, "
-                 "hashtag_count BIGINT, hashtag_sentiment_score BIGINT")
+QUARANTINE_SCHEMA = "feed_offset BIGINT, arrived_at TIMESTAMP, value STRING, reason STRING"
 
+#: Stores what a job makes of a micro-batch's new posts.
+Store = Callable[[DataFrame, int], None]
+Select = Callable[[DataFrame], DataFrame]
 
-# ---------------------------------------------------------------- inputs
 
-def feed_rows_stream(spark: SparkSession, data_dir: str, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Raw feed rows as a stream with an explicit schema, watermarked on arrival."""
-    return read_table_stream(spark, data_dir, "feed_messages").withWatermark("arrived_at", delay)
+# ---------------------------------------------------------------- the feed as a stream
 
+def feed_writer(source: DataFrame, root: str, store: Store):
+    """A stream writer that quarantines bad rows under ``root`` and hands posts to ``store``.
 
-def posts_stream(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(feed_mod.POST_COLUMNS),
-                 delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Parsed posts as a stream, copies of a feed row dropped.
-
-    Copies are dropped after parsing and projecting, keyed on the offset and
-    the event-time column so that the watermark evicts their state; the
-    shuffle carries only the kept columns, never the raw message.
+    ``source`` is any streaming DataFrame with ``feed_offset``, ``arrived_at`` and ``value``.
     """
-    cols = list(dict.fromkeys(["feed_offset", "arrived_at", *columns]))
-    parsed = feed_mod.parse_posts(feed_rows_stream(spark, data_dir, delay)).select(*cols)
-    return parsed.dropDuplicates(["feed_offset", "arrived_at"])
-
+    seen = f"{root}/seen"
 
-def start_quarantine(spark: SparkSession, data_dir: str, root: str, delay: str = WATERMARK_DELAY) -> None:
-    """Stream the feed's bad rows, with their reason, into a quarantine table (exactly once)."""
-    rejected = (feed_mod.classify(feed_rows_stream(spark, data_dir, delay))
-                .where(F.col("reason").isNotNull())
-                .select("feed_offset", "arrived_at", "value", "reason")
-                .dropDuplicates(["feed_offset", "arrived_at"]))
-    writer = (rejected.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/table"))
-    state.run_to_end(spark, writer)
+    def take(batch: DataFrame, batch_id: int) -> None:
+        rows = intake.new_rows(batch, batch_id, seen).persist()
+        try:
+            bad = rows.where(F.col("reason").isNotNull()).select("feed_offset", "arrived_at", "value", "reason")
+            state.write_batch_once(bad, f"{root}/quarantine", batch_id)
+            store(rows.where(F.col("reason").isNull()).select(*feed_mod.POST_COLUMNS), batch_id)
+            intake.remember(rows, batch_id, seen)
+        finally:
+            rows.unpersist()
 
+    return source.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/checkpoint")
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/table")
 
+def feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feed table as a stream."""
+    return read_table_stream(spark, data_dir, "feed_messages")
 
-# ---------------------------------------------------------------- windowed leaderboards
 
-def _window_stats(occ: DataFrame, length: str, slide: str) -> DataFrame:
-    return (occ.groupBy(F.window("ts", length, slide).alias("window"), "hashtag")
-            .agg(F.count(F.lit(1)).alias("hashtag_count"),
-                 F.sum("rounded").alias("hashtag_sentiment_score")))
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The bad rows that a feed stream has set aside in its ``quarantine`` folder."""
+    return state.read_batches(spark, root, QUARANTINE_SCHEMA)
 
 
-def _flatten_stats(df: DataFrame) -> DataFrame:
-    return df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                     "hashtag", F.col("hashtag_count").cast("bigint"),
-                     F.col("hashtag_sentiment_score").cast("bigint"))
+# ---------------------------------------------------------------- windowed leaderboards
 
+def _occurrences(posts: DataFrame, lexicon: Lexicon, ts: str) -> DataFrame:
+    return L.tag_occurrences(posts.where(F.col(ts).isNotNull()), lexicon, keep=(ts,)).withColumnRenamed(ts, "ts")
 
-def _state_stats(state_rows: DataFrame) -> DataFrame:
-    # Key (window, hashtag), then the aggregation buffers in declaration order: count, then sum.
-    cols = state_rows.columns
-    if len(cols) != 4:
-        raise RuntimeError(f"unexpected state layout of the window aggregation: {cols}")
-    return state_rows.select(F.col("window.start").alias("window_start"),
-                             F.col("window.end").alias("window_end"), "hashtag",
-                             F.col(cols[2]).cast("bigint").alias("hashtag_count"),
-                             F.col(cols[3]).cast("bigint").alias("hashtag_sentiment_score"))
 
+def _window_writer(source: DataFrame, root: str, lexicon: Lexicon, select: Select, k: int | None,
+                   ts: str = "arrived_at", pane: str = W.PANE):
+    boards = Leaderboards(root, k, pane, correct=ts == "created_at")
+    return feed_writer(source, root, lambda posts, batch_id: boards.add(_occurrences(select(posts), lexicon, ts), batch_id))
 
-def _report(top: DataFrame) -> DataFrame:
-    return top.select("window_start", "window_end", T.report_header(F.col("window_end")).alias("header"),
-                      "rank", "hashtag", "hashtag_count", "hashtag_sentiment_score")
 
+def _feed_window_job(spark: SparkSession, data_dir: str, name: str, select: Select, lexicon: str, k: int | None,
+                     params: tuple, ts: str = "arrived_at") -> DataFrame:
+    root = job_dir(spark, name, data_dir, lexicon, k, params)
+    lx = load_lexicon(spark, data_dir, lexicon)           # loaded and validated once
+    state.run_to_end(_window_writer(feed_source(spark, data_dir), root, lx, select, k, ts))
+    stats = leaderboards.windows(spark, root)
+    return stats if k is None else W.windowed_top(stats, k)
 
-def _window_writer(occ: DataFrame, root: str, k: int | None, report: bool, length: str, slide: str):
-    out_root, checkpoint = f"{root}/output", f"{root}/checkpoint"
 
-    def shape(stats: DataFrame) -> DataFrame:
-        if k is None:
-            return stats
-        top = W.windowed_top(stats, k)
-        return _report(top) if report else top
+def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The leaderboards that a running (or stopped) stream under ``root`` has announced."""
+    return leaderboards.announced(spark, root)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch_once(shape(_flatten_stats(batch)), out_root, batch_id)
 
-    writer = (_window_stats(occ, length, slide).writeStream.outputMode("append")
-              .foreachBatch(emit).option("checkpointLocation", checkpoint))
-    schema = WINDOW_STATS_SCHEMA if k is None else (REPORT_SCHEMA if report else LEADERBOARD_SCHEMA)
-    return writer, shape, schema
+def _follow(spark: SparkSession, data_dir: str, root: str, select: Select, source: DataFrame | None, trigger: str,
+            lexicon: str, k: int):
+    lx = load_lexicon(spark, data_dir, lexicon)
+    source = feed_source(spark, data_dir) if source is None else source
+    return state.start(_window_writer(source, root, lx, select, k), trigger)
 
 
-def run_window_stream(occ: DataFrame, root: str, k: int | None = 10, report: bool = False,
-                      length: str = W.WINDOW_LENGTH, slide: str = W.WINDOW_SLIDE,
-                      processing_time: str | None = None, conf: dict | None = None) -> DataFrame:
-    """Run a windowed hashtag aggregation over occurrences (``ts``, hashtag, rounded).
+def follow_windowed_top_hashtags(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None,
+                                 trigger: str = W.WINDOW_SLIDE, lexicon: str = DEFAULT_LEXICON, k: int = 10):
+    """Start the analyzer as a stream that runs until stopped: every ``trigger`` it writes
+    the leaderboards of the windows that closed.
 
-    With ``k`` each closed window's top k is written once (as a report with a
-    header when ``report``); with ``k=None`` all of its (window, hashtag) rows
-    are. Returns the final result: emitted windows plus the still-open ones.
+    ``source`` is any streaming DataFrame with ``feed_offset``, ``arrived_at`` and
+    ``value``, such as one read from Kafka; by default it is the stored feed table.
+    Returns the running query; read its output with ``emitted_windows(spark, root)``.
+    Starting again with the same ``root`` resumes where the stream stopped.
     """
-    spark = occ.sparkSession
-    writer, shape, schema = _window_writer(occ, root, k, report, length, slide)
-    state.run_to_end(spark, writer, processing_time, conf)
-    return state.snapshot(spark, f"{root}/checkpoint", f"{root}/output", schema,
-                          lambda s: shape(_state_stats(s)))
-
-
-def emitted_windows(spark: SparkSession, root: str, schema: str = LEADERBOARD_SCHEMA) -> DataFrame:
-    """The windows a running (or stopped) windowed stream under ``root`` has emitted so far."""
-    committed = state.last_committed_batch(spark, f"{root}/checkpoint")
-    return state.read_batches(spark, f"{root}/output", schema, committed)
-
+    return _follow(spark, data_dir, root, lambda p: p, source, trigger, lexicon, k)
 
-def _post_occurrences(stream: DataFrame, lexicon: Lexicon, ts: str = "arrived_at") -> DataFrame:
-    occ = L.tag_occurrences(stream, lexicon, keep=(ts,))
-    return occ.withColumnRenamed(ts, "ts")
 
+def follow_keyword_trends(spark: SparkSession, data_dir: str, root: str, terms: Sequence[str] = S.DEFAULT_TRACK_TERMS,
+                          source: DataFrame | None = None, trigger: str = W.WINDOW_SLIDE,
+                          lexicon: str = DEFAULT_LEXICON, k: int = 10):
+    """As ``follow_windowed_top_hashtags``, for posts that mention a tracked keyword."""
+    terms = tuple(terms)
+    return _follow(spark, data_dir, root, lambda p: S.track_filter(p, terms), source, trigger, lexicon, k)
 
-def _feed_window_job(spark: SparkSession, data_dir: str, name: str, select, lexicon: str, k: int | None,
-                     params: tuple, report: bool = False, processing_time: str | None = None) -> DataFrame:
-    root = job_dir(spark, name, data_dir, lexicon, k, params)
-    lx = load_lexicon(spark, data_dir, lexicon)           # loaded and validated once
-    start_quarantine(spark, data_dir, f"{root}/quarantine")
-    occ = _post_occurrences(select(posts_stream(spark, data_dir)), lx)
-    return run_window_stream(occ, root, k, report, processing_time=processing_time)
 
+def follow_location_trends(spark: SparkSession, data_dir: str, root: str, langs: Sequence[str] = S.DEFAULT_LANGS,
+                           boxes: Sequence[Sequence[float]] = (S.DEFAULT_BOX,), terms: Sequence[str] = S.DEFAULT_TERMS,
+                           combine: str = "all", source: DataFrame | None = None, trigger: str = W.WINDOW_SLIDE,
+                           lexicon: str = DEFAULT_LEXICON, k: int = 10):
+    """As ``follow_windowed_top_hashtags``, for posts in a language and an area."""
+    return _follow(spark, data_dir, root, lambda p: S.feed_filter(p, langs, boxes, terms, combine), source, trigger, lexicon, k)
 
-def follow_windowed_top_hashtags(spark: SparkSession, data_dir: str, root: str, trigger: str = W.WINDOW_SLIDE,
-                                 lexicon: str = DEFAULT_LEXICON, k: int = 10) -> list:
-    """Start the analyzer as a long-running stream: every ``trigger`` it writes the
-    leaderboards of the windows that closed, and bad messages go to quarantine.
 
-    Returns the running queries (leaderboards, quarantine); read the output so
-    far with ``emitted_windows(spark, root)``. Restarting with the same ``root``
-    resumes where the stream stopped.
-    """
-    lx = load_lexicon(spark, data_dir, lexicon)
-    rejected = (feed_mod.classify(feed_rows_stream(spark, data_dir))
-                .where(F.col("reason").isNotNull())
-                .select("feed_offset", "arrived_at", "value", "reason")
-                .dropDuplicates(["feed_offset", "arrived_at"]))
-    quarantine = state.start(spark, rejected.writeStream.format("parquet").outputMode("append")
-                             .option("checkpointLocation", f"{root}/quarantine/checkpoint")
-                             .option("path", f"{root}/quarantine/table"), trigger)
-    occ = _post_occurrences(posts_stream(spark, data_dir), lx)
-    writer, _, _ = _window_writer(occ, root, k, False, W.WINDOW_LENGTH, W.WINDOW_SLIDE)
-    return [state.start(spark, writer, trigger), quarantine]
+def follow_follower_trends(spark: SparkSession, data_dir: str, root: str, account: str | None = None,
+                           cap: int = S.DEFAULT_CAP, source: DataFrame | None = None, trigger: str = W.WINDOW_SLIDE,
+                           lexicon: str = DEFAULT_LEXICON, k: int = 10):
+    """As ``follow_windowed_top_hashtags``, for posts written by an account's followers."""
+    ids = resolve_followers(spark, data_dir, account, cap, root)
+    return _follow(spark, data_dir, root, lambda p: S.follower_filter(p, ids), source, trigger, lexicon, k)
 
 
 def windowed_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
@@ -193,7 +149,7 @@ def windowed_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEF
 def leaderboard_report(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
                        k: int = 10) -> DataFrame:
     """Each closed window's leaderboard with a day-first header, appended once per window."""
-    return _feed_window_job(spark, data_dir, "leaderboard_report", lambda p: p, lexicon, k, (), report=True)
+    return leaderboards.with_header(_feed_window_job(spark, data_dir, "leaderboard_report", lambda p: p, lexicon, k, ()))
 
 
 def sliding_window(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
@@ -223,6 +179,7 @@ def resolve_followers(spark: SparkSession, data_dir: str, account: str | None, c
     stored = sinks.latest_run(spark, f"{root}/followers")
     if stored is not None:
         return spark.read.parquet(stored)
+    account = account if account is not None else most_followed_account(spark, data_dir)
     ids = follower_ids(spark, data_dir, account, cap).select("follower_id").distinct()
     return sinks.write_table(ids, f"{root}/followers")
 
@@ -242,62 +199,75 @@ def micro_batch(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXIC
     """Per 5-second arrival pane and hashtag: counts and sentiment, on a 5-second trigger."""
     root = job_dir(spark, "micro_batch", data_dir, lexicon, interval)
     lx = load_lexicon(spark, data_dir, lexicon)
-    occ = _post_occurrences(posts_stream(spark, data_dir, ("text",)), lx)
-    panes = run_window_stream(occ, root, None, length=interval, slide=interval, processing_time=interval)
-    return panes.select(F.col("window_start").alias("pane_start"), F.col("window_end").alias("pane_end"),
-                        "hashtag", "hashtag_count", "hashtag_sentiment_score")
+    state.run_to_end(_window_writer(feed_source(spark, data_dir), root, lx, lambda p: p, None, pane=interval), interval)
+    return leaderboards.panes(spark, root)
 
 
-def event_time_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10,
-                      delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Windowed leaderboard keyed on creation time, with a watermark on it."""
-    root = job_dir(spark, "event_time_trends", data_dir, lexicon, k, delay)
-    lx = load_lexicon(spark, data_dir, lexicon)
-    raw = read_table_stream(spark, data_dir, "feed_messages")
-    created = (feed_mod.parse_posts(raw).select("feed_offset", "created_at", "text")
-               .where(F.col("created_at").isNotNull())
-               .withWatermark("created_at", delay)
-               .dropDuplicates(["feed_offset", "created_at"]))
-    occ = _post_occurrences(created, lx, ts="created_at")
-    return run_window_stream(occ, root, k)
+def event_time_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """Windowed leaderboard keyed on creation time; late posts correct windows already written."""
+    return _feed_window_job(spark, data_dir, "event_time_trends", lambda p: p, lexicon, k, (), ts="created_at")
 
 
-def line_stream_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10,
-                       delay: str = WATERMARK_DELAY) -> DataFrame:
+def line_stream_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """The analyzer alone: windowed leaderboard over a stream of plain text lines."""
-    root = job_dir(spark, "line_stream_trends", data_dir, lexicon, k, delay)
+    root = job_dir(spark, "line_stream_trends", data_dir, lexicon, k)
     lx = load_lexicon(spark, data_dir, lexicon)
-    lines = (read_table_stream(spark, data_dir, "text_lines").withWatermark("received_at", delay)
-             .select(F.col("received_at").alias("ts"), F.col("line").alias("text")))
-    occ = L.tag_occurrences(lines, lx, keep=("ts",), by_line=False)
-    return run_window_stream(occ, root, k)
+    boards = Leaderboards(root, k)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(F.col("line_seq").alias("feed_offset"), F.col("received_at").alias("ts"), F.col("line").alias("text"))
+        boards.add(L.tag_occurrences(lines, lx, keep=("ts",), by_line=False), batch_id)
+
+    state.run_to_end(read_table_stream(spark, data_dir, "text_lines").writeStream.foreachBatch(take)
+                     .option("checkpointLocation", f"{root}/checkpoint"))
+    return W.windowed_top(leaderboards.windows(spark, root), k)
+
 
+def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """Windowed leaderboard after dropping replays: each post id counts once, at its earliest arrival.
 
-def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10,
-                        remember_ms: int = DEFAULT_REMEMBER_MS) -> DataFrame:
-    """Windowed leaderboard after dropping replays: each post id counts once, at its earliest arrival."""
-    root = job_dir(spark, "stream_dedup_trends", data_dir, lexicon, k, remember_ms)
+    Every batch stores its earliest delivery of each id with the tags it counts, so a
+    replay in any later batch meets the deliveries stored before.
+    """
+    root = job_dir(spark, "stream_dedup_trends", data_dir, lexicon, k)
     lx = load_lexicon(spark, data_dir, lexicon)
-    start_quarantine(spark, data_dir, f"{root}/quarantine")
-    kept = earliest_deliveries(posts_stream(spark, data_dir, ("tweet_id", "text")), remember_ms)
-    return run_window_stream(_post_occurrences(kept, lx), root, k, conf=STATE_PROVIDER)
+    tags = "tags ARRAY<STRUCT<hashtag: STRING, rounded: BIGINT>>"
+    place = ("arrived_at", "feed_offset")
+
+    def earliest(deliveries: DataFrame) -> DataFrame:
+        first = deliveries.where("tweet_id is not null").groupBy("tweet_id").agg(F.min(F.struct(*place, "tags")).alias("first"))
+        return first.select("tweet_id", "first.*").unionByName(deliveries.where("tweet_id is null"))
+
+    def store(posts: DataFrame, batch_id: int) -> None:
+        tagged = L.tagged_posts(posts, lx, ("tweet_id", *place))
+        state.write_batch_once(earliest(tagged), f"{root}/deliveries", batch_id)
+
+    state.run_to_end(feed_writer(feed_source(spark, data_dir), root, store))
+    kept = earliest(state.read_batches(spark, f"{root}/deliveries", f"tweet_id BIGINT, arrived_at TIMESTAMP, feed_offset BIGINT, {tags}"))
+    occurrences = kept.select(F.col("arrived_at").alias("ts"), F.inline("tags"))
+    return W.windowed_top(W.sliding_stats(occurrences, "ts"), k)
 
 
 # ---------------------------------------------------------------- relays and sources
 
-def _relay(spark: SparkSession, data_dir: str, name: str, select, params: tuple) -> DataFrame:
-    root = job_dir(spark, name, data_dir, params)
-    start_quarantine(spark, data_dir, f"{root}/quarantine")
-    writer = (select(posts_stream(spark, data_dir)).select("text").writeStream.format("text").outputMode("append")
-              .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/lines"))
-    state.run_to_end(spark, writer)
-    return read_text_lines(spark, f"{root}/lines")
+def _relay(spark: SparkSession, data_dir: str, root: str, select: Select, log: bool = False) -> DataFrame:
+    """Write the selected posts' texts as lines, with ``log`` also their display lines."""
+    def store(posts: DataFrame, batch_id: int) -> None:
+        kept = select(posts)
+        state.write_batch_once(kept.select("text"), f"{root}/lines", batch_id, "text")
+        if log:
+            shown = T.display_line(F.col("created_at"), F.col("screen_name"), F.col("text")).alias("display")
+            state.write_batch_once(kept.select("feed_offset", shown), f"{root}/display", batch_id)
+
+    state.run_to_end(feed_writer(feed_source(spark, data_dir), root, store))
+    folders = state.batch_folders(spark, f"{root}/lines")
+    return read_text_lines(spark, folders) if folders else spark.createDataFrame([], "line STRING")
 
 
 def keyword_relay(spark: SparkSession, data_dir: str, terms: Sequence[str] = S.DEFAULT_TRACK_TERMS) -> DataFrame:
     """Forward the texts of posts that mention a keyword as newline-framed lines."""
     terms = tuple(terms)
-    return _relay(spark, data_dir, "keyword_relay", lambda p: S.track_filter(p, terms), terms)
+    return _relay(spark, data_dir, job_dir(spark, "keyword_relay", data_dir, terms), lambda p: S.track_filter(p, terms))
 
 
 def location_relay(spark: SparkSession, data_dir: str, langs: Sequence[str] = S.DEFAULT_LANGS,
@@ -305,8 +275,8 @@ def location_relay(spark: SparkSession, data_dir: str, langs: Sequence[str] = S.
                    combine: str = "all") -> DataFrame:
     """Forward the texts of posts selected by language, area and term as lines."""
     params = (tuple(langs), tuple(tuple(b) for b in boxes), tuple(terms), combine)
-    return _relay(spark, data_dir, "location_relay", lambda p: S.feed_filter(p, langs, boxes, terms, combine),
-                  params)
+    return _relay(spark, data_dir, job_dir(spark, "location_relay", data_dir, params),
+                  lambda p: S.feed_filter(p, langs, boxes, terms, combine))
 
 
 def follower_relay(spark: SparkSession, data_dir: str, account: str | None = None,
@@ -315,23 +285,13 @@ def follower_relay(spark: SparkSession, data_dir: str, account: str | None = Non
     account = account if account is not None else most_followed_account(spark, data_dir)
     root = job_dir(spark, "follower_relay", data_dir, (account, cap))
     ids = resolve_followers(spark, data_dir, account, cap, root)
-
-    def select(stream: DataFrame) -> DataFrame:
-        return S.follower_filter(stream, ids)
-
-    log = (select(posts_stream(spark, data_dir))
-           .select("feed_offset", T.display_line(F.col("created_at"), F.col("screen_name"),
-                                                 F.col("text")).alias("display")))
-    state.run_to_end(spark, log.writeStream.format("parquet").outputMode("append")
-                     .option("checkpointLocation", f"{root}/display/checkpoint")
-                     .option("path", f"{root}/display/table"))
-    return _relay(spark, data_dir, "follower_relay", select, (account, cap))
+    return _relay(spark, data_dir, root, lambda p: S.follower_filter(p, ids), log=True)
 
 
 def line_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured text lines read as a stream into a table, each line exactly once."""
     root = job_dir(spark, "line_stream_source", data_dir)
     lines = read_table_stream(spark, data_dir, "text_lines")
-    state.run_to_end(spark, lines.writeStream.format("parquet").outputMode("append")
+    state.run_to_end(lines.writeStream.format("parquet").outputMode("append")
                      .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/table"))
     return spark.read.parquet(f"{root}/table").select("line_seq", "received_at", "line")

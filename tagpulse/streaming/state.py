@@ -1,129 +1,67 @@
-"""Exactly-once batch outputs and final snapshots of windowed streams.
-
-``foreachBatch`` outputs are written once per batch id: a batch whose output
-is already complete is skipped when Spark replays it after a failure, and an
-unfinished attempt is left aside (never deleted) and ignored by readers.
-
-A windowed aggregation in append mode emits a window only once the
-watermark passes its end, so at the end of a finite input the last windows
-are still open in the state store. ``snapshot`` combines the emitted
-windows of all committed batches with the open windows read from the state
-store at the same batch, which is the complete result over the input read so
-far -- without closing, re-emitting or deleting anything, so the stream can
-still be resumed later.
+"""Outputs written once per micro-batch, and running a stream.
+
+Spark may run a micro-batch again after a failure, with the same input and id. A
+batch whose output is already complete is then skipped; an unfinished attempt is left
+aside and ignored by readers.
 """
 
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagpulse.sources import fs
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
+def _complete(spark: SparkSession, root: str, batch: str = "*") -> dict[str, str]:
+    """Batch folder name -> its first complete attempt, found in one listing."""
+    _, pattern, file_system = fs.hadoop_fs(spark, f"{root.rstrip('/')}/batch_id={batch}/attempt-*/_SUCCESS")
+    found: dict[str, str] = {}
+    for status in file_system.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        name = attempt.getParent().getName()
+        found[name] = min(found.get(name, attempt.toString()), attempt.toString())
+    return found
 
 
-def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
-    done = sorted(p for p in fs.children(spark, batch_dir)
-                  if fs.name(p).startswith("attempt-") and fs.is_complete(spark, p))
-    return done[0] if done else None
+def write_batch_once(df: DataFrame, root: str, batch_id: int, file_format: str = "parquet") -> None:
+    """Write one micro-batch's rows unless a complete output for this batch id exists."""
+    batch = f"{batch_id:012d}"
+    if not _complete(df.sparkSession, root, batch):
+        df.write.mode("errorifexists").format(file_format).save(f"{root.rstrip('/')}/batch_id={batch}/attempt-{uuid.uuid4().hex}")
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows unless a complete output for this batch id exists."""
-    batch_dir = _batch_dir(root, batch_id)
-    if _complete_attempt(df.sparkSession, batch_dir) is not None:
-        return
-    df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt-{uuid.uuid4().hex}")
-
-
-def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None) -> DataFrame:
-    """Rows written by ``write_batch_once`` for batch ids up to ``upto``."""
-    paths = []
-    if upto is not None:
-        for batch_dir in fs.children(spark, root):
-            label = fs.name(batch_dir)
-            if label.startswith("batch_id=") and int(label.split("=")[1]) <= upto:
-                attempt = _complete_attempt(spark, batch_dir)
-                if attempt:
-                    paths.append(attempt)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*sorted(paths))
-
-
-def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
-    ids = [int(fs.name(p)) for p in fs.children(spark, f"{checkpoint.rstrip('/')}/commits") if fs.name(p).isdigit()]
-    return max(ids) if ids else None
-
-
-def aggregation_state(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame | None:
-    """Rows of the streaming aggregation's state (key and buffer fields, flattened)."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    row = meta.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
-    if row is None:
-        return None
-    state = (spark.read.format("statestore").option("operatorId", row["operatorId"])
-             .option("batchId", batch_id).load(checkpoint))
-    return state.select("key.*", "value.*")
-
-
-@contextmanager
-def session_conf(spark: SparkSession, conf: dict | None):
-    """Session settings needed only while a query starts (it keeps a copy)."""
-    old = {k: spark.conf.get(k, None) for k in (conf or {})}
-    for k, v in (conf or {}).items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
-def start(spark: SparkSession, writer, processing_time: str, conf: dict | None = None):
+def batch_folders(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The complete output folder of every batch (or of those with an id below ``before``)."""
+    return [path for name, path in sorted(_complete(spark, root).items())
+            if before is None or int(name.split("=")[1]) < before]
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows written by ``write_batch_once``; none if nothing was."""
+    paths = batch_folders(spark, root, before)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def start(writer, trigger: str):
     """Start a stream on a processing-time trigger and return it running."""
-    with session_conf(spark, conf):
-        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(processingTime=trigger).start()
 
 
-def run_to_end(spark: SparkSession, writer, processing_time: str | None = None, conf: dict | None = None):
+def run_to_end(writer, trigger: str | None = None):
     """Start a stream and run it until the input available now is processed.
 
-    With ``processing_time`` the query runs on that trigger (as it would in
-    production) and is stopped once everything available has been processed;
-    otherwise it uses the ``availableNow`` trigger and ends by itself.
+    With ``trigger`` the query runs at that interval, as it would in production, and is
+    stopped once everything available has been processed; otherwise it ends by itself.
     """
-    if processing_time:
-        query = start(spark, writer, processing_time, conf)
+    if trigger:
+        query = start(writer, trigger)
         query.processAllAvailable()
         query.stop()
     else:
-        with session_conf(spark, conf):
-            query = writer.trigger(availableNow=True).start()
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def snapshot(spark: SparkSession, checkpoint: str, out_root: str, schema: str,
-             open_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Emitted rows of all committed batches plus ``open_rows(state)`` of the open windows."""
-    committed = last_committed_batch(spark, checkpoint)
-    emitted = read_batches(spark, out_root, schema, committed)
-    if committed is None:
-        return emitted
-    state = aggregation_state(spark, checkpoint, committed)
-    if state is None:
-        return emitted
-    return emitted.unionByName(open_rows(state))

@@ -95,3 +95,8 @@ def test_selection_jobs_on_tables(spark, sf001):
     assert posts.where(F.col("lon").isNull()).count() == 0
     anyp = P.feed_filter(spark, sf001, combine="any")
     assert anyp.count() >= posts.count()
+
+
+def test_boundaries_hold_for_terms_of_other_alphabets(spark):
+    kept = {r["text"] for r in S.track_filter(_texts(spark, ["мир", "#Мир!", "мирx", "_мир"]), ["мир"]).collect()}
+    assert kept == {"мир", "#Мир!"}

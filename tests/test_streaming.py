@@ -7,11 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
 
 from helpers import bag, spark_bag
+from tagpulse.functions import scoring
 from tagpulse.plans import windows as batch
+from tagpulse.session import job_dir
 from tagpulse.streaming import jobs
 
 T0 = dt.datetime(2024, 1, 1)
@@ -79,7 +82,6 @@ def test_sliding_window_counts_each_occurrence_twelve_times(spark, feed_dir):
 
 def test_quarantine_stream_keeps_bad_rows(spark, feed_dir):
     jobs.windowed_top_hashtags(spark, feed_dir)
-    from tagpulse.session import job_dir
     root = job_dir(spark, "windowed_top_hashtags", feed_dir, "base.json", 10, ())
     bad = jobs.read_quarantine(spark, f"{root}/quarantine").collect()
     assert [(r["feed_offset"], r["reason"]) for r in bad] == [(99, "non_string_text")]
@@ -93,18 +95,95 @@ def test_report_and_panes(spark, feed_dir):
     assert panes == spark_bag(batch.micro_batch(spark, feed_dir))
 
 
-def test_event_time_stream_drops_posts_behind_the_watermark(spark, tmp_path):
+def test_late_post_corrects_an_event_time_window(spark, tmp_path):
     folder = str(tmp_path / "late")
     _write_lexicon(spark, folder)
     _write_feed(spark, folder, _rows([(0, "good #a"), (100, "bad #b")]))
     jobs.event_time_trends(spark, folder)
-    # A post created long before the watermark arrives in a later batch.
-    late_created = T0 + dt.timedelta(seconds=1)
-    late = [(500, T0 + dt.timedelta(seconds=300), _msg(500, late_created, "vile #late"))]
+    # A post created at the start arrives in a later batch, long after its window was written.
+    late = [(500, T0 + dt.timedelta(seconds=300), _msg(500, T0 + dt.timedelta(seconds=1), "vile #late"))]
     _write_feed(spark, folder, late, mode="append")
-    result = jobs.event_time_trends(spark, folder).collect()
-    assert "#late" not in {r["hashtag"] for r in result}
-    assert {r["hashtag"] for r in result} == {"#a", "#b"}
+    result = spark_bag(jobs.event_time_trends(spark, folder))
+    assert result == spark_bag(batch.event_time_trends(spark, folder))
+    told = jobs.emitted_windows(spark, job_dir(spark, "event_time_trends", folder, "base.json", 10, ())).collect()
+    assert {r["hashtag"] for r in told if r["window_start"] == T0} == {"#a", "#late"}
+
+
+@pytest.fixture()
+def one_file_a_batch(spark):
+    spark.conf.set("spark.tagpulse.maxFilesPerTrigger", "1")
+    yield
+    spark.conf.unset("spark.tagpulse.maxFilesPerTrigger")
+
+
+def test_no_row_is_too_late(spark, tmp_path, one_file_a_batch):
+    """Files out of arrival order, one per micro-batch, and a late file after a first run."""
+    folder = str(tmp_path / "unordered")
+    _write_lexicon(spark, folder)
+    copies = _rows([(9000, "good #now"), (9001, "win #now")], start=50)
+    _write_feed(spark, folder, copies)
+    _write_feed(spark, folder, copies[:1] + _rows([(10, "bad #old")], start=10) + [(11, T0, "not a message")], mode="append")
+    names = ("windowed_top_hashtags", "sliding_window", "micro_batch", "leaderboard_report", "event_time_trends",
+             "stream_dedup_trends")
+    for late in (False, True):
+        if late:
+            _write_feed(spark, folder, _rows([(2, "vile #late")], start=2) + [(3, T0, "{}")], mode="append")
+        for name in names:
+            assert spark_bag(getattr(jobs, name)(spark, folder)) == spark_bag(getattr(batch, name)(spark, folder)), name
+        lines = sorted(r["line"] for r in jobs.keyword_relay(spark, folder, ("old", "late", "now")).collect())
+        assert lines == sorted(["good #now", "win #now", "bad #old"] + ["vile #late"] * late)
+        root = job_dir(spark, "windowed_top_hashtags", folder, "base.json", 10, ())
+        bad = [r["feed_offset"] for r in jobs.read_quarantine(spark, f"{root}/quarantine").collect()]
+        assert sorted(bad) == [3] * late + [11]
+
+
+def test_replay_in_a_later_batch_counts_once(spark, tmp_path, one_file_a_batch):
+    folder = str(tmp_path / "replayed")
+    _write_lexicon(spark, folder)
+    first = _msg(1, T0, "good #a")
+    _write_feed(spark, folder, [(5, T0 + dt.timedelta(days=3), first)])
+    _write_feed(spark, folder, [(9, T0 + dt.timedelta(seconds=3), first)], mode="append")
+    got = jobs.stream_dedup_trends(spark, folder).collect()
+    assert len(got) == 12 and {r["hashtag_count"] for r in got} == {1}
+    assert max(r["window_start"] for r in got) == T0
+
+
+def test_large_lexicons_give_the_same_rows(spark, feed_dir, monkeypatch):
+    folder = feed_dir
+    rows = [(i, T0 + dt.timedelta(seconds=i), line) for i, line in enumerate(["good #a bad", "#b", "", "win #a"])]
+    spark.createDataFrame(rows, "line_seq bigint, received_at timestamp, line string").write.parquet(f"{folder}/text_lines.parquet")
+    names = ("windowed_top_hashtags", "line_stream_trends")
+    expected = {name: spark_bag(getattr(batch, name)(spark, folder)) for name in names}
+    monkeypatch.setattr(scoring, "INLINE_LIMIT", 2)
+    for name in names:
+        assert sum(expected[name].values()) > 0
+        assert spark_bag(getattr(batch, name)(spark, folder)) == expected[name]
+        assert spark_bag(getattr(jobs, name)(spark, folder)) == expected[name]
+
+
+def test_listed_posts_are_those_a_watermark_stream_drops(spark, tmp_path):
+    """One file per batch through Spark's own watermark, against the computed list."""
+    folder = str(tmp_path / "watermark")
+    created = [[0, 5], [100, 3], [4, 99], [200, 101, 80], [150, 95, 60, 201], [300, 185, 195]]
+    schema = "feed_offset bigint, created_at timestamp"
+    posts, offset = [], 0
+    for number, seconds in enumerate(created):
+        rows = []
+        for s in seconds:
+            rows.append((offset, T0 + dt.timedelta(seconds=s)))
+            offset += 1
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)                       # files are taken in the order of their times
+        posts += [(number, *row) for row in rows]
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+              .withWatermark("created_at", "10 seconds").dropDuplicates(["feed_offset", "created_at"]))
+    kept = str(tmp_path / "kept")
+    stream.writeStream.format("parquet").option("path", kept).option("checkpointLocation", str(tmp_path / "c")) \
+        .trigger(availableNow=True).start().awaitTermination()
+    missing = set(range(offset)) - {r["feed_offset"] for r in spark.read.parquet(kept).collect()}
+    frame = spark.createDataFrame([(b, o, o, c, c) for b, o, c in posts],
+                                  "_batch bigint, feed_offset bigint, tweet_id bigint, created_at timestamp, arrived_at timestamp")
+    assert {r["feed_offset"] for r in batch.late_posts(frame, 10).collect()} == missing != set()
 
 
 def test_relays_write_lines_once(spark, feed_dir):
@@ -154,7 +233,6 @@ def test_follower_stream_matches_batch_where_followers_exist(spark, data_root):
 
 def test_streams_match_batch_on_odd_rows(spark, odd):
     from tagpulse.plans import ingest
-    from tagpulse.session import job_dir
     assert spark_bag(jobs.windowed_top_hashtags(spark, odd)) == spark_bag(batch.windowed_top_hashtags(spark, odd))
     assert spark_bag(jobs.location_trends(spark, odd)) == spark_bag(batch.location_trends(spark, odd))
     assert spark_bag(jobs.event_time_trends(spark, odd)) == spark_bag(batch.event_time_trends(spark, odd))
@@ -171,21 +249,33 @@ def test_relay_lines_are_the_split_texts(spark, odd):
     assert spark_bag(jobs.location_relay(spark, odd)) == spark_bag(expected)
 
 
-def test_long_running_analyzer_emits_closed_windows(spark, feed_dir, tmp_path):
+FOLLOWERS = "page_id bigint, account string, page_no int, fetched_at timestamp, next_cursor bigint, ids array<bigint>"
+
+
+@pytest.mark.parametrize("follow,select", [
+    (jobs.follow_windowed_top_hashtags, {}),
+    (jobs.follow_keyword_trends, {"terms": ("good", "okay")}),
+    (jobs.follow_location_trends, {"boxes": ((-180, -90, 180, 90),), "combine": "any"}),
+    (jobs.follow_follower_trends, {"account": "ann"})])
+def test_long_running_streams_start_resume_and_stop(spark, feed_dir, tmp_path, follow, select):
+    spark.createDataFrame([(1, "ann", 0, T0, 0, [7])], FOLLOWERS).write.parquet(f"{feed_dir}/follower_pages.parquet")
     root = str(tmp_path / "live")
-    queries = jobs.follow_windowed_top_hashtags(spark, feed_dir, root, trigger="1 second")
-    try:
-        for q in queries:
-            q.processAllAvailable()
-    finally:
-        for q in queries:
-            q.stop()
-    emitted = spark_bag(jobs.emitted_windows(spark, root))
-    final = spark_bag(batch.windowed_top_hashtags(spark, feed_dir))
-    # Every emitted window is final; the windows still open are the last ones.
-    assert emitted and emitted <= final
-    open_ends = {r[1] for r in final.elements()} - {r[1] for r in emitted.elements()}
-    assert all(end > max(r[1] for r in emitted.elements()) for end in open_ends)
+    source = jobs.feed_source(spark, feed_dir)
+    for more in ([], _rows(SECOND, start=50)):
+        if more:
+            _write_feed(spark, feed_dir, more, mode="append")
+        query = follow(spark, feed_dir, root, source=source, trigger="1 second", **select)
+        query.processAllAvailable()
+        query.stop()
+    told = jobs.emitted_windows(spark, root)
+    if follow is jobs.follow_keyword_trends:
+        final = batch.keyword_trends(spark, feed_dir, ("good", "okay"))
+    else:
+        final = batch.windowed_top_hashtags(spark, feed_dir)
+    told, final = spark_bag(told), spark_bag(final)
+    assert told and told <= final
+    last = max(r[1] for r in told.elements())
+    assert all(r[1] > last for r in (final - told).elements())     # only windows still open are missing
 
 
 def test_backlog_in_bounded_micro_batches(spark, tmp_path):

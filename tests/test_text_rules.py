@@ -123,3 +123,40 @@ def test_inlined_lexicon_survives_awkward_keys(spark):
     got = L.line_polarity(lines, lexicon).first()
     assert (got["matched"], got["polarity"]) == (1, 5.0)
     assert InlineScorer(lexicon).score_sql("t").count("WHEN") == 6   # one per distinct score, plus the miss test
+
+
+def test_times_are_utc_in_every_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist in New York on this day, and 05:30 and 06:30 show the same there in November.
+        times = [1710037800, 1730611800, 1730615400]
+        rows = spark.createDataFrame([(t,) for t in times], "t bigint").select(F.timestamp_seconds("t").alias("t"))
+        shown = rows.select(T.display_line(F.col("t"), F.lit("ann"), F.lit("hi")), T.report_header(F.col("t"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in shown] == [f"{d}, {c} ann hi" for d, c in (
+        ("03/10/2024", "02:30:00"), ("11/03/2024", "05:30:00"), ("11/03/2024", "06:30:00"))]
+    assert shown[0][1] == "-" * 18 + " 10/03/2024 02:30:00 " + "-" * 18
+
+
+def test_unreachable_keys_match_in_full(spark, tmp_path):
+    from tagpulse.plans import text as jobs
+    body = '{"good": 3, "good\\n": 1, "#tag": 2, "Loud": 2}'
+    spark.createDataFrame([("base.json", body)], "file_name string, body string").write.parquet(f"{tmp_path}/lexicon_files.parquet")
+    assert {r["word"] for r in jobs.unreachable_lexicon_keys(spark, str(tmp_path)).collect()} == {"good\n", "Loud"}
+
+
+def test_text_sink_replaces_its_earlier_files(spark, tmp_path):
+    from tagpulse.sources import sinks
+    folder = str(tmp_path / "out")
+    for texts in (["a", "b\r\nc"], ["d"]):
+        sinks.write_text_lines(spark.createDataFrame([(t,) for t in texts], "text string"), folder)
+        lines = sorted(r["line"] for r in sinks.read_text_lines(spark, folder).collect())
+        assert lines == [line for t in texts for line in t.split("\r\n")]
+
+
+def test_pairs_of_a_line_with_thousands_of_tags(spark):
+    from tagpulse.operators import aggregates as A
+    tags = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(5000)), lambda i: F.concat(F.lit("#"), i)).alias("tags"))
+    assert A.hashtag_cooccurrence(tags).count() == 5000 * 4999 // 2

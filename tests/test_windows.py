@@ -58,7 +58,8 @@ def test_watermark_drops_match_brute_force(spark, sf001):
     expected = set()
     for p in posts:
         b = micros(p["arrived_at"]) // 5_000_000
-        earlier = [v for k, v in latest.items() if k < b]
+        # Late rows meet the watermark that held before the previous batch.
+        earlier = [latest[k] for k in sorted(k for k in latest if k < b)[:-1]]
         if earlier and micros(p["created_at"]) <= micros(max(earlier)) - 10_000_000:
             expected.add(p["feed_offset"])
     got = {r["feed_offset"] for r in windows.watermark_dropped_posts(spark, sf001).collect()}
