@@ -133,6 +133,16 @@ def _compare(length: int):
     return compare
 
 
+def _compare_spread(rivals: DataFrame, length: int) -> DataFrame:
+    """As ``earlier``, for names with more pieces than one task should hold: their strings
+    are sent out one by one, each to be combined with its equals."""
+    places = F.sequence(F.lit(1), F.octet_length("piece") - length + 1)
+    strings = rivals.select("name", "content", "first_id", F.posexplode(
+        F.transform(places, lambda at: F.substring("piece", at, length))).alias("offset", "string"))
+    least = strings.groupBy("string").agg(F.min("first_id").alias("least"))
+    return strings.join(least, "string").where("least < first_id").select("name", "content", "offset")
+
+
 def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id``, ``mark`` (a hash of the text), ``start`` and ``end`` of byte ranges that are
     covered by strings of ``length`` bytes which also start in a document of a smaller id."""
@@ -177,19 +187,21 @@ def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     held = docs.mapInArrow(piece_rows(True), "name bigint, content bigint, doc_id bigint, piece binary")
     distinct = settle(held.groupBy("name", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
                                                           F.any_value("piece").alias("piece")))
-    contested = distinct.groupBy("name").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    rivals = distinct.join(contested.select("name"), "name")
+    contested = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
+    rivals = distinct.join(contested, "name")
     groups = max(1, -(-rivals.count() // GROUP))
-    inner = rivals.groupBy(F.pmod("name", F.lit(groups)).alias("part")).applyInPandas(
+    inner = rivals.where(F.col("rivals") <= GROUP).groupBy(F.pmod("name", F.lit(groups)).alias("part")).applyInPandas(
         _compare(length), "name bigint, content bigint, offset int")
+    inner = inner.union(_compare_spread(rivals.where(F.col("rivals") > GROUP), length))
     inner = inner.groupBy("name", "content").agg(F.collect_set("offset").alias("offsets"))
     known = settle(distinct.select("name", "content", "first_id", "last_id").join(inner, ["name", "content"], "left")
                    .where("first_id < last_id or offsets is not null").drop("last_id"))
     places = docs.mapInArrow(piece_rows(False), "name bigint, content bigint, doc_id bigint, mark bigint, start int, end int")
     met = places.join(known, ["name", "content"])
-    whole = met.where("first_id < doc_id").select("doc_id", "mark", "start", "end")
-    inside = met.where("first_id = doc_id and offsets is not null").select("doc_id", "mark", "start", F.explode("offsets").alias("offset"))
-    return whole.union(inside.selectExpr("doc_id", "mark", "start + offset as start", f"start + offset + {length} as end"))
+    # All of a piece if a smaller document has it, else the strings that one has in another piece.
+    inner = F.transform("offsets", lambda at: F.struct((F.col("start") + at).alias("start"), (F.col("start") + at + length).alias("end")))
+    covered = F.when(F.col("first_id") < F.col("doc_id"), F.array(F.struct("start", "end"))).otherwise(inner)
+    return met.select("doc_id", "mark", F.inline_outer(covered)).where("start is not null")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tagpulse.llm import substrings
 
@@ -41,7 +42,9 @@ def test_equal_strings_have_equal_names():
     assert len(substrings.names(data, 50)) == 351
 
 
-def test_equals_brute_force(spark, make_docs):
+@pytest.mark.parametrize("group", [substrings.GROUP, 1])
+def test_equals_brute_force(spark, make_docs, monkeypatch, group):
+    monkeypatch.setattr(substrings, "GROUP", group)
     rng = random.Random(7)
     letters = lambda n: "".join(rng.choices("abcdeé \n", k=n))
     shared = [letters(n) for n in (49, 50, 51, 60, 90, 200, 400)]
