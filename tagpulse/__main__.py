@@ -25,10 +25,12 @@ BATCH_JOBS = {
                 "account_follower_counts"],
     trends: ["hashtag_count", "hashtag_sentiment", "hashtag_outer_join", "top_hashtags", "hashtag_sql_view",
              "whole_tweet_trends", "language_top_hashtags", "area_top_hashtags", "account_top_hashtags",
-             "hashtag_reach", "hashtag_cooccurrence", "author_concentration"],
+             "hashtag_reach", "hashtag_cooccurrence", "author_concentration",
+             "hashtag_sentiment_drivers"],
     windows: ["micro_batch", "sliding_window", "windowed_top_hashtags", "leaderboard_report", "keyword_trends",
               "location_trends", "follower_trends", "event_time_trends", "stream_dedup_trends",
-              "line_stream_trends", "window_sentiment", "watermark_dropped_posts", "hashtag_velocity"],
+              "line_stream_trends", "window_sentiment", "watermark_dropped_posts", "hashtag_velocity",
+              "hashtag_sentiment_shift", "trending_episodes"],
     approx: ["approx_distinct_hashtags", "approx_hashtag_reach", "approx_heavy_hitters", "approx_windowed_top"],
 }
 STREAM_JOBS = ["windowed_top_hashtags", "leaderboard_report", "sliding_window", "micro_batch", "keyword_trends",

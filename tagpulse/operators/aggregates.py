@@ -94,3 +94,15 @@ def author_concentration(occurrences: DataFrame) -> DataFrame:
                     F.col("_top.user_id").alias("top_author"),
                     F.coalesce(F.col("_top.n"), F.lit(0)).cast("bigint").alias("top_author_occurrences"),
                     (F.coalesce(F.col("_top.n"), F.lit(0)) / F.col("occurrences")).alias("top_author_share")))
+
+
+def sentiment_drivers(matched: DataFrame) -> DataFrame:
+    """How much each scored word adds to the sentiment of the hashtags in its lines.
+
+    ``matched`` has a line's ``tags`` and ``words``. A word's share in its line's mean is
+    its score over the number of scored tokens; every occurrence of a tag meets it.
+    """
+    met = matched.select("words", F.explode("tags").alias("hashtag"))
+    met = met.select("hashtag", F.size("words").alias("n"), F.explode("words").alias("w"))
+    return met.groupBy("hashtag", F.col("w.word").alias("word"), F.col("w.score").alias("score")).agg(
+        F.count(F.lit(1)).alias("meetings"), F.sum(F.col("w.score") / F.col("n")).alias("contribution"))

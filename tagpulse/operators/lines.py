@@ -133,6 +133,21 @@ def tag_occurrences(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] =
     return tagged.select(*keep, F.inline("tags"))
 
 
+def matched_words(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Lines with a scored token: ``tags`` (hashtags, repeats kept) and ``words``, an array
+    of the scored tokens as (word, score)."""
+    tagged = lines.select("feed_offset", "line_no", text.tokens(F.col("line")).alias("_tokens")).withColumn(
+        "tags", text.hashtags(F.col("_tokens"))).where(F.size("tags") > 0)
+    if lexicon.size > scoring.INLINE_LIMIT:
+        tokens = tagged.select("feed_offset", "line_no", F.explode("_tokens").alias("token"))
+        words = lexicon_match(tokens.withColumn("token_no", F.lit(0)), lexicon)
+        found = words.groupBy("feed_offset", "line_no").agg(F.collect_list(F.struct("word", "score")).alias("words"))
+        return tagged.join(found, ["feed_offset", "line_no"]).select("tags", "words")
+    score = scoring.InlineScorer(lexicon).score_sql("_tok")
+    pairs = F.expr(f"filter(transform(_tokens, _tok -> named_struct('word', _tok, 'score', CAST({score} AS INT))), _p -> _p.score IS NOT NULL)")
+    return tagged.select("tags", pairs.alias("words")).where(F.size("words") > 0)
+
+
 def lines_with_plain_counts(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Lines with ``matched`` (all matched tokens), ``plain_tokens`` (tokens not
     starting with '#') and ``plain_matched`` (those equal to a lexicon word)."""

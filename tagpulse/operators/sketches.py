@@ -1,25 +1,21 @@
-"""Bounded-memory summaries: HLL distinct counts, Misra-Gries heavy hitters,
-and per-pane truncated counts for approximate windowed top-k.
-
-Distinct counts use Spark's DataSketches HLL aggregates: a sketch per pane is
-unioned into each window, so no window ever holds its raw values. Heavy
-hitters use Misra-Gries summaries of at most ``ceil(1/e)`` counters per task,
-built with ``mapInPandas`` (vectorized per Arrow batch) and merged by summing;
-a summed summary underestimates every count by at most e*N (the mergeable
-summaries result of Agarwal et al., 2012).
+"""Bounded-memory summaries: HLL distinct counts and frequent-item sketches.
+
+All are built-in DataSketches aggregates. A sketch per 5-second pane is combined into
+each window that holds the pane, so no window ever holds its raw values.
 """
 
 from __future__ import annotations
 
 import math
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators.windows import WINDOW_LENGTH, WINDOW_SLIDE, seconds
 
+# A frequent-items sketch of m counters is off by at most 3.5 / m of all items.
+SKETCH_ERROR = 3.5
+MOST_COUNTERS = 1_000_000   # Spark's own limit
 HLL_LG_K = 12   # 4096 buckets: about 1.6% relative standard error, exact for small sets
 
 
@@ -51,64 +47,43 @@ def approx_reach(occ: DataFrame) -> DataFrame:
          .cast("bigint").alias("est_authors"))
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            tags = batch["hashtag"]
-            total += len(tags)
-            summary = summary.add(tags.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count; keep what stays positive.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"hashtag": summary.index.astype(object), "counter": summary.values.astype("int64"),
-                            "n": 0})
-        yield pd.concat([out, pd.DataFrame({"hashtag": [None], "counter": [0], "n": [total]})],
-                        ignore_index=True)
-    return summarize
+def _counters(error: float) -> int:
+    return min(MOST_COUNTERS, math.ceil(SKETCH_ERROR / error))
 
 
 def heavy_hitters(occ: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Hashtags making up at least ``share`` of all occurrences, with counts within error*N.
 
-    One pass: every task summarizes its rows with ``ceil(1/error)`` counters,
-    summaries are summed per hashtag (a shuffle of at most that many rows per
-    task), and the total N is summed alongside. A hashtag is listed when its
-    estimate reaches (share - error) * N, which lists every hashtag at or above
-    share * N and none below (share - error) * N.
+    One pass: every task keeps a sketch of bounded size, and the sketches are merged. The
+    sketch is twice as exact as asked, so a cut half an error below ``share`` lists every
+    hashtag at or above share * N and none below (share - error) * N.
     """
-    counters = math.ceil(1.0 / error)
-    # The summaries (at most ``counters`` rows per task) are checkpointed so the
-    # occurrences are read once, for both the total and the merge.
-    summaries = (occ.select("hashtag").mapInPandas(_misra_gries(counters),
-                                                   "hashtag STRING, counter BIGINT, n BIGINT")
-                 .checkpoint())
-    total = summaries.agg(F.sum("n")).first()[0] or 0
-    merged = (summaries.where(F.col("hashtag").isNotNull()).groupBy("hashtag")
-              .agg(F.sum("counter").alias("est_count")))
-    return merged.where(F.col("est_count") >= F.lit((share - error) * total)).select("hashtag", "est_count")
+    counters, most = _counters(error / 2), math.ceil(1 / (share - error)) + 1
+    summary = occ.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(hashtag, {min(most, counters)}, {counters})").alias("top"))
+    return (summary.select("n", F.inline("top")).where(F.col("count") >= F.lit(share - error / 2) * F.col("n"))
+            .select(F.col("item").alias("hashtag"), F.col("count").alias("est_count")))
 
 
 def approx_windowed_top(occ: DataFrame, ts: str, k: int = 10, error: float = 0.001,
                         length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Approximate top-k per sliding window from per-pane truncated counts.
+    """Approximate top-k per sliding window, with counts within error * W and scores
+    within 5 * error * W of a window's W occurrences.
 
-    Each pane keeps only its ``ceil(1/error)`` most frequent hashtags (exact
-    counts and score sums for those). A tag dropped from a pane had at most
-    N_pane / (kept + 1) occurrences there, so window estimates are low by at
-    most error * W, and scores by at most 5 * error * W.
+    The sketches count each hashtag together with its line's rounded polarity, of which
+    there are eleven, so that they give the summed score as well.
     """
-    keep = math.ceil(1.0 / error)
-    pane = (occ.groupBy(F.window(ts, slide).start.alias("pane_start"), "hashtag")
-            .agg(F.count(F.lit(1)).alias("c"), F.sum("rounded").alias("s")))
-    w = Window.partitionBy("pane_start").orderBy(F.col("c").desc(), F.col("hashtag").asc())
-    kept = pane.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).drop("_r")
-    windows = (_expand_to_windows(kept, length, slide).groupBy("window_start", "hashtag")
-               .agg(F.sum("c").alias("est_count"), F.sum("s").alias("est_score")))
+    counters = _counters(error / 11)
+    items = occ.select(ts, F.concat_ws(" ", "hashtag", "rounded").alias("item"))
+    panes = (items.groupBy(F.window(ts, slide).start.alias("pane_start"))
+             .agg(F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch")))
+    windows = (_expand_to_windows(panes, length, slide).groupBy("window_start")
+               .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")))
+    counted = windows.select("window_start", F.expr(f"inline(approx_top_k_estimate(sketch, {counters}))"))
+    tags = (counted.groupBy("window_start", F.substring_index("item", " ", 1).alias("hashtag"))
+            .agg(F.sum("count").alias("est_count"),
+                 F.sum(F.col("count") * F.substring_index("item", " ", -1).cast("bigint")).alias("est_score")))
     rank = Window.partitionBy("window_start").orderBy(F.col("est_count").desc(), F.col("hashtag").asc())
-    return (windows.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= k)
+    return (tags.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= k)
             .select("window_start",
                     (F.col("window_start") + F.make_dt_interval(secs=F.lit(seconds(length)))).alias("window_end"),
                     "hashtag", F.col("est_count").cast("bigint"), F.col("est_score").cast("bigint")))

@@ -123,3 +123,36 @@ def rising_hashtags(occurrences: DataFrame, ts: str, k: int = 10, length: str =
                     "rank", "hashtag", F.col("hashtag_count").cast("bigint"),
                     (F.col("hashtag_count") - F.col("growth")).cast("bigint").alias("previous_count"),
                     F.col("growth").cast("bigint").alias("growth")))
+
+
+def sentiment_shift(window_stats: DataFrame, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """The change of each hashtag's mean polarity since the window one slide earlier.
+
+    Each row is sent once as its own window and once as the next one's predecessor, so
+    one aggregate brings both together without a join.
+    """
+    mean = F.col("hashtag_sentiment_score") / F.col("hashtag_count")
+    own = window_stats.select("window_start", "hashtag", "hashtag_count", mean.alias("current_mean"), F.lit(None).cast("double").alias("previous_mean"))
+    step = F.make_dt_interval(secs=F.lit(seconds(slide)))
+    before = window_stats.select((F.col("window_start") + step).alias("window_start"), "hashtag", F.lit(None).cast("bigint").alias("hashtag_count"),
+                                 F.lit(None).cast("double").alias("current_mean"), mean.alias("previous_mean"))
+    both = own.union(before).groupBy("window_start", "hashtag").agg(
+        *(F.max(c).alias(c) for c in ("hashtag_count", "previous_mean", "current_mean")))
+    return both.where("previous_mean is not null and current_mean is not null").withColumn(
+        "change", F.col("current_mean") - F.col("previous_mean"))
+
+
+def episodes(leaderboards: DataFrame, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Unbroken stays of each hashtag on the windows' leaderboards.
+
+    Within a stay, a window's number minus its position among the hashtag's windows is
+    constant; a missed window raises it.
+    """
+    number = F.floor(F.unix_seconds("window_start") / seconds(slide))
+    position = F.row_number().over(Window.partitionBy("hashtag").orderBy("window_start"))
+    peak = F.max(F.struct("hashtag_count", F.negative(F.unix_seconds("window_start")), "hashtag_sentiment_score"))
+    stays = leaderboards.withColumn("_stay", number - position).groupBy("hashtag", "_stay").agg(
+        F.min("window_end").alias("entered_at"), F.max("window_end").alias("last_seen_at"), F.count(F.lit(1)).alias("windows"),
+        F.min("rank").alias("best_rank"), peak.alias("_peak"))
+    return stays.select("hashtag", "entered_at", "last_seen_at", "windows", "best_rank", F.col("_peak.hashtag_count").alias("peak_count"),
+                        F.col("_peak.hashtag_sentiment_score").alias("peak_sentiment"))

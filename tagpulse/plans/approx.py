@@ -8,7 +8,6 @@ from tagpulse.operators import lines as L
 from tagpulse.operators import sketches
 from tagpulse.plans import common
 from tagpulse.plans.windows import arrival_occurrences
-from tagpulse.session import work_root
 from tagpulse.sources.lexicon import DEFAULT_LEXICON
 
 
@@ -31,7 +30,6 @@ def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.001,
                          error: float = 0.0001) -> DataFrame:
     """Hashtags with at least ``share`` of all occurrences, with estimated counts."""
-    work_root(spark)  # the summaries are checkpointed under the shared work folder
     tags = L.hashtag_extract(common.lines(spark, data_dir, ()), ())
     return sketches.heavy_hitters(tags, share, error)
 

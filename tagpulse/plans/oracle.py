@@ -21,6 +21,9 @@ def reference_sql() -> dict[str, str]:
         "language_top_hashtags": trends.LANGUAGE_TOP_HASHTAGS_SQL,
         "hashtag_reach": trends.HASHTAG_REACH_SQL,
         "hashtag_cooccurrence": trends.HASHTAG_COOCCURRENCE_SQL,
+        "hashtag_sentiment_drivers": trends.HASHTAG_SENTIMENT_DRIVERS_SQL,
+        "hashtag_sentiment_shift": windows.HASHTAG_SENTIMENT_SHIFT_SQL,
+        "trending_episodes": windows.TRENDING_EPISODES_SQL,
         "windowed_top_hashtags": windows.WINDOWED_TOP_HASHTAGS_SQL,
         "location_trends": windows.LOCATION_TRENDS_SQL,
         "event_time_trends": windows.EVENT_TIME_TRENDS_SQL,

@@ -129,6 +129,11 @@ def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.author_concentration(occ)
 
 
+def hashtag_sentiment_drivers(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
+    """Per hashtag and scored word that share lines: how much the word adds to the tag's sentiment."""
+    return A.sentiment_drivers(L.matched_words(common.lines(spark, data_dir, ()), common.lexicon(spark, data_dir, lexicon)))
+
+
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of different hashtags sharing a line, with the number of such lines."""
     from tagpulse.functions import text as T
@@ -156,6 +161,11 @@ SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS lines FROM
   JOIN (SELECT DISTINCT feed_offset, line_no, hashtag FROM occ) b
     ON a.feed_offset = b.feed_offset AND a.line_no = b.line_no AND a.hashtag < b.hashtag
 GROUP BY 1, 2""")
+HASHTAG_SENTIMENT_DRIVERS_SQL = common.reference("""
+SELECT o.hashtag, m.word, m.score, count(*) AS meetings, sum(CAST(m.score AS DOUBLE) / s.matched) AS contribution
+FROM occ o JOIN matches m ON o.feed_offset = m.feed_offset AND o.line_no = m.line_no
+JOIN line_scores s ON o.feed_offset = s.feed_offset AND o.line_no = s.line_no
+GROUP BY o.hashtag, m.word, m.score""")
 WHOLE_TWEET_TRENDS_SQL = common.reference("""
 SELECT t.hashtag, count(*) AS hashtag_count, CAST(sum(p.rounded) AS BIGINT) AS hashtag_sentiment_score
 FROM (SELECT feed_offset, lower(unnest(regexp_extract_all(text, '[#a-zA-Z][a-zA-Z0-9]*'))) AS hashtag FROM posts) t

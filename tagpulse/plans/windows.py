@@ -58,6 +58,18 @@ def hashtag_velocity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return W.rising_hashtags(tags.withColumn("rounded", F.lit(0)).withColumnRenamed("arrived_at", "ts"), "ts", k)
 
 
+def hashtag_sentiment_shift(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
+    """Per window and hashtag, the change of its mean polarity since the window one slide earlier."""
+    shift = W.sentiment_shift(sliding_window(spark, data_dir, lexicon))
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(W.seconds(W.WINDOW_LENGTH)))
+    return shift.select("window_start", end.alias("window_end"), "hashtag", "hashtag_count", "previous_mean", "current_mean", "change")
+
+
+def trending_episodes(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """When each hashtag entered and left the windowed top k, its best rank and its peak."""
+    return W.episodes(windowed_top_hashtags(spark, data_dir, lexicon, k))
+
+
 def leaderboard_report(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Windowed leaderboards with a day-first header of the window end."""
     top = windowed_top_hashtags(spark, data_dir, lexicon, k)
@@ -169,6 +181,23 @@ SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, hashtag, c
 FROM (SELECT make_timestamp((epoch_us(arrived_at) // 5000000 - j) * 5000000) AS window_start, hashtag, rounded
       FROM occ, range(12) r(j))
 GROUP BY window_start, hashtag""")
+HASHTAG_SENTIMENT_SHIFT_SQL = common.reference("""
+SELECT w.window_start, w.window_end, w.hashtag, w.hashtag_count, p.mean AS previous_mean, w.mean AS current_mean,
+       w.mean - p.mean AS change
+FROM w JOIN w p ON p.hashtag = w.hashtag AND p.window_start = w.window_start - INTERVAL 5 SECOND""", ctes="""
+w AS (SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, hashtag, count(*) AS hashtag_count,
+             avg(rounded) AS mean
+      FROM (SELECT make_timestamp((epoch_us(arrived_at) // 5000000 - j) * 5000000) AS window_start, hashtag, rounded
+            FROM occ, range(12) r(j))
+      GROUP BY window_start, hashtag)""")
+TRENDING_EPISODES_SQL = f"""
+WITH top AS ({WINDOWED_TOP_HASHTAGS_SQL}),
+stays AS (SELECT *, epoch_us(window_start) // 5000000 - row_number() OVER (PARTITION BY hashtag ORDER BY window_start) AS stay
+          FROM top)
+SELECT hashtag, min(window_end) AS entered_at, max(window_end) AS last_seen_at, count(*) AS windows, min(rank) AS best_rank,
+       max(hashtag_count) AS peak_count,
+       first(hashtag_sentiment_score ORDER BY hashtag_count DESC, window_start) AS peak_sentiment
+FROM stays GROUP BY hashtag, stay"""
 WINDOW_SENTIMENT_SQL = common.reference("""
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, count(*) AS lines,
        count(*) FILTER (WHERE tagged) AS tagged_lines, avg(polarity) AS mean_polarity
@@ -238,7 +267,7 @@ SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, rank, hash
 WHERE rank <= 10""")
 WATERMARK_DROPPED_POSTS_SQL = common.reference(ctes="""
 b AS (SELECT *, epoch_us(arrived_at) // 5000000 AS batch FROM posts WHERE created_at IS NOT NULL),
-marks AS (SELECT batch, max(latest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+marks AS (SELECT batch, max(latest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
                         - INTERVAL 10 SECOND AS watermark
           FROM (SELECT batch, max(created_at) AS latest FROM b GROUP BY batch))""", select="""
 SELECT b.feed_offset, b.tweet_id, b.created_at, b.arrived_at, m.watermark,

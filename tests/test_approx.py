@@ -27,9 +27,12 @@ def test_hashtag_reach_estimates(spark, sf001):
     est = {r["hashtag"]: (r["occurrences"], r["est_authors"]) for r in approx.approx_hashtag_reach(spark, sf001).collect()}
     exact = {r["hashtag"]: (r["occurrences"], r["authors"]) for r in trends.hashtag_reach(spark, sf001).collect()}
     assert set(est) == set(exact)
+    errors = []
     for tag, (occ, authors) in exact.items():
         assert est[tag][0] == occ
         assert abs(est[tag][1] - authors) <= 0.15 * authors + 1
+        errors.append(abs(est[tag][1] - authors) / max(authors, 1))
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
 def test_heavy_hitters_bounds(spark, sf001):
@@ -46,14 +49,14 @@ def test_heavy_hitters_bounds(spark, sf001):
 
 
 def test_heavy_hitters_with_few_counters(spark, sf001):
-    # A coarse error forces the summaries to drop counters; the bounds still hold.
+    # A coarse error makes the sketches drop counters; the bounds still hold.
     share, error = 0.01, 0.005
     exact = {r["hashtag"]: r["hashtag_count"] for r in trends.hashtag_count(spark, sf001).collect()}
     n = sum(exact.values())
     got = {r["hashtag"]: r["est_count"] for r in approx.approx_heavy_hitters(spark, sf001, share, error).collect()}
     assert {t for t, c in exact.items() if c >= share * n} <= set(got)
     for tag, est in got.items():
-        assert exact[tag] >= (share - error) * n and exact[tag] - error * n <= est <= exact[tag]
+        assert exact[tag] >= (share - error) * n and abs(est - exact[tag]) <= error * n
 
 
 def test_windowed_top_bounds(spark, sf001):

@@ -23,6 +23,9 @@ JOBS = {
     "language_top_hashtags": trends.language_top_hashtags,
     "hashtag_reach": trends.hashtag_reach,
     "hashtag_cooccurrence": trends.hashtag_cooccurrence,
+    "hashtag_sentiment_drivers": trends.hashtag_sentiment_drivers,
+    "hashtag_sentiment_shift": windows.hashtag_sentiment_shift,
+    "trending_episodes": windows.trending_episodes,
     "windowed_top_hashtags": windows.windowed_top_hashtags,
     "location_trends": windows.location_trends,
     "event_time_trends": windows.event_time_trends,
