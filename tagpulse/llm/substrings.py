@@ -3,7 +3,7 @@
 Equal strings must meet to be compared, but a corpus has one at every byte. So each
 string is named by the smallest hash among its short substrings: equal strings have the
 same name, and neighbours mostly share it, which joins them into pieces a little longer
-than one string. Only pieces whose name occurs in several documents matter. Equal pieces
+than one string. Whole copies of a text are set aside first. Only pieces whose name occurs in several documents matter. Equal pieces
 are settled by the smallest document that has them. Different pieces of one name are
 sorted by a suffix order of them all, built column by column: each round inserts one
 symbol of every piece into their common Burrows-Wheeler transform. Strings with a common
@@ -21,10 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.common import settle
+from tagpulse.llm.common import settle, small
 
-#: Length of the substrings whose smallest hash names a string.
-PART = 16
+#: Length of the substrings whose smallest hash names a string. Texts rarely share one of
+#: this length by chance, and each string has enough of them to keep the pieces long.
+PART = 24
 #: Longest run of strings in a piece; only monotonous text reaches it.
 LONGEST = 64
 #: Names are looked up in a bit array of fixed size (32 MB). Unneeded names that share a
@@ -38,8 +39,9 @@ def names(data: np.ndarray, length: int) -> np.ndarray:
     """The name of the string of ``length`` bytes that starts at each place."""
     h = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     h ^= h >> np.uint64(29)
-    for step, factor in ((1, 0xBF58476D1CE4E5B9), (2, 0x94D049BB133111EB), (4, 0xD6E8FEB86659FD93), (8, 0xA0761D6478BD642F)):
+    for step, factor in ((1, 0xBF58476D1CE4E5B9), (2, 0x94D049BB133111EB), (4, 0xD6E8FEB86659FD93)):
         h = h[:-step] * np.uint64(factor) + h[step:]
+    h = (h[:-16] * np.uint64(0xA0761D6478BD642F) + h[8:-8]) * np.uint64(0xE7037ED1A0B428DB) + h[16:]  # three eights
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
@@ -143,12 +145,26 @@ def _compare_spread(rivals: DataFrame, length: int) -> DataFrame:
     return strings.join(least, "string").where("least < first_id").select("name", "content", "offset")
 
 
+def _whole_copies(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The ranges of documents whose whole text a smaller one has, and the other documents:
+    a copy adds no string that its original lacks."""
+    texts = docs.where(F.octet_length("text") >= length).select(
+        "doc_id", "mark", F.octet_length("text").alias("size"), F.crc32("text").alias("check"))
+    first = texts.groupBy("mark", "size", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    first = small(settle(first.where("first_id < last_id").drop("last_id")))
+    copies = settle(texts.join(first, ["mark", "size", "check"]).where("first_id < doc_id").select(
+        "doc_id", "mark", F.lit(0).alias("start"), F.col("size").alias("end")).distinct())
+    return copies, docs.join(small(copies.select("doc_id", "mark")), ["doc_id", "mark"], "left_anti").select("doc_id", "text", "mark")
+
+
 def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id``, ``mark`` (a hash of the text), ``start`` and ``end`` of byte ranges that are
     covered by strings of ``length`` bytes which also start in a document of a smaller id."""
     docs = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
 
+    copies, docs = _whole_copies(docs, length)
+
     def name_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _handfuls(batches, "doc_id", "text"):
             found = [np.unique(pieces(_bytes(text), length)[0]) for text in texts]
@@ -201,7 +217,7 @@ def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     # All of a piece if a smaller document has it, else the strings that one has in another piece.
     inner = F.transform("offsets", lambda at: F.struct((F.col("start") + at).alias("start"), (F.col("start") + at + length).alias("end")))
     covered = F.when(F.col("first_id") < F.col("doc_id"), F.array(F.struct("start", "end"))).otherwise(inner)
-    return met.select("doc_id", "mark", F.inline_outer(covered)).where("start is not null")
+    return met.select("doc_id", "mark", F.inline_outer(covered)).where("start is not null").union(copies)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
