@@ -59,12 +59,19 @@ def lexicon_entries(files: DataFrame, file_name: str) -> DataFrame:
 def load_lexicon(spark: SparkSession, data_dir: str, file_name: str = DEFAULT_LEXICON) -> Lexicon:
     """Load and validate one lexicon file; fail on anything but an object of integers.
 
+    ``file_name`` names a row of the ``lexicon_files`` table or, if it has a slash, is the
+    path of a JSON file in any storage that Spark reads.
+
     The file is one row, so its entries come from a single short task. A
     small lexicon (at most ``SMALL_LEXICON`` entries, checked by reading one
     more) is validated from that one read and kept as pairs; a larger one is
     validated by a Spark aggregate and stays distributed.
     """
-    entries = lexicon_entries(read_table(spark, data_dir, "lexicon_files"), file_name)
+    if "/" in file_name:
+        files = spark.read.text(file_name, wholetext=True).select(F.lit(file_name).alias("file_name"), F.col("value").alias("body"))
+    else:
+        files = read_table(spark, data_dir, "lexicon_files")
+    entries = lexicon_entries(files, file_name)
     head = entries.limit(SMALL_LEXICON + 1).collect()
     if len(head) <= SMALL_LEXICON:
         return _small_lexicon(spark, head, file_name)

@@ -109,3 +109,10 @@ def test_large_lexicon_path_validates_in_spark(spark, sf001, monkeypatch, tmp_pa
         .write.parquet(str(data / "lexicon_files.parquet"))
     with pytest.raises(LexiconError):
         load_lexicon(spark, str(data), "bad.json")
+
+
+def test_lexicon_from_a_json_file(spark, tmp_path):
+    path = tmp_path / "words.json"
+    path.write_text('{"good": 3,\n "bad": -2}')
+    lexicon = load_lexicon(spark, "no tables are read", str(path))
+    assert {tuple(r) for r in lexicon.words.collect()} == {("good", 3), ("bad", -2)}
