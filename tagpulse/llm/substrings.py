@@ -203,12 +203,14 @@ def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     held = docs.mapInArrow(piece_rows(True), "name bigint, content bigint, doc_id bigint, piece binary")
     distinct = settle(held.groupBy("name", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
                                                           F.any_value("piece").alias("piece")))
-    contested = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1")
-    rivals = distinct.join(contested, "name")
-    groups = max(1, -(-rivals.count() // GROUP))
+    contested = settle(distinct.groupBy("name").agg(F.count(F.lit(1)).alias("rivals")).where("rivals > 1"))
+    total, most = contested.agg(F.sum("rivals"), F.max("rivals")).first()
+    rivals = distinct.join(small(contested), "name")
+    groups = max(1, -(-(total or 0) // GROUP))
     inner = rivals.where(F.col("rivals") <= GROUP).groupBy(F.pmod("name", F.lit(groups)).alias("part")).applyInPandas(
         _compare(length), "name bigint, content bigint, offset int")
-    inner = inner.union(_compare_spread(rivals.where(F.col("rivals") > GROUP), length))
+    if (most or 0) > GROUP:
+        inner = inner.union(_compare_spread(rivals.where(F.col("rivals") > GROUP), length))
     inner = inner.groupBy("name", "content").agg(F.collect_set("offset").alias("offsets"))
     known = settle(distinct.select("name", "content", "first_id", "last_id").join(inner, ["name", "content"], "left")
                    .where("first_id < last_id or offsets is not null").drop("last_id"))
