@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,12 @@ from tagpulse.sources.tables import table_path
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored corpus table."""
+    """One stored corpus table.
+
+    Also lets Python workers import this package from where the driver found it, for
+    sessions that were started without it on their path.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
     return spark.read.parquet(table_path(data_dir, name))
 
 
