@@ -57,11 +57,16 @@ def work_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+#: Raised whenever jobs store their state differently, so that none resumes from a
+#: checkpoint whose outputs it cannot read.
+LAYOUT = 2
+
+
 def job_dir(spark: SparkSession, job: str, *params) -> str:
     """A stable folder for one job and its inputs and parameters.
 
     Rerunning the same job on the same input resumes from the same checkpoint,
     so a restarted stream neither loses nor repeats output.
     """
-    digest = hashlib.sha1(repr(params).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(repr((LAYOUT, *params)).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/{job}-{digest}"

@@ -42,8 +42,7 @@ def odd(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", app_name="tagpulse-tests", shuffle_partitions=8)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    session = build_session("local[4]", app_name="tagpulse-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
     yield session
     session.stop()
