@@ -41,6 +41,12 @@ def test_known_spans():
     assert [k for k, *_ in base(text)] == ["email", "ip", "ip", "card", "phone"]
 
 
+def test_single_digits_between_dots():
+    for text, kinds in (("dns 8.8.8.8 and 1.1.1.1 only", ["ip", "ip"]), ("+1.2.3.4.5.6.7.8", ["ip", "ip", "phone"])):
+        assert base(text) == literal(text)
+        assert [k for k, *_ in base(text)] == kinds
+
+
 def test_added_spans_need_checks_or_context():
     kinds = lambda t: [s[0] for s in pii.find_spans(t)]
     assert kinds("pay to GB82 WEST 1234 5698 7654 32 now") == ["iban"]
