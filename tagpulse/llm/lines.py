@@ -19,9 +19,11 @@ HASHES, ROWS = 16, 2
 #: Pairs that agree in fewer hashes than this are not compared (missing 1 in 100 at the
 #: threshold and hardly any above it).
 LEAST_AGREEING = 6
-#: In a bucket of up to so many lines all pairs are compared; in a larger one each line is
-#: compared with the most frequent line and with a few others drawn by hash.
+#: In a bucket of up to so many lines all pairs are compared at once; in a larger one each
+#: line is first compared with the most frequent line and with a few others drawn by hash.
 SMALL_BUCKET, DRAWN = 8, 3
+#: Lines of a large bucket that meet in one task, on each side.
+BLOCK = 2000
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def signatures(lines: DataFrame) -> DataFrame:
     return hashed.groupBy("line").agg(F.count("start").alias("times"), *(F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(HASHES)))
 
 
-def _pairs(filed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines to compare, from ``bucket``, ``line``, ``times`` and ``size``."""
+def _first_pairs(filed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines to compare first, from ``bucket``, ``line``, ``times`` and ``size``."""
     few = filed.where(F.col("size") <= SMALL_BUCKET).select("bucket", "line")
     every = few.withColumnRenamed("line", "a").join(few.withColumnRenamed("line", "b"), "bucket").where("a < b")
     many = filed.where(F.col("size") > SMALL_BUCKET)
@@ -67,30 +69,61 @@ def _pairs(filed: DataFrame) -> DataFrame:
     return every.select("a", "b").union(led.select(F.least("lead", "line"), F.greatest("lead", "line"))).distinct()
 
 
+def _agreeing() -> Column:
+    """In how many hashes the signatures ``a0, a1 ...`` and ``b0, b1 ...`` agree."""
+    return sum((F.col(f"a{i}") == F.col(f"b{i}")).cast("int") for i in range(HASHES))
+
+
+def _side(signed: DataFrame, x: str, *others: str | Column) -> DataFrame:
+    return signed.select(F.col("line").alias(x), *others, *(F.col(f"m{i}").alias(f"{x}{i}") for i in range(HASHES)))
+
+
+def _other_pairs(filed: DataFrame, known: DataFrame, signed: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a large bucket that ``known`` components leave apart and whose
+    signatures agree enough."""
+    many = filed.where(F.col("size") > SMALL_BUCKET).select("bucket", "line").join(known.withColumnRenamed("node", "line"), "line", "left")
+    many = settle(many.select("bucket", "line", F.coalesce("component", "line").alias("component")))
+    apart = many.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+    apart = apart.where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    # Each line's block meets every block, so a pair meets once, wherever its lines are.
+    open_ = settle(many.join(apart, "bucket").join(signed.drop("times"), "line").withColumn(
+        "own", F.pmod(F.xxhash64("line", "bucket"), "blocks").cast("int")).withColumn("met", F.sequence(F.lit(0), F.col("blocks") - 1)))
+    left = _side(open_, "a", "bucket", F.col("component").alias("ca"), F.col("own").alias("i"), F.explode("met").alias("j"))
+    right = _side(open_, "b", "bucket", F.col("component").alias("cb"), F.explode("met").alias("i"), F.col("own").alias("j"))
+    met = left.join(right, ["bucket", "i", "j"]).where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (_agreeing() >= LEAST_AGREEING))
+    return met.select("a", "b").distinct()
+
+
+def _similar(likely: DataFrame, lines: DataFrame, similarity: float, size: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    named = small(settle(likely.select(F.explode(F.array("a", "b")).alias("line")).distinct()))
+    texts = settle(lines.join(named, "line").groupBy("line").agg(F.any_value("text").alias("text")))
+    near = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    # Bound, as the optimizer would compute a set once for each mention.
+    enough = bind(shingle_set(F.col("text_a"), size), lambda a: bind(shingle_set(F.col("text_b"), size), lambda b: bind(
+        F.size(F.array_intersect(a, b)), lambda both: both >= similarity * (F.size(a) + F.size(b) - both) - 1e-9)))
+    return near.where(enough).select("a", "b")
+
+
 def near_lines(lines: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
     """``node`` and ``component`` of the distinct lines that links connect.
 
-    Lines that share a bucket are compared (see ``SMALL_BUCKET``). A family of edited
-    copies fills large buckets, but most of its lines resemble the common original, its
-    most frequent line, and the buckets of other bands draw other lines to compare with.
-    So the work grows with the number of lines, not with the square of a family.
+    Lines that share a bucket are compared, in a large bucket in two steps. A family of
+    edited copies fills large buckets, but most of its lines resemble the common original,
+    its most frequent line, or another of the few that each line is compared with first.
+    Then all pairs are compared that this leaves unconnected, so the square of a family
+    is spared and yet no link between its parts is missed.
     """
     signed = settle(signatures(lines))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b + r}" for r in range(ROWS))) for b in range(0, HASHES, ROWS)))
     filed = signed.select("line", "times", F.explode_outer(bands).alias("bucket"))
     shared = small(settle(filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")))
-    pairs = _pairs(settle(filed.join(shared, "bucket")))
-    agreeing = sum((F.col(f"a{i}") == F.col(f"b{i}")).cast("int") for i in range(HASHES))
-    side = lambda x: signed.select(F.col("line").alias(x), *(F.col(f"m{i}").alias(f"{x}{i}") for i in range(HASHES)))
+    filed = settle(filed.join(shared, "bucket"))
     # First by signatures alone, so that texts are fetched only for what is left.
-    likely = settle(pairs.join(side("a"), "a").join(side("b"), "b").where(agreeing >= LEAST_AGREEING).select("a", "b"))
-    named = small(settle(likely.select(F.explode(F.array("a", "b")).alias("line")).distinct()))
-    texts = settle(lines.join(named, "line").groupBy("line").agg(F.any_value("text").alias("text")))
-    near = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    # Bound, as the optimizer would compute a set once for each mention.
-    enough = bind(shingle_set(F.col("text_a"), size), lambda a: bind(shingle_set(F.col("text_b"), size), lambda b: bind(
-        F.size(F.array_intersect(a, b)), lambda both: both >= similarity * (F.size(a) + F.size(b) - both) - 1e-9)))
-    return components(near.where(enough).select("a", "b"))
+    likely = _first_pairs(filed).join(_side(signed, "a"), "a").join(_side(signed, "b"), "b").where(_agreeing() >= LEAST_AGREEING)
+    links = settle(_similar(settle(likely.select("a", "b")), lines, similarity, size))
+    others = settle(_other_pairs(filed, components(links), signed))
+    return components(links.union(_similar(others, lines, similarity, size)))
 
 
 def remove_repeats(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:

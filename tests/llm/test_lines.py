@@ -47,6 +47,19 @@ def test_near_lines_stay_once(spark, make_docs):
     assert sum(r.n_removed for r in rows.values()) > 250
 
 
+def test_pairs_inside_a_large_family(spark, make_docs):
+    """Variants of a form letter without a common original, each with one edited copy."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    letter, texts = [word() for _ in range(50)], []
+    for _ in range(300):
+        own = [word() for _ in range(8)]
+        texts += [" ".join(letter + own), " ".join(letter + own[:-1] + [word()])]
+    assert similar(texts[0], texts[1]) and not similar(texts[0], texts[2])
+    removed = {r.doc_id for r in lines.remove_repeats(make_docs(texts)).where("n_removed = 1").collect()}
+    assert removed <= set(range(1, 600, 2)) and len(removed) >= 297  # one pair in a hundred may be missed
+
+
 def test_exact_and_odd_rows(spark, make_docs):
     docs = make_docs(["One\nTwo\nOne", "Two \nThree", "中文的一行文字没有空格" * 5, "中文的一行文字没有空格" * 5 + "。"])
     docs = docs.union(docs.where("doc_id = 1")).union(docs.selectExpr("null", "text", "lang", "source", "n_chars").limit(1))
