@@ -26,6 +26,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 CARD_WORDS = re.compile(r"card|visa|amex|credit|karte|carte|tarjeta", re.I)
 PHONE_WORDS = re.compile(r"phone|\btel\b|\bcall\b|mobile|\bfax\b|telefon|téléphone|teléfono", re.I)
@@ -65,6 +71,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    # The pattern also takes in short words that follow, so the country's length says at
+    # which word border to stop. A country not listed may have any length.
+    at = 0
+    while m := IBAN.search(text, at):
+        at = m.start() + 1
+        for end in (m.end(), *(m.start() + i for i, c in enumerate(m[0]) if c == " ")):
+            code = text[m.start():end].replace(" ", "")
+            if (len(code) == IBAN_LENGTHS[code[:2]] if code[:2] in IBAN_LENGTHS else end == m.end()) and mod97(code):
+                yield m.start(), end
+                at = end
+                break
+
+
 def _only_digits(s: str) -> str:
     return "".join(c for c in s if "0" <= c <= "9")
 
@@ -89,7 +109,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
              for m in PHONE.finditer(text) if 8 <= len(_only_digits(m[0])) <= 15]
     added = []
     if runs:
-        added += [("iban", m.start(), m.end(), 0.9) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        added += [("iban", a, b, 0.9) for a, b in _ibans(text)]
         added += [("short_card", a, b, 0.4 + announced(CARD_WORDS, a))
                   for a, b, digits in runs if 13 <= len(digits) <= 15 and luhn(digits)]
         added += [("local_phone", a, b, 0.3 + announced(PHONE_WORDS, a))

@@ -57,6 +57,14 @@ def test_added_spans_need_checks_or_context():
     assert kinds("order 555 123 4567") == []
 
 
+def test_ibans_end_where_their_country_says():
+    found = lambda t: [t[a:b] for kind, a, b, _ in pii.find_spans(t) if kind == "iban"]
+    spaced, joined = "ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332"
+    assert found(f"IBAN {spaced} 15 May") == [spaced]
+    assert found(f"{joined} BIC CAIXESBB") == [joined]
+    assert found(f"{spaced} GB82 WEST 1234 5698 7654 32 {joined}") == [spaced, "GB82 WEST 1234 5698 7654 32", joined]
+
+
 def test_long_texts_take_linear_time():
     for piece in ("a", "1", "1.", "+1", "a@", "1 ", "A"):
         pii.find_spans(piece * 300_000)
