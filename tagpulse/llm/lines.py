@@ -7,18 +7,23 @@ whole shingle sets decide; and of all lines that links connect, one stays.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.common import bind, settle, small
 from tagpulse.llm.components import components
 
-#: Hashes of a signature and how many make a band. Lines at a similarity of 0.8 agree in
-#: about two thirds of the hashes and share one of the eight bands in 99 of 100 cases.
-HASHES, ROWS = 16, 2
-#: Pairs that agree in fewer hashes than this are not compared (missing 1 in 100 at the
-#: threshold and hardly any above it).
-LEAST_AGREEING = 6
+#: Bands of a signature and the hashes in each. Lines at a similarity of 0.8 share one of
+#: the bands in 99.6 of 100 cases, and lines that are hardly alike almost never do.
+BANDS, ROWS = 14, 5
+#: A signature also keeps three bits of 63 hashes. Pairs that differ in more of them than
+#: this are not compared (at the threshold 11 differ on average, and so many in fewer than
+#: one case in a thousand).
+MOST_DIFFERING = 26
+#: Texts are cut into shingles by pieces of so many, as a place far into a text is slow to find.
+PIECE = 64
 #: In a bucket of up to so many lines all pairs are compared at once; in a larger one each
 #: line is first compared with the most frequent line and with a few others drawn by hash.
 SMALL_BUCKET, DRAWN = 8, 3
@@ -42,20 +47,27 @@ def shingle_set(text: Column, size: int) -> Column:
         F.arrays_zip(*(F.slice(c, k + 1, F.greatest(F.size(c) - size + 1, F.lit(1))) for k in range(size))), lambda s: F.xxhash64(s))))
 
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """``line``, how often it occurs (``times``) and its MinHash values ``m0, m1 ...``.
+def signatures(lines: DataFrame, size: int) -> DataFrame:
+    """``line``, how often it occurs (``times``), its ``bands`` and its ``bits``, by
+    MinHash over all its character shingles.
 
-    The shingles are the 12 characters from the start of each word on. They move with
-    the text, so an edit changes only those around it. A text with few spaces, as in
-    Chinese, has a shingle at every character.
+    Each row of the bands has a hash function of its own. The bands differ in the value
+    from which the nearest hash is sought, by exclusive or: that draws any shingle with
+    the same chance, as another hash function would, and takes far less time.
     """
-    words = F.split("text", " ")
-    starts = lines.select("line", F.when(F.length("text") > 30 * F.size(words), F.split("text", "")).otherwise(words).alias("w"))
-    ahead = starts.select("line", F.inline_outer(F.arrays_zip(
-        F.col("w").alias("a"), *(F.slice("w", k + 1, F.size("w")).alias(x) for k, x in enumerate("bcd", 1)),
-        F.array(F.lit(1)).alias("start"))))
-    hashed = ahead.select("line", "start", F.xxhash64(F.substring(F.concat_ws(" ", "a", "b", "c", "d"), 1, 12)).alias("h"))
-    return hashed.groupBy("line").agg(F.count("start").alias("times"), *(F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(HASHES)))
+    count = lambda text: F.greatest(F.length(text) - size + 1, F.lit(1))
+    texts = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times"), F.any_value("text").alias("text"))
+    pieces = texts.select("line", "times", "text", F.explode(F.sequence(F.lit(1), count("text"), F.lit(PIECE))).alias("at")).select(
+        "line", "times", F.substring("text", F.col("at"), F.lit(PIECE + size - 1)).alias("piece"))
+    cut = pieces.select("line", "times", "piece", F.explode(F.sequence(F.lit(1), count("piece"))).alias("at")).select(
+        "line", "times", F.xxhash64(F.substring("piece", F.col("at"), F.lit(size))).alias("h"))
+    hashed = cut.select("line", "times", *(F.xxhash64("h", F.lit(r)).alias(f"h{r}") for r in range(ROWS)))
+    sought = [(b * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63 for b in range(BANDS)]
+    least = hashed.groupBy("line", "times").agg(*(
+        F.min(F.col(f"h{r}").bitwiseXOR(F.lit(x))).alias(f"m{b * ROWS + r}") for b, x in enumerate(sought) for r in range(ROWS)))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    bits = (reduce(Column.bitwiseOR, (F.shiftleft(F.col(f"m{21 * w + j}").bitwiseAND(F.lit(7)), 3 * j) for j in range(21))) for w in range(3))
+    return least.select("line", "times", bands.alias("bands"), *(x.alias(f"m{w}") for w, x in enumerate(bits)))
 
 
 def _first_pairs(filed: DataFrame) -> DataFrame:
@@ -69,13 +81,17 @@ def _first_pairs(filed: DataFrame) -> DataFrame:
     return every.select("a", "b").union(led.select(F.least("lead", "line"), F.greatest("lead", "line"))).distinct()
 
 
-def _agreeing() -> Column:
-    """In how many hashes the signatures ``a0, a1 ...`` and ``b0, b1 ...`` agree."""
-    return sum((F.col(f"a{i}") == F.col(f"b{i}")).cast("int") for i in range(HASHES))
+def _alike() -> Column:
+    """Whether the bits ``a0, a1, a2`` and ``b0, b1, b2`` of two signatures agree enough."""
+    def differing(w: int) -> Column:
+        x = F.col(f"a{w}").bitwiseXOR(F.col(f"b{w}"))
+        any_of_three = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(any_of_three.bitwiseAND(F.lit(int("001" * 21, 2))))
+    return differing(0) + differing(1) + differing(2) <= MOST_DIFFERING
 
 
 def _side(signed: DataFrame, x: str, *others: str | Column) -> DataFrame:
-    return signed.select(F.col("line").alias(x), *others, *(F.col(f"m{i}").alias(f"{x}{i}") for i in range(HASHES)))
+    return signed.select(F.col("line").alias(x), *others, *(F.col(f"m{w}").alias(f"{x}{w}") for w in range(3)))
 
 
 def _other_pairs(filed: DataFrame, known: DataFrame, signed: DataFrame) -> DataFrame:
@@ -86,11 +102,11 @@ def _other_pairs(filed: DataFrame, known: DataFrame, signed: DataFrame) -> DataF
     apart = many.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
     apart = apart.where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     # Each line's block meets every block, so a pair meets once, wherever its lines are.
-    open_ = settle(many.join(apart, "bucket").join(signed.drop("times"), "line").withColumn(
+    open_ = settle(many.join(apart, "bucket").join(signed.drop("times", "bands"), "line").withColumn(
         "own", F.pmod(F.xxhash64("line", "bucket"), "blocks").cast("int")).withColumn("met", F.sequence(F.lit(0), F.col("blocks") - 1)))
     left = _side(open_, "a", "bucket", F.col("component").alias("ca"), F.col("own").alias("i"), F.explode("met").alias("j"))
     right = _side(open_, "b", "bucket", F.col("component").alias("cb"), F.explode("met").alias("i"), F.col("own").alias("j"))
-    met = left.join(right, ["bucket", "i", "j"]).where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (_agreeing() >= LEAST_AGREEING))
+    met = left.join(right, ["bucket", "i", "j"]).where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _alike())
     return met.select("a", "b").distinct()
 
 
@@ -114,13 +130,12 @@ def near_lines(lines: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     Then all pairs are compared that this leaves unconnected, so the square of a family
     is spared and yet no link between its parts is missed.
     """
-    signed = settle(signatures(lines))
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b + r}" for r in range(ROWS))) for b in range(0, HASHES, ROWS)))
-    filed = signed.select("line", "times", F.explode_outer(bands).alias("bucket"))
+    signed = settle(signatures(lines, size))
+    filed = signed.select("line", "times", F.explode_outer("bands").alias("bucket"))
     shared = small(settle(filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")))
     filed = settle(filed.join(shared, "bucket"))
     # First by signatures alone, so that texts are fetched only for what is left.
-    likely = _first_pairs(filed).join(_side(signed, "a"), "a").join(_side(signed, "b"), "b").where(_agreeing() >= LEAST_AGREEING)
+    likely = _first_pairs(filed).join(_side(signed, "a"), "a").join(_side(signed, "b"), "b").where(_alike())
     links = settle(_similar(settle(likely.select("a", "b")), lines, similarity, size))
     others = settle(_other_pairs(filed, components(links), signed))
     return components(links.union(_similar(others, lines, similarity, size)))

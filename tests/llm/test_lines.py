@@ -60,6 +60,16 @@ def test_pairs_inside_a_large_family(spark, make_docs):
     assert removed <= set(range(1, 600, 2)) and len(removed) >= 297  # one pair in a hundred may be missed
 
 
+def test_short_lines_of_one_word(spark, make_docs):
+    rng = random.Random(6)
+    texts = []
+    for _ in range(300):
+        rest = "".join(rng.choices("abcdefghijklmnop", k=29))
+        texts += ["x" + rest, "y" + rest]
+    removed = {r.doc_id for r in lines.remove_repeats(make_docs(texts)).where("n_removed = 1").collect()}
+    assert removed <= set(range(1, 600, 2)) and len(removed) >= 297  # one pair in a hundred may be missed
+
+
 def test_exact_and_odd_rows(spark, make_docs):
     docs = make_docs(["One\nTwo\nOne", "Two \nThree", "中文的一行文字没有空格" * 5, "中文的一行文字没有空格" * 5 + "。"])
     docs = docs.union(docs.where("doc_id = 1")).union(docs.selectExpr("null", "text", "lang", "source", "n_chars").limit(1))
