@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontaminate, lines, mixing, pii, quality, simhash, spans, substrings, urls, vectors
+from tagpulse.llm import codes, decontaminate, lines, mixing, pii, quality, simhash, spans, substrings, toxicity, urls, vectors
 from tagpulse.llm.common import read
 
 #: Listed address rules: what each says, and the host and path it holds for.
@@ -74,3 +74,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.personal_data_report(read(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compressed code of every embedding."""
+    return codes.compress(read(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document."""
+    return toxicity.score_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
