@@ -59,7 +59,7 @@ def work_root(spark: SparkSession) -> str:
 
 #: Raised whenever jobs store their state differently, so that none resumes from a
 #: checkpoint whose outputs it cannot read.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def job_dir(spark: SparkSession, job: str, *params) -> str:

@@ -5,9 +5,9 @@ derived from ``spark.checkpoint.dir`` and its parameters, and returns the final
 read back from those outputs. Running a job again resumes from its checkpoint: no window
 or line is lost or written twice.
 
-Each micro-batch is an ordinary DataFrame inside ``foreachBatch``: its messages are
-parsed once, copies of rows taken before are left out, bad rows go to the quarantine and
-the posts to the job's own outputs. There is no watermark that could drop a late row.
+Messages are parsed once. Copies of a feed row are dropped by their offset, which Spark's
+state store remembers without a watermark, as a copy may come at any time and every row
+counts however late it is. Bad rows go to the quarantine, posts to the job's own outputs.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from tagpulse.operators import windows as W
 from tagpulse.plans.selection import follower_ids, most_followed_account
 from tagpulse.session import job_dir
 from tagpulse.sources import feed as feed_mod
-from tagpulse.sources import sinks
+from tagpulse.sources import fs, sinks
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
 from tagpulse.sources.sinks import read_text_lines
 from tagpulse.sources.tables import read_table_stream
-from tagpulse.streaming import intake, leaderboards, state
+from tagpulse.streaming import state
 from tagpulse.streaming.leaderboards import Leaderboards
 
 QUARANTINE_SCHEMA = "feed_offset BIGINT, arrived_at TIMESTAMP, value STRING, reason STRING"
@@ -45,19 +45,18 @@ def feed_writer(source: DataFrame, root: str, store: Store):
 
     ``source`` is any streaming DataFrame with ``feed_offset``, ``arrived_at`` and ``value``.
     """
-    seen = f"{root}/seen"
+    rows = feed_mod.classify(source).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        rows = intake.new_rows(batch, batch_id, seen).persist()
+        batch = batch.persist()
         try:
-            bad = rows.where(F.col("reason").isNotNull()).select("feed_offset", "arrived_at", "value", "reason")
+            bad = batch.where(F.col("reason").isNotNull()).select("feed_offset", "arrived_at", "value", "reason")
             state.write_batch_once(bad, f"{root}/quarantine", batch_id)
-            store(rows.where(F.col("reason").isNull()).select(*feed_mod.POST_COLUMNS), batch_id)
-            intake.remember(rows, batch_id, seen)
+            store(batch.where(F.col("reason").isNull()).select(*feed_mod.POST_COLUMNS), batch_id)
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
-    return source.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/checkpoint")
+    return rows.dropDuplicates(["feed_offset"]).writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/checkpoint")
 
 
 def feed_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,31 +75,33 @@ def _occurrences(posts: DataFrame, lexicon: Lexicon, ts: str) -> DataFrame:
     return L.tag_occurrences(posts.where(F.col(ts).isNotNull()), lexicon, keep=(ts,)).withColumnRenamed(ts, "ts")
 
 
-def _window_writer(source: DataFrame, root: str, lexicon: Lexicon, select: Select, k: int | None,
-                   ts: str = "arrived_at", pane: str = W.PANE):
-    boards = Leaderboards(root, k, pane, correct=ts == "created_at")
-    return feed_writer(source, root, lambda posts, batch_id: boards.add(_occurrences(select(posts), lexicon, ts), batch_id))
+def _window_writer(source: DataFrame, boards: Leaderboards, lexicon: Lexicon, select: Select, ts: str = "arrived_at", pane: str = W.PANE):
+    return feed_writer(source, boards.root, lambda posts, batch_id: boards.add(_occurrences(select(posts), lexicon, ts), batch_id, pane))
+
+
+def _run_boards(spark: SparkSession, writer, boards: Leaderboards) -> DataFrame:
+    state.run_to_end(writer)
+    state.run_to_end(boards.announcer(spark))
+    return boards.final(spark)
 
 
 def _feed_window_job(spark: SparkSession, data_dir: str, name: str, select: Select, lexicon: str, k: int | None,
-                     params: tuple, ts: str = "arrived_at") -> DataFrame:
-    root = job_dir(spark, name, data_dir, lexicon, k, params)
+                     params: tuple, ts: str = "arrived_at", header: bool = False) -> DataFrame:
+    boards = Leaderboards(job_dir(spark, name, data_dir, lexicon, k, params), k, header=header)
     lx = load_lexicon(spark, data_dir, lexicon)           # loaded and validated once
-    state.run_to_end(_window_writer(feed_source(spark, data_dir), root, lx, select, k, ts))
-    stats = leaderboards.windows(spark, root)
-    return stats if k is None else W.windowed_top(stats, k)
+    return _run_boards(spark, _window_writer(feed_source(spark, data_dir), boards, lx, select, ts), boards)
 
 
-def emitted_windows(spark: SparkSession, root: str) -> DataFrame:
+def emitted_windows(spark: SparkSession, root: str, k: int | None = 10, header: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """The leaderboards that a running (or stopped) stream under ``root`` has announced."""
-    return leaderboards.announced(spark, root)
+    return Leaderboards(root, k, by, header).announced(spark)
 
 
 def _follow(spark: SparkSession, data_dir: str, root: str, select: Select, source: DataFrame | None, trigger: str,
-            lexicon: str, k: int):
-    lx = load_lexicon(spark, data_dir, lexicon)
+            lexicon: str, k: int) -> state.Running:
+    lx, boards = load_lexicon(spark, data_dir, lexicon), Leaderboards(root, k)
     source = feed_source(spark, data_dir) if source is None else source
-    return state.start(_window_writer(source, root, lx, select, k), trigger)
+    return state.Running(state.start(_window_writer(source, boards, lx, select), trigger), state.start(boards.announcer(spark), trigger))
 
 
 def follow_windowed_top_hashtags(spark: SparkSession, data_dir: str, root: str, source: DataFrame | None = None,
@@ -149,7 +150,7 @@ def windowed_top_hashtags(spark: SparkSession, data_dir: str, lexicon: str = DEF
 def leaderboard_report(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
                        k: int = 10) -> DataFrame:
     """Each closed window's leaderboard with a day-first header, appended once per window."""
-    return leaderboards.with_header(_feed_window_job(spark, data_dir, "leaderboard_report", lambda p: p, lexicon, k, ()))
+    return _feed_window_job(spark, data_dir, "leaderboard_report", lambda p: p, lexicon, k, (), header=True)
 
 
 def sliding_window(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON) -> DataFrame:
@@ -197,30 +198,31 @@ def follower_trends(spark: SparkSession, data_dir: str, account: str | None = No
 def micro_batch(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
                 interval: str = W.PANE) -> DataFrame:
     """Per 5-second arrival pane and hashtag: counts and sentiment, on a 5-second trigger."""
-    root = job_dir(spark, "micro_batch", data_dir, lexicon, interval)
+    boards = Leaderboards(job_dir(spark, "micro_batch", data_dir, lexicon, interval))
     lx = load_lexicon(spark, data_dir, lexicon)
-    state.run_to_end(_window_writer(feed_source(spark, data_dir), root, lx, lambda p: p, None, pane=interval), interval)
-    return leaderboards.panes(spark, root)
+    state.run_to_end(_window_writer(feed_source(spark, data_dir), boards, lx, lambda p: p, pane=interval), interval)
+    return boards.panes(spark)
 
 
 def event_time_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Windowed leaderboard keyed on creation time; late posts correct windows already written."""
-    return _feed_window_job(spark, data_dir, "event_time_trends", lambda p: p, lexicon, k, (), ts="created_at")
+    final = _feed_window_job(spark, data_dir, "event_time_trends", lambda p: p, lexicon, k, (), ts="created_at")
+    boards = Leaderboards(job_dir(spark, "event_time_trends", data_dir, lexicon, k, ()), k)
+    boards.correct(spark, len(fs.children(spark, f"{boards.root}/corrections")))
+    return final
 
 
 def line_stream_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """The analyzer alone: windowed leaderboard over a stream of plain text lines."""
-    root = job_dir(spark, "line_stream_trends", data_dir, lexicon, k)
+    boards = Leaderboards(job_dir(spark, "line_stream_trends", data_dir, lexicon, k), k)
     lx = load_lexicon(spark, data_dir, lexicon)
-    boards = Leaderboards(root, k)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(F.col("line_seq").alias("feed_offset"), F.col("received_at").alias("ts"), F.col("line").alias("text"))
         boards.add(L.tag_occurrences(lines, lx, keep=("ts",), by_line=False), batch_id)
 
-    state.run_to_end(read_table_stream(spark, data_dir, "text_lines").writeStream.foreachBatch(take)
-                     .option("checkpointLocation", f"{root}/checkpoint"))
-    return W.windowed_top(leaderboards.windows(spark, root), k)
+    writer = read_table_stream(spark, data_dir, "text_lines").writeStream.foreachBatch(take)
+    return _run_boards(spark, writer.option("checkpointLocation", f"{boards.root}/checkpoint"), boards)
 
 
 def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
@@ -260,8 +262,9 @@ def _relay(spark: SparkSession, data_dir: str, root: str, select: Select, log: b
             state.write_batch_once(kept.select("feed_offset", shown), f"{root}/display", batch_id)
 
     state.run_to_end(feed_writer(feed_source(spark, data_dir), root, store))
-    folders = state.batch_folders(spark, f"{root}/lines")
-    return read_text_lines(spark, folders) if folders else spark.createDataFrame([], "line STRING")
+    if not state.any_batch(spark, f"{root}/lines"):
+        return spark.createDataFrame([], "line STRING")
+    return read_text_lines(spark, state.batches(f"{root}/lines"))
 
 
 def keyword_relay(spark: SparkSession, data_dir: str, terms: Sequence[str] = S.DEFAULT_TRACK_TERMS) -> DataFrame:

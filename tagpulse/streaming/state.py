@@ -1,8 +1,9 @@
-"""Outputs written once per micro-batch, and running a stream.
+"""Outputs written once per micro-batch, and running streams.
 
-Spark may run a micro-batch again after a failure, with the same input and id. A
-batch whose output is already complete is then skipped; an unfinished attempt is left
-aside and ignored by readers.
+Spark may run a micro-batch again after a failure, with the same input and id. Rows are
+written under a hidden name first and then renamed to the batch's folder. A folder that
+exists is complete, so a repeated batch is skipped, and batch readers and streams may read
+``batch-*`` at any time.
 """
 
 from __future__ import annotations
@@ -14,34 +15,57 @@ from pyspark.sql import DataFrame, SparkSession
 from tagpulse.sources import fs
 
 
-def _complete(spark: SparkSession, root: str, batch: str = "*") -> dict[str, str]:
-    """Batch folder name -> its first complete attempt, found in one listing."""
-    _, pattern, file_system = fs.hadoop_fs(spark, f"{root.rstrip('/')}/batch_id={batch}/attempt-*/_SUCCESS")
-    found: dict[str, str] = {}
-    for status in file_system.globStatus(pattern) or []:
-        attempt = status.getPath().getParent()
-        name = attempt.getParent().getName()
-        found[name] = min(found.get(name, attempt.toString()), attempt.toString())
-    return found
+def write_batch_once(df: DataFrame, root: str, batch_id: int, file_format: str = "parquet") -> None:
+    """Write one micro-batch's rows unless its folder exists already."""
+    spark, root = df.sparkSession, root.rstrip("/")
+    target = f"{root}/batch-{batch_id:012d}"
+    if fs.exists(spark, target):
+        return
+    fresh = f"{root}/_writing-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(file_format).save(fresh)
+    jvm, path, file_system = fs.hadoop_fs(spark, fresh)
+    if not file_system.rename(path, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot move {fresh} to {target}")
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int, file_format: str = "parquet") -> None:
-    """Write one micro-batch's rows unless a complete output for this batch id exists."""
-    batch = f"{batch_id:012d}"
-    if not _complete(df.sparkSession, root, batch):
-        df.write.mode("errorifexists").format(file_format).save(f"{root.rstrip('/')}/batch_id={batch}/attempt-{uuid.uuid4().hex}")
+def batches(root: str) -> str:
+    """The path pattern of all batches written under ``root``."""
+    return f"{root.rstrip('/')}/batch-*"
 
 
-def batch_folders(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """The complete output folder of every batch (or of those with an id below ``before``)."""
-    return [path for name, path in sorted(_complete(spark, root).items())
-            if before is None or int(name.split("=")[1]) < before]
+def any_batch(spark: SparkSession, root: str) -> bool:
+    _, pattern, file_system = fs.hadoop_fs(spark, batches(root))
+    return bool(file_system.globStatus(pattern))
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Rows written by ``write_batch_once``; none if nothing was."""
-    paths = batch_folders(spark, root, before)
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    if not any_batch(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batches(root))
+
+
+class Running:
+    """Streams that run side by side, each one reading what the one before it writes."""
+
+    def __init__(self, *queries):
+        self.queries = queries
+
+    def processAllAvailable(self) -> None:
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def awaitTermination(self) -> None:
+        """Wait until one of the streams ends; an error of it is raised here. Then stop the others."""
+        try:
+            while all(not query.awaitTermination(1) for query in self.queries):
+                pass
+        finally:
+            self.stop()
 
 
 def start(writer, trigger: str):
