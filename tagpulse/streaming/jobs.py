@@ -27,9 +27,11 @@ from tagpulse.sources import feed as feed_mod
 from tagpulse.sources import fs, sinks
 from tagpulse.sources.lexicon import DEFAULT_LEXICON, Lexicon, load_lexicon
 from tagpulse.sources.sinks import read_text_lines
-from tagpulse.sources.tables import read_table_stream
+from tagpulse.sources.tables import read_table, read_table_stream
+from tagpulse.streaming import searches as search_index
 from tagpulse.streaming import state
 from tagpulse.streaming.leaderboards import Leaderboards
+from tagpulse.streaming.searches import Search, default_searches
 
 QUARANTINE_SCHEMA = "feed_offset BIGINT, arrived_at TIMESTAMP, value STRING, reason STRING"
 
@@ -195,6 +197,43 @@ def follower_trends(spark: SparkSession, data_dir: str, account: str | None = No
                             lexicon, k, (account, cap))
 
 
+def _search_writer(spark: SparkSession, data_dir: str, boards: Leaderboards, searches: Sequence[Search] | None, cap: int,
+                   source: DataFrame, lexicon: str):
+    pages, lx = read_table(spark, data_dir, "follower_pages"), load_lexicon(spark, data_dir, lexicon)
+    searches = default_searches(pages) if searches is None else searches
+    if len({s.name for s in searches}) < len(searches):
+        raise ValueError("two searches have the same name")
+    rules, stored = search_index.rules(spark, searches), sinks.latest_run(spark, f"{boards.root}/followers")
+    ids = spark.read.parquet(stored) if stored else sinks.write_table(search_index.followers(pages, searches, cap), f"{boards.root}/followers")
+
+    def store(posts: DataFrame, batch_id: int) -> None:
+        asked = ("feed_offset", "arrived_at", "user_id", "lang", "lon", "lat", "text")
+        tagged = L.tagged_posts(posts.where("arrived_at is not null"), lx, asked)
+        found = search_index.match(tagged, rules, ids, ("feed_offset", "arrived_at", "tags"))
+        boards.add(found.select("search", F.col("arrived_at").alias("ts"), F.inline("tags")), batch_id)
+
+    return feed_writer(source, boards.root, store)
+
+
+def saved_search_trends(spark: SparkSession, data_dir: str, searches: Sequence[Search] | None = None, cap: int = S.DEFAULT_CAP,
+                        lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """Windowed leaderboards of many saved searches, all served from one stream."""
+    params = None if searches is None else tuple(searches)
+    boards = Leaderboards(job_dir(spark, "saved_search_trends", data_dir, lexicon, k, cap, params), k, ("search",))
+    return _run_boards(spark, _search_writer(spark, data_dir, boards, searches, cap, feed_source(spark, data_dir), lexicon), boards)
+
+
+def follow_saved_searches(spark: SparkSession, data_dir: str, root: str, searches: Sequence[Search] | None = None, cap: int = S.DEFAULT_CAP,
+                          source: DataFrame | None = None, trigger: str = W.WINDOW_SLIDE, lexicon: str = DEFAULT_LEXICON,
+                          k: int = 10) -> state.Running:
+    """As ``follow_windowed_top_hashtags``, for many saved searches at once. Read the output
+    with ``emitted_windows(spark, root, by=("search",))``."""
+    boards = Leaderboards(root, k, ("search",))
+    source = feed_source(spark, data_dir) if source is None else source
+    writer = _search_writer(spark, data_dir, boards, searches, cap, source, lexicon)
+    return state.Running(state.start(writer, trigger), state.start(boards.announcer(spark), trigger))
+
+
 def micro_batch(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON,
                 interval: str = W.PANE) -> DataFrame:
     """Per 5-second arrival pane and hashtag: counts and sentiment, on a 5-second trigger."""
