@@ -10,14 +10,15 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tagpulse.plans import approx, ingest, selection, text, trends, windows
+from tagpulse.plans import approx, ingest, network, selection, text, trends, windows
 from tagpulse.session import build_session
 from tagpulse.streaming import jobs as streams
 
 
 BATCH_JOBS = {
     ingest: ["tweet_json_ingest", "bad_record_quarantine", "reject_counts", "text_projection", "language_counts",
-             "late_arrivals", "display_line", "feed_dedup", "tweet_archive_upsert", "text_line_sink"],
+             "late_arrivals", "display_line", "feed_dedup", "tweet_archive_upsert", "withdrawn_post_purge", "text_line_sink"],
+    network: ["influential_accounts", "hashtag_bursts"],
     text: ["line_split", "tokenize", "hashtag_extract", "lexicon_load", "lexicon_match", "line_polarity",
            "round_polarity", "hashtag_polarity_pairs", "tweet_polarity", "unreachable_lexicon_keys",
            "lexicon_word_hits", "lexicon_gaps", "lexicon_coverage"],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
 from tagpulse.operators import dedup
+from tagpulse.operators.archive import Archive
 from tagpulse.plans import common
 from tagpulse.session import job_dir
 from tagpulse.sources import feed as feed_mod
@@ -82,7 +83,13 @@ def feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_archive_upsert(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
     """Merge the feed's posts into the stored archive and return the archive."""
     root = archive_root or job_dir(spark, "tweet_archive", data_dir)
-    return dedup.merge_into_archive(spark, root, common.posts(spark, data_dir))
+    return Archive(spark, root).merge(common.posts(spark, data_dir))
+
+
+def withdrawn_post_purge(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
+    """Merge the feed's posts and delete notices into the stored archive; withdrawn posts go and stay away."""
+    root = archive_root or job_dir(spark, "purged_archive", data_dir)
+    return Archive(spark, root).merge(common.posts(spark, data_dir), feed_mod.withdrawn_ids(read_feed(spark, data_dir)))
 
 
 def text_line_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,4 +128,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY arrived_at, fe
 JOIN (SELECT tweet_id, count(DISTINCT feed_offset) AS deliveries FROM posts WHERE tweet_id IS NOT NULL
       GROUP BY tweet_id) d ON p.tweet_id = d.tweet_id
 WHERE p.rn = 1""")
+WITHDRAWN_POST_PURGE_SQL = f"""
+SELECT * FROM ({TWEET_ARCHIVE_UPSERT_SQL}) a WHERE tweet_id NOT IN (
+  SELECT CAST(json_extract_string(value, '$.delete.status.id') AS BIGINT) FROM feed_messages
+  WHERE json_valid(value) AND json_type(value, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+    AND json_type(value, '$.text') IS DISTINCT FROM 'VARCHAR')"""
 TEXT_LINE_SINK_SQL = common.reference("SELECT unnest(string_split_regex(text, '\\r\\n|\\r|\\n')) AS line FROM posts")

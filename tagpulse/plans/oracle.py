@@ -50,6 +50,7 @@ def reference_sql() -> dict[str, str]:
         "text_projection": ingest.TEXT_PROJECTION_SQL,
         "late_arrivals": ingest.LATE_ARRIVALS_SQL,
         "display_line": ingest.DISPLAY_LINE_SQL,
+        "withdrawn_post_purge": ingest.WITHDRAWN_POST_PURGE_SQL,
         "feed_dedup": ingest.FEED_DEDUP_SQL,
         "line_split": text.LINE_SPLIT_SQL,
         "hashtag_extract": text.HASHTAG_EXTRACT_SQL,

@@ -129,6 +129,17 @@ def rejects(feed: DataFrame) -> DataFrame:
             .distinct())
 
 
+def withdrawn_ids(feed: DataFrame) -> DataFrame:
+    """``tweet_id`` of every delete notice: a message that is no post and has a 64-bit
+    integer at ``delete.status.id``."""
+    parsed = with_document(feed, "value", "_m")
+    m = F.col("_m")
+    _, is_post = _value(m, "text")
+    named = F.variant_get(m, "$.delete.status.id", "variant")
+    is_id = _KINDS["int64"](F.schema_of_variant(named)) & ~F.coalesce(is_post, F.lit(False))
+    return parsed.where(is_id).select(_read(named, "bigint").alias("tweet_id")).distinct()
+
+
 def reject_counts(rejected: DataFrame) -> DataFrame:
     """Quarantined rows per reason."""
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rejects"))

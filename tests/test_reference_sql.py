@@ -34,6 +34,7 @@ JOBS = {
     "line_stream_trends": windows.line_stream_trends,
     "lexicon_load": text.lexicon_load,
     "tweet_archive_upsert": ingest.tweet_archive_upsert,
+    "withdrawn_post_purge": ingest.withdrawn_post_purge,
     "text_line_sink": ingest.text_line_sink,
     "track_filter": selection.track_filter,
     "keyword_trends": windows.keyword_trends,
