@@ -36,7 +36,7 @@ BATCH_JOBS = {
 }
 STREAM_JOBS = ["windowed_top_hashtags", "leaderboard_report", "sliding_window", "micro_batch", "keyword_trends",
                "location_trends", "follower_trends", "event_time_trends", "line_stream_trends",
-               "stream_dedup_trends", "keyword_relay", "location_relay", "follower_relay", "line_stream_source"]
+               "stream_dedup_trends", "saved_search_trends", "posting_sessions", "keyword_relay", "location_relay", "follower_relay", "line_stream_source"]
 
 
 def batch_jobs() -> dict:

@@ -91,6 +91,18 @@ def window_sentiment(scored_lines: DataFrame, ts: str, length: str = WINDOW_LENG
                           (F.col("polarity_sum") / F.col("lines")).alias("mean_polarity"))
 
 
+def sessions(posts: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Per ``user_id``, stretches of posts in which each was created at most ``gap`` after the one before.
+
+    Posts created at the same time are counted first. A session window ends ``gap`` after
+    its last post and takes in a post that is created just then.
+    """
+    counts = posts.where("user_id is not null and created_at is not null").groupBy("user_id", "created_at").agg(F.count(F.lit(1)).alias("posts"))
+    found = counts.groupBy("user_id", F.session_window("created_at", gap)).agg(
+        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"), F.sum("posts").alias("posts"))
+    return found.select("user_id", "session_start", "session_end", "posts")
+
+
 def rising_hashtags(occurrences: DataFrame, ts: str, k: int = 10, length: str = WINDOW_LENGTH,
                     slide: str = WINDOW_SLIDE) -> DataFrame:
     """Per window, the k hashtags whose count grew most since the window one slide earlier.

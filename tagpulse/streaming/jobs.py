@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
+from tagpulse.operators import dedup
 from tagpulse.operators import lines as L
 from tagpulse.operators import selection as S
 from tagpulse.operators import windows as W
@@ -264,6 +265,12 @@ def line_stream_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAUL
     return _run_boards(spark, writer.option("checkpointLocation", f"{boards.root}/checkpoint"), boards)
 
 
+def _earliest(deliveries: DataFrame) -> DataFrame:
+    """The earliest delivery of each post id, and every post without one."""
+    others = [c for c in deliveries.columns if c not in ("tweet_id", "arrived_at", "feed_offset")]
+    return dedup.feed_dedup(deliveries, tuple(others)).select(deliveries.columns)
+
+
 def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """Windowed leaderboard after dropping replays: each post id counts once, at its earliest arrival.
 
@@ -272,21 +279,29 @@ def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAU
     """
     root = job_dir(spark, "stream_dedup_trends", data_dir, lexicon, k)
     lx = load_lexicon(spark, data_dir, lexicon)
-    tags = "tags ARRAY<STRUCT<hashtag: STRING, rounded: BIGINT>>"
-    place = ("arrived_at", "feed_offset")
-
-    def earliest(deliveries: DataFrame) -> DataFrame:
-        first = deliveries.where("tweet_id is not null").groupBy("tweet_id").agg(F.min(F.struct(*place, "tags")).alias("first"))
-        return first.select("tweet_id", "first.*").unionByName(deliveries.where("tweet_id is null"))
+    schema = "feed_offset BIGINT, tweet_id BIGINT, arrived_at TIMESTAMP, tags ARRAY<STRUCT<hashtag: STRING, rounded: BIGINT>>"
 
     def store(posts: DataFrame, batch_id: int) -> None:
-        tagged = L.tagged_posts(posts, lx, ("tweet_id", *place))
-        state.write_batch_once(earliest(tagged), f"{root}/deliveries", batch_id)
+        tagged = L.tagged_posts(posts, lx, ("feed_offset", "tweet_id", "arrived_at"))
+        state.write_batch_once(_earliest(tagged), f"{root}/deliveries", batch_id)
 
     state.run_to_end(feed_writer(feed_source(spark, data_dir), root, store))
-    kept = earliest(state.read_batches(spark, f"{root}/deliveries", f"tweet_id BIGINT, arrived_at TIMESTAMP, feed_offset BIGINT, {tags}"))
-    occurrences = kept.select(F.col("arrived_at").alias("ts"), F.inline("tags"))
-    return W.windowed_top(W.sliding_stats(occurrences, "ts"), k)
+    kept = _earliest(state.read_batches(spark, f"{root}/deliveries", schema))
+    return W.windowed_top(W.sliding_stats(kept.select(F.col("arrived_at").alias("ts"), F.inline("tags")), "ts"), k)
+
+
+def posting_sessions(spark: SparkSession, data_dir: str, gap: str = "10 minutes") -> DataFrame:
+    """Each author's posts in sessions of unbroken activity, by creation time.
+
+    Every batch stores when its posts were created. Sessions are formed over all of them, so
+    a post that comes late extends a session or joins two, wherever the stream was cut.
+    """
+    root = job_dir(spark, "posting_sessions", data_dir)
+    columns = ("feed_offset", "tweet_id", "arrived_at", "user_id", "created_at")
+    schema = "feed_offset BIGINT, tweet_id BIGINT, arrived_at TIMESTAMP, user_id STRING, created_at TIMESTAMP"
+    state.run_to_end(feed_writer(feed_source(spark, data_dir), root, lambda posts, batch_id: state.write_batch_once(
+        _earliest(posts.select(*columns)), f"{root}/deliveries", batch_id)))
+    return W.sessions(_earliest(state.read_batches(spark, f"{root}/deliveries", schema)), gap)
 
 
 # ---------------------------------------------------------------- relays and sources
