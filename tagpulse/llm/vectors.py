@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -181,25 +182,8 @@ def cover(sample: np.ndarray, most: int) -> np.ndarray:
     return level
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4096, sample: int = 20_000) -> DataFrame:
-    """Links and connected groups of all vectors at or above a cosine, exactly.
-
-    Takes ``vec_id`` and ``embedding`` and returns one row per input row: ``vec_id``,
-    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that
-    links reach, itself included) and ``kept`` (whether that is the vector itself).
-    Vectors that are null, empty, zero or hold a null or non-finite component link with
-    nothing, nor do those whose length differs from the most common one. Equal vectors are compared once and
-    counted as often as they occur. ``sample`` bounds the vectors from which the top balls
-    are chosen; every vector is then placed and compared. ``block`` bounds the vectors on
-    each side of a task, however full a ball is. Rows that repeat an id are vectors of
-    their own in the counts; other columns are left out.
-    """
-    vectors = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = F.exists("embedding", lambda v: v != 0) & F.forall(
-        "embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    valid = vectors.where(usable & F.col("vec_id").isNotNull())
-    common = valid.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    valid = valid.where(F.size("embedding") == (common["n"] if common else 0))
+def _link_equal_lengths(valid: DataFrame, cosine: float, block: int, sample: int) -> DataFrame:
+    """``embedding``, ``n_links`` and ``component_id`` of the different vectors, all of one length."""
     classes = settle(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
     total = classes.count()
     part = int(1_000_000 * min(1.0, sample / max(1, total)))
@@ -267,8 +251,30 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4096, sa
     found = settle(dealt.groupBy("ball", "first", "second").applyInPandas(_compare(cosine), "vec_id bigint, links bigint, root bigint"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
-    answered = classes.join(links, "vec_id", "left").join(groups, "vec_id", "left").select(
+    return classes.join(links, "vec_id", "left").join(groups, "vec_id", "left").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+
+
+def link_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4096, sample: int = 20_000) -> DataFrame:
+    """Links and connected groups of all vectors at or above a cosine, exactly.
+
+    Takes ``vec_id`` and ``embedding`` and returns one row per input row: ``vec_id``,
+    ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that
+    links reach, itself included) and ``kept`` (whether that is the vector itself).
+    Vectors that are null, empty, zero or hold a null or non-finite component link with
+    nothing, and none links with one of another length; each length is compared on its own.
+    Equal vectors are compared once and counted as often as they occur. ``sample`` bounds the vectors from which the top balls
+    are chosen; every vector is then placed and compared. ``block`` bounds the vectors on
+    each side of a task, however full a ball is. Rows that repeat an id are vectors of
+    their own in the counts; other columns are left out.
+    """
+    vectors = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    usable = F.exists("embedding", lambda v: v != 0) & F.forall(
+        "embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    valid = vectors.where(usable & F.col("vec_id").isNotNull())
+    lengths = sorted(r["n"] for r in valid.select(F.size("embedding").alias("n")).distinct().collect()) or [0]
+    answered = reduce(DataFrame.union, (
+        _link_equal_lengths(valid.where(F.size("embedding") == n), cosine, block, sample) for n in lengths))
     # Only vectors that may link look up their class; the others answer for themselves.
     result = vectors.withColumn("usable", F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull()).join(answered, "embedding", "left")
     return result.select(

@@ -13,7 +13,10 @@ def plain(rows, cosine):
     good = {i: np.array(v, float) for i, v in rows
             if v and all(x is not None and np.isfinite(x) for x in v) and any(v)}
     ids = sorted(good)
-    x = np.array([good[i] / np.linalg.norm(good[i]) for i in ids])
+    x = np.zeros((len(ids), 2 * 16))
+    for at, i in enumerate(ids):      # lengths 16 and 2 use columns of their own
+        start = 0 if len(good[i]) == 16 else 16
+        x[at, start:start + len(good[i])] = good[i] / np.linalg.norm(good[i])
     linked = x @ x.T >= cosine
     np.fill_diagonal(linked, False)
     root = {i: i for i, _ in rows}
@@ -37,6 +40,7 @@ def test_equals_brute_force(spark, spread, block):
     x[100:140] = x[100]
     x[140:150] = 3 * x[100]
     rows = [(int(i), v.tolist()) for i, v in enumerate(np.float32(x))]
+    rows += [(800, [1.0, 2.0]), (801, [2.0, 4.0]), (802, [2.0, -1.0])]      # another length
     rows += [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] + [1.0] * 15), (904, [None] + [1.0] * 15),
              (905, [float("inf")] + [1.0] * 15)]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").selectExpr("*", "1 as links")
