@@ -27,14 +27,14 @@ def test_equals_brute_force(spark, make_docs):
     docs = make_docs(texts).withColumnRenamed("lang", "item_id")
     expected = {}
     for d, text in enumerate(texts):
-        has = plain_shingles(text)
         for i, item in enumerate(items):
             wants = plain_shingles(item)
+            has = plain_shingles(text, 3 if i == 0 else 5)      # the first item has three words
             if wants and len(wants & has) >= 0.8 * len(wants) - 1e-9:
                 expected[d, i] = round(len(wants & has) / len(wants), 9)
     rows = decontaminate.find_items(docs.union(docs.limit(9)), benchmark).collect()
     assert {(r.doc_id, r.item_id): round(r.containment, 9) for r in rows} == expected
-    assert len(rows) == len(expected) > 20
+    assert len(rows) == len(expected) > 20 and sum(i == 0 and d > 4 for d, i in expected) > 2
     clean = decontaminate.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
