@@ -94,20 +94,32 @@ def _side(signed: DataFrame, x: str, *others: str | Column) -> DataFrame:
     return signed.select(F.col("line").alias(x), *others, *(F.col(f"m{w}").alias(f"{x}{w}") for w in range(3)))
 
 
-def _other_pairs(filed: DataFrame, known: DataFrame, signed: DataFrame) -> DataFrame:
-    """All pairs (a, b) of a large bucket that ``known`` components leave apart and whose
-    signatures agree enough."""
+def _other_pairs(filed: DataFrame, known: DataFrame, signed: DataFrame, lines: DataFrame, similarity: float, size: int) -> DataFrame:
+    """All similar pairs (a, b) of a large bucket that ``known`` components leave apart.
+
+    The join itself tests each pair, by signature and then by shingle sets of short hashes,
+    so that only pairs that are similar become rows.
+    """
     many = filed.where(F.col("size") > SMALL_BUCKET).select("bucket", "line").join(known.withColumnRenamed("node", "line"), "line", "left")
     many = settle(many.select("bucket", "line", F.coalesce("component", "line").alias("component")))
     apart = many.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
     apart = apart.where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     # Each line's block meets every block, so a pair meets once, wherever its lines are.
-    open_ = settle(many.join(apart, "bucket").join(signed.drop("times", "bands"), "line").withColumn(
-        "own", F.pmod(F.xxhash64("line", "bucket"), "blocks").cast("int")).withColumn("met", F.sequence(F.lit(0), F.col("blocks") - 1)))
-    left = _side(open_, "a", "bucket", F.col("component").alias("ca"), F.col("own").alias("i"), F.explode("met").alias("j"))
-    right = _side(open_, "b", "bucket", F.col("component").alias("cb"), F.explode("met").alias("i"), F.col("own").alias("j"))
-    met = left.join(right, ["bucket", "i", "j"]).where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _alike())
-    return met.select("a", "b").distinct()
+    open_ = settle(many.join(apart, "bucket").withColumn("own", F.pmod(F.xxhash64("line", "bucket"), "blocks").cast("int")))
+    named = small(open_.select("line").distinct())
+    texts = lines.select("line", "text").join(named, "line").groupBy("line").agg(F.any_value("text").alias("text"))
+    short = F.array_distinct(F.transform(shingle_set(F.col("text"), size), lambda h: F.shiftright(h, 32).cast("int")))
+    about = settle(texts.select("line", short.alias("set")).join(signed.drop("times"), "line"))
+    met, side = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), open_.join(about, "line")
+    fields = lambda x: [F.col(c).alias(f"{x}_{c}") for c in ("component", "set", "bands")]
+    left = _side(side, "a", "bucket", *fields("a"), F.col("own").alias("i"), met.alias("j"))
+    right = _side(side, "b", "bucket", *fields("b"), met.alias("i"), F.col("own").alias("j"))
+    first_shared = F.coalesce(*(F.when(F.get("a_bands", F.lit(k)) == F.get("b_bands", F.lit(k)), F.get("a_bands", F.lit(k))) for k in range(BANDS)))
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    enough = both * (1 + similarity) >= similarity * (F.size("a_set") + F.size("b_set")) - 1e-6
+    keys = (left["bucket"] == right["bucket"]) & (left["i"] == right["i"]) & (left["j"] == right["j"])
+    tests = (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _alike() & (first_shared == left["bucket"]) & enough
+    return left.join(right, keys & tests).select("a", "b")
 
 
 def _similar(likely: DataFrame, lines: DataFrame, similarity: float, size: int) -> DataFrame:
@@ -137,7 +149,7 @@ def near_lines(lines: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     # First by signatures alone, so that texts are fetched only for what is left.
     likely = _first_pairs(filed).join(_side(signed, "a"), "a").join(_side(signed, "b"), "b").where(_alike())
     links = settle(_similar(settle(likely.select("a", "b")), lines, similarity, size))
-    others = settle(_other_pairs(filed, components(links), signed))
+    others = settle(_other_pairs(filed, components(links), signed, lines, similarity, size))
     return components(links.union(_similar(others, lines, similarity, size)))
 
 
