@@ -25,7 +25,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one has, and without those left empty by it."""
-    cleaned = lines.remove_repeats(docs).where("n_removed = 0 or trim(text) <> ''")
+    cleaned = lines.remove_repeats(docs).where((F.col("n_removed") == 0) | (F.btrim("text", F.lit(" \t\r\n")) != ""))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
