@@ -22,3 +22,9 @@ def test_run_takes_empty_and_odd_documents(spark, odd, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_left_blank_go(spark, make_docs):
+    """The second text repeats the first one's lines and keeps only white space."""
+    docs = make_docs(["A line of some length here.\nAnother line of some length.", "A line of some length here.\n \t\r\n\nAnother line of some length."])
+    assert [r["doc_id"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()] == [0]
