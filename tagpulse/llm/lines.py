@@ -95,31 +95,31 @@ def _side(signed: DataFrame, x: str, *others: str | Column) -> DataFrame:
 
 
 def _other_pairs(filed: DataFrame, known: DataFrame, signed: DataFrame, lines: DataFrame, similarity: float, size: int) -> DataFrame:
-    """All similar pairs (a, b) of a large bucket that ``known`` components leave apart.
+    """All similar pairs (a, b) of large buckets that ``known`` components leave apart.
 
-    The join itself tests each pair, by signature and then by shingle sets of short hashes,
-    so that only pairs that are similar become rows.
+    Edited copies of one line meet in many buckets, so buckets that share lines are one
+    family, in which each line is sent and each pair tested once. The join itself tests, by
+    signature and then by shingle sets of short hashes: only similar pairs become rows.
     """
-    many = filed.where(F.col("size") > SMALL_BUCKET).select("bucket", "line").join(known.withColumnRenamed("node", "line"), "line", "left")
-    many = settle(many.select("bucket", "line", F.coalesce("component", "line").alias("component")))
-    apart = many.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
-    apart = apart.where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    many = filed.where(F.col("size") > SMALL_BUCKET).select("bucket", "line")
+    lowest = many.groupBy("bucket").agg(F.min("line").alias("low"))
+    families = components(many.join(lowest, "bucket").select("line", "low")).select(F.col("node").alias("line"), F.col("component").alias("family"))
+    families = families.union(families.select("family", "family").distinct())
+    placed = settle(families.join(known.withColumnRenamed("node", "line"), "line", "left").select(
+        "family", "line", F.coalesce("component", "line").alias("component")))
+    apart = placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+    apart = apart.where("low < high").select("family", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     # Each line's block meets every block, so a pair meets once, wherever its lines are.
-    open_ = settle(many.join(apart, "bucket").withColumn("own", F.pmod(F.xxhash64("line", "bucket"), "blocks").cast("int")))
-    named = small(open_.select("line").distinct())
-    texts = lines.select("line", "text").join(named, "line").groupBy("line").agg(F.any_value("text").alias("text"))
+    open_ = settle(placed.join(apart, "family").withColumn("own", F.pmod(F.xxhash64("line", "family"), "blocks").cast("int")))
+    texts = lines.select("line", "text").join(small(open_.select("line")), "line").groupBy("line").agg(F.any_value("text").alias("text"))
     short = F.array_distinct(F.transform(shingle_set(F.col("text"), size), lambda h: F.shiftright(h, 32).cast("int")))
-    about = settle(texts.select("line", short.alias("set")).join(signed.drop("times"), "line"))
-    met, side = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), open_.join(about, "line")
-    fields = lambda x: [F.col(c).alias(f"{x}_{c}") for c in ("component", "set", "bands")]
-    left = _side(side, "a", "bucket", *fields("a"), F.col("own").alias("i"), met.alias("j"))
-    right = _side(side, "b", "bucket", *fields("b"), met.alias("i"), F.col("own").alias("j"))
-    first_shared = F.coalesce(*(F.when(F.get("a_bands", F.lit(k)) == F.get("b_bands", F.lit(k)), F.get("a_bands", F.lit(k))) for k in range(BANDS)))
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    enough = both * (1 + similarity) >= similarity * (F.size("a_set") + F.size("b_set")) - 1e-6
-    keys = (left["bucket"] == right["bucket"]) & (left["i"] == right["i"]) & (left["j"] == right["j"])
-    tests = (F.col("a") < F.col("b")) & (F.col("a_component") != F.col("b_component")) & _alike() & (first_shared == left["bucket"]) & enough
-    return left.join(right, keys & tests).select("a", "b")
+    side = settle(open_.join(texts.select("line", short.alias("set")), "line").join(signed.drop("times", "bands"), "line"))
+    met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = _side(side, "a", "family", F.col("component").alias("ca"), F.col("set").alias("sa"), F.col("own").alias("i"), met.alias("j"))
+    right = _side(side, "b", "family", F.col("component").alias("cb"), F.col("set").alias("sb"), met.alias("i"), F.col("own").alias("j"))
+    enough = F.size(F.array_intersect("sa", "sb")) * (1 + similarity) >= similarity * (F.size("sa") + F.size("sb")) - 1e-6
+    keys = (left["family"] == right["family"]) & (left["i"] == right["i"]) & (left["j"] == right["j"])
+    return left.join(right, keys & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _alike() & enough).select("a", "b")
 
 
 def _similar(likely: DataFrame, lines: DataFrame, similarity: float, size: int) -> DataFrame:
