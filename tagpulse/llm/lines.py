@@ -27,8 +27,8 @@ PIECE = 64
 #: In a bucket of up to so many lines all pairs are compared at once; in a larger one each
 #: line is first compared with the most frequent line and with a few others drawn by hash.
 SMALL_BUCKET, DRAWN = 8, 3
-#: Lines of a large bucket that meet in one task, on each side.
-BLOCK = 2000
+#: Lines of a large family that meet in one task, on each side.
+BLOCK = 20_000
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
