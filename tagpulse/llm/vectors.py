@@ -11,7 +11,7 @@ if their farthest points are close enough, and else are opened, down to single v
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -28,6 +28,13 @@ from tagpulse.llm.components import components
 SLACK = 1e-7
 #: Nodes of so few vectors are compared directly.
 LEAF = 64
+#: Vectors that show whether smaller balls would bring the points of a node together.
+PROBE = 256
+#: Rows sent on at once when vectors are dealt to tasks.
+PART = 20_000
+#: A corpus is cut into at least so many blocks, to keep all tasks busy, unless they would
+#: be smaller than this.
+LEAST_BLOCKS, SMALLEST_BLOCK = 8, 4096
 
 
 def units(vectors: np.ndarray) -> np.ndarray:
@@ -50,6 +57,16 @@ class Node:
     inside: list[Node] = field(default_factory=list)
 
 
+def _gather(x: np.ndarray, at: np.ndarray, radius: float, most: int) -> list[np.ndarray]:
+    """Balls that hold ``x[at]``, or just the first ``most + 1`` if they are more."""
+    groups = []
+    while len(at) and len(groups) <= most:
+        near = distances(x[at], x[at[:1]])[:, 0] <= radius
+        groups.append(at[near])
+        at = at[~near]
+    return groups
+
+
 def nest(x: np.ndarray, at: np.ndarray, radius: float = 1.0) -> Node:
     """Balls over ``x[at]``, each level covering its points with half the radius of the
     one above, as long as that brings points together."""
@@ -59,13 +76,12 @@ def nest(x: np.ndarray, at: np.ndarray, radius: float = 1.0) -> Node:
         radius /= 2
     if len(at) <= LEAF or node.reach <= 2 * SLACK:
         return node
-    groups, rest = [], at
-    while len(rest):
-        near = distances(x[rest], x[rest[:1]])[:, 0] <= radius
-        groups.append(rest[near])
-        rest = rest[~near]
-        if len(groups) > 2 * len(at) / LEAF:  # scattered points: smaller balls would hold one each
-            return node
+    few = at[::-(-len(at) // PROBE)]
+    if len(few) > LEAF and len(_gather(x, few, radius, len(few) // 2)) > len(few) // 2:
+        return node  # scattered points: smaller balls would hold one each
+    groups = _gather(x, at, radius, 2 * len(at) // LEAF)
+    if len(groups) > 2 * len(at) // LEAF:
+        return node
     if len(groups) > 1:
         node.inside = [nest(x, group, radius / 2) for group in groups]
     return node
@@ -84,11 +100,12 @@ class Links:
         self.counts[b] += self.weights[a].sum()
         self.join(np.concatenate([a, b[1:]]), np.concatenate([np.full(len(a), b[0]), np.full(len(b) - 1, a[0])]))
 
-    def some(self, a: np.ndarray, b: np.ndarray, linked: np.ndarray) -> None:
-        self.counts[a] += linked @ self.weights[b]
-        self.counts[b] += self.weights[a] @ linked
-        i, j = np.nonzero(linked)
-        self.join(a[i], b[j])
+    def pairs(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Each vector of ``a`` is linked with the one of ``b`` at the same place."""
+        np.add.at(self.counts, a, self.weights[b])
+        np.add.at(self.counts, b, self.weights[a])
+        apart = self.parent[a] != self.parent[b]
+        self.join(a[apart], b[apart])
 
     def join(self, a: np.ndarray, b: np.ndarray) -> None:
         self.waiting.append((a, b))
@@ -106,25 +123,44 @@ class Links:
             if (low == high).all():
                 return
             np.minimum.at(self.parent, high, low)
-            while (up := self.parent[self.parent]).tolist() != self.parent.tolist():
+            while not np.array_equal(up := self.parent[self.parent], self.parent):
                 self.parent = up
 
 
+def _tiles(x: np.ndarray, rough: np.ndarray, links: Links, a: np.ndarray, b: np.ndarray, cosine: float) -> None:
+    """Add every link between ``x[a]`` and ``x[b]``, or within one if it is given twice.
+
+    Products in single precision (``rough``) rule out most pairs; those within its
+    rounding of the threshold or above it are decided in double precision.
+    """
+    margin = (x.shape[1] + 4) * 2.0**-22
+    for i in range(0, len(a), 1024):
+        p = a[i:i + 1024]
+        for j in range(i if a is b else 0, len(b), 1024):
+            q = b[j:j + 1024]
+            near = rough[p] @ rough[q].T >= np.float32(cosine - margin)
+            if not near.any():
+                continue
+            if a is b and i == j:
+                near = np.triu(near, 1)
+            m, n = np.nonzero(near)
+            for k in range(0, len(m), 50_000):
+                left, right = p[m[k:k + 50_000]], q[n[k:k + 50_000]]
+                linked = np.einsum("ij,ij->i", x[left], x[right]) >= cosine
+                links.pairs(left[linked], right[linked])
+
+
 def walk(x: np.ndarray, links: Links, a: Node, b: Node, cosine: float) -> None:
     """Add every link between two nodes, or within one if it is given twice."""
     near = float(np.sqrt(max(2 - 2 * cosine, 0)))
-    open_ = [(a, b)]
+    rough, open_ = x.astype(np.float32), [(a, b)]
     while open_:
         a, b = open_.pop()
         if a is b:
             if a.inside:
                 open_ += [(p, q) for i, p in enumerate(a.inside) for q in a.inside[i:]]
             else:
-                for i in range(0, len(a.at), 1024):
-                    for j in range(i, len(a.at), 1024):
-                        p, q = a.at[i:i + 1024], a.at[j:j + 1024]
-                        linked = x[p] @ x[q].T >= cosine
-                        links.some(p, q, np.triu(linked, 1) if i == j else linked)
+                _tiles(x, rough, links, a.at, a.at, cosine)
             continue
         apart = float(distances(a.centre[None], b.centre[None])[0, 0])
         if apart - a.reach - b.reach > near + SLACK:
@@ -136,17 +172,14 @@ def walk(x: np.ndarray, links: Links, a: Node, b: Node, cosine: float) -> None:
         elif b.inside:
             open_ += [(a, q) for q in b.inside]
         else:
-            for i in range(0, len(a.at), 1024):
-                for j in range(0, len(b.at), 1024):
-                    p, q = a.at[i:i + 1024], b.at[j:j + 1024]
-                    links.some(p, q, x[p] @ x[q].T >= cosine)
+            _tiles(x, rough, links, a.at, b.at, cosine)
 
 
 def _compare(cosine: float):
     """Links within a group of vectors, or only between its two sides if it has two."""
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("vec_id", ignore_index=True)
-        x = units(np.array(group["embedding"].tolist(), float))
+        x = units(_unpack(group.pop("packed"), group["size"].iloc[0]))
         links, side = Links(group["copies"].to_numpy()), group["side"].to_numpy()
         left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         if len(left):
@@ -161,6 +194,17 @@ def _compare(cosine: float):
     return compare
 
 
+def _pack(vectors: np.ndarray) -> list[bytes]:
+    """The bytes of each row, in single precision if no number of the batch loses by it."""
+    with np.errstate(over="ignore"):
+        short = vectors.astype("<f4")
+    return [v.tobytes() for v in (short if (short == vectors).all() else vectors.astype("<f8"))]
+
+
+def _unpack(packed: Iterable[bytes], size: int) -> np.ndarray:
+    return np.array([np.frombuffer(v, "<f4" if len(v) == 4 * size else "<f8") for v in packed], float)
+
+
 def _arrays(batch: pa.RecordBatch) -> np.ndarray:
     column = batch.column("embedding")
     return np.asarray(column.flatten(), float).reshape(len(column), -1)
@@ -182,10 +226,40 @@ def cover(sample: np.ndarray, most: int) -> np.ndarray:
     return level
 
 
+def deal(batches: Iterable[pa.RecordBatch], visits: Callable, own: np.ndarray, guests: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each vector to the tasks that compare it: its block with every block of its ball
+    and of the guests there, and as a guest with every block of the balls it visits. Balls have
+    ``own`` blocks of vectors and ``guests`` blocks of visitors."""
+    for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
+        vectors, rows, tasks = _arrays(batch), [], []
+        home, visiting = visits(units(vectors))
+        ids = batch.column("vec_id").to_numpy()
+        slot = (ids * 0x9E3779B1 >> 7) & 0xFFFFFF
+        for i, ball in enumerate(home.tolist()):
+            b = int(slot[i] % own[ball])
+            pairs = [(ball, min(b, c), max(b, c), int(b > c), b == c) for c in range(own[ball])]
+            pairs += [(ball, b, -1 - g, 0, False) for g in range(guests[ball])] if guests[ball] else []
+            for other in np.flatnonzero(visiting[i]).tolist():
+                g = int(slot[i] % guests[other])
+                pairs += [(other, c, -1 - g, 1, False) for c in range(own[other])]
+            rows += [i] * len(pairs)
+            tasks += pairs
+        packed = {"packed": pa.array(_pack(vectors), pa.binary()), "vec_id": batch.column("vec_id"), "copies": batch.column("copies")}
+        kinds = {"ball": pa.int64(), "first": pa.int64(), "second": pa.int64(), "side": pa.int32(), "within": pa.bool_()}
+        # Sent on in parts, as a vector of a large corpus meets very many blocks.
+        for at in range(0, len(rows), PART):
+            taken, named = pa.array(rows[at:at + PART], pa.int64()), zip(*tasks[at:at + PART], strict=True)
+            yield pa.RecordBatch.from_pydict(
+                {name: column.take(taken) for name, column in packed.items()}
+                | {name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), named, strict=True)}
+                | {"size": pa.array([vectors.shape[1]] * len(taken), pa.int32())})
+
+
 def _link_equal_lengths(valid: DataFrame, cosine: float, block: int, sample: int) -> DataFrame:
     """``embedding``, ``n_links`` and ``component_id`` of the different vectors, all of one length."""
     classes = settle(valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
     total = classes.count()
+    block = min(block, max(SMALLEST_BLOCK, -(-total // LEAST_BLOCKS)))
     part = int(1_000_000 * min(1.0, sample / max(1, total)))
     drawn = classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < part).select("embedding").toPandas()["embedding"]
     if not len(drawn):
@@ -222,32 +296,8 @@ def _link_equal_lengths(valid: DataFrame, cosine: float, block: int, sample: int
     for row in counted.groupBy("ball").agg(F.sum("own").alias("own"), F.sum("guests").alias("guests")).collect():
         own[row["ball"]], guests[row["ball"]] = (max(1, -(-row[k] // block)) for k in ("own", "guests"))
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector to the tasks that compare it: its block with every block of its ball
-        and of the guests there, and as a guest with every block of the balls it visits."""
-        for batch in batches:
-            rows, tasks = [], []
-            if len(batch):
-                home, visiting = visits(units(_arrays(batch)))
-                ids = batch.column("vec_id").to_numpy()
-                slot = (ids * 0x9E3779B1 >> 7) & 0xFFFFFF
-                for i, ball in enumerate(home.tolist()):
-                    b = int(slot[i] % own[ball])
-                    pairs = [(ball, min(b, c), max(b, c), int(b > c), b == c) for c in range(own[ball])]
-                    pairs += [(ball, b, -1 - g, 0, False) for g in range(guests[ball])] if guests[ball] else []
-                    for other in np.flatnonzero(visiting[i]).tolist():
-                        g = int(slot[i] % guests[other])
-                        pairs += [(other, c, -1 - g, 1, False) for c in range(own[other])]
-                    rows += [i] * len(pairs)
-                    tasks += pairs
-            named = zip(("ball", "first", "second", "side", "within"), zip(*tasks, strict=True) if tasks else [[]] * 5, strict=True)
-            kinds = {"ball": pa.int64(), "first": pa.int64(), "second": pa.int64(), "side": pa.int32(), "within": pa.bool_()}
-            yield pa.RecordBatch.from_pydict(
-                {c: batch.column(c).take(pa.array(rows, pa.int64())) for c in ("vec_id", "copies", "embedding")}
-                | {name: pa.array(values, kinds[name]) for name, values in named})
-
     dealt = classes.select("vec_id", "copies", "embedding").mapInArrow(
-        deal, "vec_id bigint, copies bigint, embedding array<double>, ball bigint, first bigint, second bigint, side int, within boolean")
+        lambda batches: deal(batches, visits, own, guests), "packed binary, vec_id bigint, copies bigint, ball bigint, first bigint, second bigint, side int, within boolean, size int")
     found = settle(dealt.groupBy("ball", "first", "second").applyInPandas(_compare(cosine), "vec_id bigint, links bigint, root bigint"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
@@ -255,7 +305,7 @@ def _link_equal_lengths(valid: DataFrame, cosine: float, block: int, sample: int
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4096, sample: int = 20_000) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 65_536, sample: int = 20_000) -> DataFrame:
     """Links and connected groups of all vectors at or above a cosine, exactly.
 
     Takes ``vec_id`` and ``embedding`` and returns one row per input row: ``vec_id``,
@@ -265,7 +315,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, block: int = 4096, sa
     nothing, and none links with one of another length; each length is compared on its own.
     Equal vectors are compared once and counted as often as they occur. ``sample`` bounds the vectors from which the top balls
     are chosen; every vector is then placed and compared. ``block`` bounds the vectors on
-    each side of a task, however full a ball is. Rows that repeat an id are vectors of
+    each side of a task, however full a ball is; a vector is sent once for each block that it
+    meets, so larger blocks mean less to send. Rows that repeat an id are vectors of
     their own in the counts; other columns are left out.
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagpulse.llm import vectors
@@ -60,6 +61,15 @@ def test_trees_skip_and_include_whole_balls():
     assert (links.counts == 399).all() and set(links.parent.tolist()) == {0, 400, 800, 1200, 1600}
 
 
+def test_vectors_that_meet_many_blocks_are_sent_in_parts():
+    x = np.random.default_rng(3).normal(size=(300, 4))
+    batch = pa.RecordBatch.from_pydict({"vec_id": np.arange(300), "copies": np.ones(300, int), "embedding": list(x)})
+    one_ball = lambda units: (np.zeros(len(units), int), np.zeros((len(units), 1), bool))
+    sent = list(vectors.deal([batch], one_ball, np.array([400]), np.array([1])))
+    assert sum(map(len, sent)) == 300 * 401 and max(map(len, sent)) <= vectors.PART
+    assert np.array_equal(vectors._unpack(sent[0].column("packed").to_pylist()[:1], 4)[0], x[0])
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert vectors.link_vectors(empty).count() == 0
