@@ -24,10 +24,18 @@ def lower_ascii(name: Column) -> Column:
     return F.translate(name, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def named_accounts(text: Column) -> Column:
+    """The accounts that a text mentions, each once."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(MENTION), F.lit(1)), lower_ascii))
+
+
 def mentions(posts: DataFrame) -> DataFrame:
-    """``source``, ``target`` and ``posts``: how many of an author's posts mention another account."""
-    names = F.transform(F.regexp_extract_all("text", F.lit(MENTION), F.lit(1)), lower_ascii)
-    named = posts.select(lower_ascii(F.col("screen_name")).alias("source"), F.explode(F.array_distinct(names)).alias("target"))
+    """``source``, ``target`` and ``posts``: how many of an author's posts mention another account.
+
+    Takes ``screen_name`` and either ``text`` or, already found in it, its ``named`` accounts.
+    """
+    names = F.col("named") if "named" in posts.columns else named_accounts(F.col("text"))
+    named = posts.select(lower_ascii(F.col("screen_name")).alias("source"), F.explode(names).alias("target"))
     return named.where("source <> target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("posts"))
 
 

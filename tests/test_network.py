@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tagpulse.operators import influence as I
 from tagpulse.operators.bursts import cheapest_runs
@@ -37,6 +38,14 @@ def test_influence_is_the_exact_solution(spark, sf0001):
         assert r["mentions"] == sum(c for _, v, c in links if v == a)
 
 
+def test_messages_are_parsed_once(spark, sf0001):
+    """Choosing among deliveries reads stored columns, not the messages again."""
+    kept = network._kept(spark, sf0001, "screen_name", named=I.named_accounts(F.col("text")))
+    assert "parquet" not in kept._jdf.queryExecution().executedPlan().toString().lower()
+    plain = network._kept(spark, sf0001, "screen_name", "text")
+    assert sorted(map(tuple, I.mentions(kept).collect())) == sorted(map(tuple, I.mentions(plain).collect()))
+
+
 def test_influence_of_a_ring_with_tails(spark):
     """A ring passes influence on for ever, the slowest case; the star's centre mentions nobody."""
     links = [(f"r{i}", f"r{(i + 1) % 5}", 1) for i in range(5)] + [(f"t{i}", "r0", 2) for i in range(30)] + [(f"t{i}", "sink", 1) for i in range(30)]
