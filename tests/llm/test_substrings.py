@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tagpulse.llm import substrings
@@ -42,6 +44,16 @@ def test_equal_strings_have_equal_names():
     assert len(substrings.names(data, 50)) == 351
 
 
+def test_names_that_occur_again_are_found_in_few_bytes():
+    rng = np.random.default_rng(1)
+    once, again = rng.integers(-2**63, 2**63 - 1, 50_000), rng.integers(-2**63, 2**63 - 1, 500)
+    batches = [substrings.pack_names(part) for part in (np.concatenate([once, again, again[:200], again[:200]]), again[200:], once[:0])]
+    assert sum(len(packed) for b in batches for packed in b["packed"].to_pylist()) == 4 * 51_000
+    rows = pa.Table.from_batches(batches)
+    found = [substrings.shared_names(rows.filter(pc.equal(rows["shelf"], shelf)))["place"].to_pylist() for shelf in set(rows["shelf"].to_pylist())]
+    assert sorted(sum(found, [])) == sorted((again & (1 << substrings.BITS) - 1).tolist())
+
+
 @pytest.mark.parametrize("group", [substrings.GROUP, 1])
 def test_equals_brute_force(spark, make_docs, monkeypatch, group):
     monkeypatch.setattr(substrings, "GROUP", group)
