@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from tagpulse.llm import lines
 
 
@@ -60,6 +62,22 @@ def test_pairs_inside_a_large_family(spark, make_docs):
     assert removed <= set(range(1, 600, 2)) and len(removed) >= 297  # one pair in a hundred may be missed
 
 
+def test_dissimilar_members_of_a_family_do_not_become_pairs(spark):
+    """Variants of an invented form letter that are nearly, but not quite, similar enough."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    letter = [word() for _ in range(50)]
+    texts = [" ".join(letter + [word() for _ in range(8)]) for _ in range(60)]
+    texts += [t[:-1] + "z" for t in texts[:20]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line bigint, text string")
+    signed = lines.signatures(rows, 5).join(lines.sketches(rows, 5), "line").cache()
+    pairs = lines._side(signed, "a").join(lines._side(signed, "b"), F.col("a") < F.col("b"))
+    kept = {(r.a, r.b) for r in pairs.where(lines._alike(0.8)).select("a", "b").collect()}
+    alike = {(a, b) for b in range(80) for a in range(b) if similar(texts[a], texts[b])}
+    assert {(i, 60 + i) for i in range(20)} <= alike <= kept
+    assert len(kept) < 0.1 * 80 * 79 / 2
+
+
 def test_short_lines_of_one_word(spark, make_docs):
     rng = random.Random(6)
     texts = []
