@@ -77,3 +77,21 @@ def test_odd_rows(spark, make_docs):
     docs = docs.union(docs).union(docs.selectExpr("null", "text", "lang", "source", "n_chars"))
     rows = substrings.remove_repeats(docs).collect()
     assert sorted((str(r.doc_id), r.n_removed) for r in rows) == [("0", 0)] * 2 + [("1", 65)] * 2 + [("None", 0)] * 2
+
+
+def test_tasks_sort_few_pieces_together(spark, make_docs, monkeypatch):
+    """Invented passages, each in two documents between different letters."""
+    compare = substrings._compare
+
+    def watched(length):
+        def use(group):
+            assert len(group) <= 8_000, "too many pieces at once"
+            return compare(length)(group)
+        return use
+    monkeypatch.setattr(substrings, "_compare", watched)
+    rng = random.Random(11)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    shared = [letters(60) for _ in range(2_500)]
+    docs = make_docs([letters(40) + s + letters(40) for s in shared * 2])
+    removed = [r.n_removed for r in substrings.remove_repeats(docs).orderBy("doc_id").collect()]
+    assert removed[:2_500] == [0] * 2_500 and min(removed[2_500:]) >= 60
