@@ -74,6 +74,18 @@ def test_copies_of_a_row_count_once(spark):
     assert feed.posts(df).count() == 1
 
 
+def test_only_possible_delete_notices_are_parsed(spark):
+    notices = ['{"delete":{"status":{"id":1}}}', '{ "delete" : {"status":{"id":2}}}', '{"\\u0064elete":{"status":{"id":3}}}',
+               '{"de\\u006Cete":{"status":{"id":4}}}', '{"dele\\u0074e":{"status":{"id":5}},"text":7}', '{"delete":{"status":{"id":1}}}']
+    others = [None, '', '{"delete":{"status":{"id":6}},"text":"a post"}', '{"delete":{"status":{"id":"7"}}}', '{"delete":{"status":{"id":8}}',
+              '{"Delete":{"status":{"id":9}}}', '{"text":"delete"}', '{"x":"\\u0064"}', '{"status":{"id":10}}']
+    df = spark.createDataFrame([(v,) for v in notices + others], "value string")
+    found = feed.withdrawn_ids(df)
+    assert sorted(r["tweet_id"] for r in found.collect()) == [1, 2, 3, 4, 5]
+    before_parse = found._jdf.queryExecution().optimizedPlan().toString().rpartition("Generate")[2]
+    assert "Contains(value" in before_parse
+
+
 def test_lexicon_last_duplicate_wins_and_keys_are_kept(spark):
     body = '{"a": 1, "B": 2, "a": 3, "caf\\u00e9": -4, "not good": -2}'
     files = spark.createDataFrame([("x.json", body)], "file_name string, body string")
