@@ -75,13 +75,14 @@ class Archive:
         touched = {r[0] for r in batch.select("tweet_id").union(gone).select(place).distinct().collect()}
         folders = self._folders()
         stored = {key: folder for key, folder in folders.items() if key[1] in touched}
-        old = self._table("posts", stored)
-        gone_by_now = gone.union(old.where("withdrawn").select("tweet_id")).distinct()
-        delivered = self._table("deliveries", stored).union(batch.select("tweet_id", "feed_offset")).distinct()
+        old = self._table("posts", stored).select(*batch.columns, "withdrawn")
+        delivered = self._table("deliveries", stored).union(batch.select("tweet_id", "feed_offset")).distinct().persist()
         counts = delivered.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("deliveries"))
-        firsts = earliest_delivery(old.where("not withdrawn").select(batch.columns).unionByName(batch), FIELDS)
-        kept = firsts.join(gone_by_now, "tweet_id", "left_anti").join(counts, "tweet_id").withColumn("withdrawn", F.lit(False))
-        merged = kept.unionByName(gone_by_now.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+        # A withdrawn post's row has nothing but its id, so it comes before every delivery of the post.
+        known = old.unionByName(batch.withColumn("withdrawn", F.lit(False))).unionByName(
+            gone.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+        merged = earliest_delivery(known, [*FIELDS, "withdrawn"]).join(counts, "tweet_id", "left").withColumn(
+            "deliveries", F.when(~F.col("withdrawn"), F.col("deliveries")))
 
         version = sinks.new_run_dir(f"{self.root}/data-{self.buckets}")
         for name, rows in (("posts", merged), ("deliveries", delivered)):
@@ -89,6 +90,6 @@ class Archive:
         folders |= self._buckets_in(version)
         manifest = self.spark.createDataFrame([(*key, folder) for key, folder in folders.items()], "name STRING, bucket INT, folder STRING")
         sinks.write_table(manifest.coalesce(1), f"{self.root}/manifests-{self.buckets}")
-        batch.unpersist()
-        gone.unpersist()
+        for rows in (batch, gone, delivered):
+            rows.unpersist()
         return self.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tagpulse.operators import dedup
 from tagpulse.operators.archive import Archive
@@ -56,3 +57,23 @@ def test_withdrawn_posts_go_and_stay_away(spark, tmp_path):
     late = spark.createDataFrame([_post(90, 1, 7, "text of 7"), _post(91, 1, 1000, "never"), _post(92, 99, 8, "replay")], SCHEMA)
     again = {r["tweet_id"]: r for r in archive.merge(late).collect()}
     assert set(again) == set(range(60)) - {7} and again[8]["deliveries"] == 2 and again[8]["text"] == "text of 8"
+
+
+def test_a_merge_reads_the_stored_posts_once(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path / "once"))
+    bare = [(offset, None, tweet_id, *[None] * 6, "t") for offset, tweet_id in ((5, 4), (6, 5))]
+    posts = spark.createDataFrame([_post(1, 1, 1), _post(2, 2, 2), _post(3, 3, 3), *bare], SCHEMA)
+    archive.merge(posts, spark.createDataFrame([(2,), (4,), (None,)], "tweet_id bigint"))
+    writer, plans = type(posts.write), []
+    write = writer.parquet
+
+    def parquet(self, *args, **options):
+        plans.append(self._df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", parquet)
+    again = archive.merge(posts, spark.createDataFrame([(3,)], "tweet_id bigint"))
+    assert sorted((r["tweet_id"], r["deliveries"]) for r in again.collect()) == [(1, 1), (5, 1)]
+    assert sum(len(re.findall(r"\bRelation \[", plan)) for plan in plans) == 1
+    left = archive._table("posts", archive._folders()).where("withdrawn").drop("tweet_id", "withdrawn").distinct().collect()
+    assert [set(r) for r in left] == [{None}]                   # withdrawn posts keep only their id
