stream_dedup_trends: tokenize and score each text once

Symptom: Texts were tokenized and scored up to three times: to see whether a post has a tag, to list its tags, and again when looking for posts without an id.
Evidence: The plan held the whole scoring expression in its filters as well as in the result. On 585,396 feed rows the two stages that tag posts took 18 and 9 CPU seconds.
Fix: Posts without a "#" are left out first, which is the same condition, as every "#" starts a tag. All leaderboards that score tags share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 898 s, shuffle 1.61 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.32 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5619 -> 2033 s, shuffle 8.98 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 17.48 -> 13.87 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1145 -> 1012 s, shuffle 1.61 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.32 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -114,7 +114,9 @@ def tagged_posts(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = (),
         lambda unit: F.struct(unit["tags"].alias("tags"), scoring.round_half_even(scoring.mean_polarity(unit["scores"])).alias("rounded")))
     tags = F.flatten(F.transform(scored, lambda unit: F.transform(
         unit["tags"], lambda tag: F.struct(tag.alias("hashtag"), unit["rounded"].alias("rounded")))))
-    return posts.select(*keep, unit_tokens.alias("_units")).select(*keep, tags.alias("tags")).where(F.size("tags") > 0)
+    # Every '#' starts a tag. A filter on ``tags`` itself would be moved below and tokenize and score each text again.
+    tagged = posts.where(F.col("text").contains("#"))
+    return tagged.select(*keep, unit_tokens.alias("_units")).select(*keep, tags.alias("tags"))
 
 
 def tag_occurrences(posts: DataFrame, lexicon: Lexicon, keep: tuple[str, ...] = (), by_line: bool = True,

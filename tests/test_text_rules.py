@@ -86,6 +86,16 @@ def test_a_tag_on_its_own_line_gets_that_lines_polarity(spark, lexicon):
     assert [tuple(r) for r in whole] == [("#a", 1, 5)]
 
 
+@pytest.mark.parametrize("by_line", [True, False])
+def test_each_text_is_tokenized_once_to_find_its_tags(spark, lexicon, by_line):
+    posts = spark.createDataFrame([(1, "good #A\nbad"), (2, "no tag"), (3, None), (4, ""), (5, "#"), (6, "x#y##z"), (6, "x#y##z")],
+                                  "feed_offset bigint, text string")
+    tagged = L.tagged_posts(posts, lexicon, ("feed_offset",), by_line).where("feed_offset > 0")
+    got = sorted((r["feed_offset"], [t["hashtag"] for t in r["tags"]]) for r in tagged.collect())
+    assert got == [(1, ["#a"]), (5, ["#"]), (6, ["#y", "#", "#z"]), (6, ["#y", "#", "#z"])]
+    assert tagged._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_line_split_keeps_empty_lines(spark):
     posts = spark.createDataFrame([(1, None, None, "a\r\nb\rc\n\nd\n"), (2, None, None, "")],
                                   "feed_offset bigint, tweet_id bigint, arrived_at timestamp, text string")
