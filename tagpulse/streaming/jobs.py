stream_dedup_trends: shuffle only the post columns it uses

Symptom: The stream read ten fields from each message, shuffled and cached them all, and then used four.
Evidence: On 585,396 feed rows the stage that parses messages took 19 CPU seconds and wrote 77 MB of shuffle.
Fix: A feed stream can name the post columns it stores; others are neither read from the messages nor shuffled. Streams that name none keep all columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 898 s, shuffle 1.61 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.32 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5619 -> 2033 s, shuffle 8.98 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 17.48 -> 13.87 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1145 -> 1012 s, shuffle 1.61 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.32 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -43,19 +43,21 @@ Select = Callable[[DataFrame], DataFrame]
 
 # ---------------------------------------------------------------- the feed as a stream
 
-def feed_writer(source: DataFrame, root: str, store: Store):
+def feed_writer(source: DataFrame, root: str, store: Store, columns: Sequence[str] = tuple(feed_mod.POST_COLUMNS)):
     """A stream writer that quarantines bad rows under ``root`` and hands posts to ``store``.
 
     ``source`` is any streaming DataFrame with ``feed_offset``, ``arrived_at`` and ``value``.
+    Only the post ``columns`` that ``store`` uses are read from the messages and shuffled.
     """
     rows = feed_mod.classify(source).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    rows = rows.select(*dict.fromkeys(("feed_offset", "arrived_at", "value", "reason", *columns)))
 
     def take(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             bad = batch.where(F.col("reason").isNotNull()).select("feed_offset", "arrived_at", "value", "reason")
             state.write_batch_once(bad, f"{root}/quarantine", batch_id)
-            store(batch.where(F.col("reason").isNull()).select(*feed_mod.POST_COLUMNS), batch_id)
+            store(batch.where(F.col("reason").isNull()).select(*columns), batch_id)
         finally:
             batch.unpersist()
 
@@ -285,7 +287,8 @@ def stream_dedup_trends(spark: SparkSession, data_dir: str, lexicon: str = DEFAU
         tagged = L.tagged_posts(posts, lx, ("feed_offset", "tweet_id", "arrived_at"))
         state.write_batch_once(_earliest(tagged), f"{root}/deliveries", batch_id)
 
-    state.run_to_end(feed_writer(feed_source(spark, data_dir), root, store))
+    columns = ("feed_offset", "tweet_id", "arrived_at", "text")
+    state.run_to_end(feed_writer(feed_source(spark, data_dir), root, store, columns))
     kept = _earliest(state.read_batches(spark, f"{root}/deliveries", schema))
     return W.windowed_top(W.sliding_stats(kept.select(F.col("arrived_at").alias("ts"), F.inline("tags")), "ts"), k)
 

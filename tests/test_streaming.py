@@ -15,7 +15,7 @@ from helpers import bag, spark_bag
 from tagpulse.functions import scoring
 from tagpulse.plans import windows as batch
 from tagpulse.session import job_dir
-from tagpulse.streaming import jobs
+from tagpulse.streaming import jobs, state
 
 T0 = dt.datetime(2024, 1, 1)
 LEXICON = {"good": 3, "bad": -3, "win": 4, "fine": 2, "okay": 1, "vile": -5}
@@ -223,6 +223,19 @@ def test_stream_dedup_keeps_the_earliest_delivery(spark, tmp_path):
     assert min(starts) == T0 - dt.timedelta(seconds=55) and max(starts) == T0
 
 
+def test_a_stream_carries_only_the_columns_it_stores(spark, tmp_path):
+    folder, root, seen = str(tmp_path / "narrow"), str(tmp_path / "job"), []
+    _write_feed(spark, folder, [(1, T0, _msg(1, T0, "#a")), (1, T0, _msg(1, T0, "#a")), (2, T0, "broken")])   # made up for the test
+
+    def store(posts, batch_id):
+        seen.append((posts.collect(), posts._jdf.queryExecution().analyzed().toString()))
+
+    state.run_to_end(jobs.feed_writer(jobs.feed_source(spark, folder), root, store, ("tweet_id", "text")))
+    assert [tuple(r) for rows, _ in seen for r in rows] == [(1001, "#a")]
+    assert all("screen_name" not in plan for _, plan in seen)
+    assert [tuple(r) for r in jobs.read_quarantine(spark, f"{root}/quarantine").collect()] == [(2, T0, "broken", "invalid_json")]
+
+
 def test_follower_stream_matches_batch_where_followers_exist(spark, data_root):
     import os
     data_dir = os.path.join(data_root, "sf0.1")
